@@ -1,13 +1,13 @@
 """Runnable jobs: each takes a SparkSession and a snapshot folder and returns the job's DataFrame with its
 default arguments. These are the entry points a scheduler or notebook calls; the operators they wrap
-take a ``Dataset`` and explicit arguments."""
+take a ``Dataset`` and explicit arguments, documented on each operator."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.dataset import load_dataset
-from fleetspark.operators import lookups
+from fleetspark.operators import history, lookups, pricing, reports, text, views
 
 
 def _ds(spark: SparkSession, path: str):
@@ -15,20 +15,260 @@ def _ds(spark: SparkSession, path: str):
 
 
 def get_users(spark: SparkSession, path: str) -> DataFrame:
+    """See ``lookups.get_users``."""
     return lookups.get_users(_ds(spark, path))
 
 
 def get_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """See ``lookups.get_vehicles``."""
     return lookups.get_vehicles(_ds(spark, path))
 
 
 def get_insurances(spark: SparkSession, path: str) -> DataFrame:
+    """See ``lookups.get_insurances``."""
     return lookups.get_insurances(_ds(spark, path))
 
 
 def search_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """See ``lookups.search_vehicles``."""
     return lookups.search_vehicles(_ds(spark, path))
 
 
 def available_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """See ``lookups.available_vehicles``."""
     return lookups.available_vehicles(_ds(spark, path))
+
+
+def resolve_renters(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.resolve_renters``."""
+    return views.resolve_renters(_ds(spark, path))
+
+
+def resolve_owners(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.resolve_owners``."""
+    return views.resolve_owners(_ds(spark, path))
+
+
+def order_details(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.order_details``."""
+    return views.order_details(_ds(spark, path))
+
+
+def rental_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.rental_vehicles``."""
+    return views.rental_vehicles(_ds(spark, path))
+
+
+def user_rentals(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.user_rentals``."""
+    return views.user_rentals(_ds(spark, path))
+
+
+def can_return(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.can_return``."""
+    return views.can_return(_ds(spark, path))
+
+
+def user_directory(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.user_directory``."""
+    return views.user_directory(_ds(spark, path))
+
+
+def owner_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.owner_vehicles``."""
+    return views.owner_vehicles(_ds(spark, path))
+
+
+def owner_rentals(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.owner_rentals``."""
+    return views.owner_rentals(_ds(spark, path))
+
+
+def vehicle_directory(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.vehicle_directory``."""
+    return views.vehicle_directory(_ds(spark, path))
+
+
+def rental_directory(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.rental_directory``."""
+    return views.rental_directory(_ds(spark, path))
+
+
+def rental_details(spark: SparkSession, path: str) -> DataFrame:
+    """See ``views.rental_details``."""
+    return views.rental_details(_ds(spark, path))
+
+
+def current_rentals(spark: SparkSession, path: str) -> DataFrame:
+    """See ``history.current_rentals``."""
+    return history.current_rentals(_ds(spark, path))
+
+
+def recent_history(spark: SparkSession, path: str) -> DataFrame:
+    """See ``history.recent_history``."""
+    return history.recent_history(_ds(spark, path))
+
+
+def next_trips(spark: SparkSession, path: str) -> DataFrame:
+    """See ``history.next_trips``."""
+    return history.next_trips(_ds(spark, path))
+
+
+def renter_summary(spark: SparkSession, path: str) -> DataFrame:
+    """See ``history.renter_summary``."""
+    return history.renter_summary(_ds(spark, path))
+
+
+def rental_actions(spark: SparkSession, path: str) -> DataFrame:
+    """See ``history.rental_actions``."""
+    return history.rental_actions(_ds(spark, path))
+
+
+def rental_status_labels(spark: SparkSession, path: str) -> DataFrame:
+    """See ``history.rental_status_labels``."""
+    return history.rental_status_labels(_ds(spark, path))
+
+
+def rental_countdowns(spark: SparkSession, path: str) -> DataFrame:
+    """See ``history.rental_countdowns``."""
+    return history.rental_countdowns(_ds(spark, path))
+
+
+def platform_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.platform_stats``."""
+    return reports.platform_stats(_ds(spark, path))
+
+
+def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.monthly_revenue``."""
+    return reports.monthly_revenue(_ds(spark, path))
+
+
+def yearly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.yearly_revenue``."""
+    return reports.yearly_revenue(_ds(spark, path))
+
+
+def owner_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.owner_monthly_revenue``."""
+    return reports.owner_monthly_revenue(_ds(spark, path))
+
+
+def order_status_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.order_status_stats``."""
+    return reports.order_status_stats(_ds(spark, path))
+
+
+def vehicle_type_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.vehicle_type_stats``."""
+    return reports.vehicle_type_stats(_ds(spark, path))
+
+
+def user_type_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.user_type_stats``."""
+    return reports.user_type_stats(_ds(spark, path))
+
+
+def vehicle_status_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.vehicle_status_stats``."""
+    return reports.vehicle_status_stats(_ds(spark, path))
+
+
+def rental_duration_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.rental_duration_stats``."""
+    return reports.rental_duration_stats(_ds(spark, path))
+
+
+def owner_rating_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.owner_rating_stats``."""
+    return reports.owner_rating_stats(_ds(spark, path))
+
+
+def renter_rating_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.renter_rating_stats``."""
+    return reports.renter_rating_stats(_ds(spark, path))
+
+
+def payment_method_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.payment_method_stats``."""
+    return reports.payment_method_stats(_ds(spark, path))
+
+
+def insurance_usage_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.insurance_usage_stats``."""
+    return reports.insurance_usage_stats(_ds(spark, path))
+
+
+def owner_rental_counts(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.owner_rental_counts``."""
+    return reports.owner_rental_counts(_ds(spark, path))
+
+
+def top_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.top_vehicles``."""
+    return reports.top_vehicles(_ds(spark, path))
+
+
+def vehicle_brand_stats(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.vehicle_brand_stats``."""
+    return reports.vehicle_brand_stats(_ds(spark, path))
+
+
+def list_insurances(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.list_insurances``."""
+    return reports.list_insurances(_ds(spark, path))
+
+
+def rental_payments(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.rental_payments``."""
+    return reports.rental_payments(_ds(spark, path))
+
+
+def insurance_options(spark: SparkSession, path: str) -> DataFrame:
+    """See ``reports.insurance_options``."""
+    return reports.insurance_options(_ds(spark, path))
+
+
+def price_rentals(spark: SparkSession, path: str) -> DataFrame:
+    """See ``pricing.price_rentals``."""
+    return pricing.price_rentals(_ds(spark, path))
+
+
+def quote_rentals(spark: SparkSession, path: str) -> DataFrame:
+    """See ``pricing.quote_rentals``."""
+    return pricing.quote_rentals(_ds(spark, path))
+
+
+def insurance_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """See ``pricing.insurance_quotes``."""
+    return pricing.insurance_quotes(_ds(spark, path))
+
+
+def vehicle_titles(spark: SparkSession, path: str) -> DataFrame:
+    """See ``text.vehicle_titles``."""
+    return text.vehicle_titles(_ds(spark, path))
+
+
+def coverage_items(spark: SparkSession, path: str) -> DataFrame:
+    """See ``text.coverage_items``."""
+    return text.coverage_items(_ds(spark, path))
+
+
+def description_sentences(spark: SparkSession, path: str) -> DataFrame:
+    """See ``text.description_sentences``."""
+    return text.description_sentences(_ds(spark, path))
+
+
+def receipts(spark: SparkSession, path: str) -> DataFrame:
+    """See ``text.receipts``."""
+    return text.receipts(_ds(spark, path))
+
+
+def order_references(spark: SparkSession, path: str) -> DataFrame:
+    """See ``text.order_references``."""
+    return text.order_references(_ds(spark, path))
+
+
+def owner_statements(spark: SparkSession, path: str) -> DataFrame:
+    """See ``text.owner_statements``."""
+    return text.owner_statements(_ds(spark, path))

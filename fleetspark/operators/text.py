@@ -65,7 +65,7 @@ def description_sentences(ds: Dataset, max_sentences: int = 5) -> DataFrame:
 
 DESCRIPTION_SENTENCES_SQL = """
 WITH a AS (SELECT vehicle_id,
-                  list_filter(regexp_extract_all(description, '[^。.!?]*[。.!?]|[^。.!?]+$'), x -> length(x) > 0) AS arr
+                  list_filter(regexp_extract_all(description, '[^。.!?]*[。.!?]|[^。.!?]+$'), lambda x: length(x) > 0) AS arr
            FROM vehicles WHERE length(description) > 0),
 b AS (SELECT vehicle_id, arr, unnest(range(1, least(len(arr), 5) + 1)) AS i FROM a)
 SELECT vehicle_id, CAST(i AS INTEGER), arr[i] FROM b

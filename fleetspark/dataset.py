@@ -25,6 +25,8 @@ class Dataset:
     rental_insurances: DataFrame
     payments: DataFrame
     command_log: DataFrame | None = None
+    # Where each table was read from, so a new snapshot can refer to tables it did not change.
+    locations: dict | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -71,4 +73,5 @@ def load_dataset(spark: SparkSession, root: str, fmt: str = "parquet", with_log:
     """Lazily read a snapshot folder holding one file set per table."""
     tables = {name: read_table(spark, root, name, fmt) for name in schema.RELATIONAL_TABLES}
     log = read_table(spark, root, "command_log", fmt) if with_log else None
-    return Dataset(**tables, command_log=log)
+    locations = {name: (table_path(root, name, fmt), fmt) for name in schema.RELATIONAL_TABLES}
+    return Dataset(**tables, command_log=log, locations=locations)

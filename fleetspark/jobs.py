@@ -7,7 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.dataset import load_dataset
-from fleetspark.operators import history, lookups, pricing, reports, text, views
+from fleetspark.operators import conflicts, edits, history, lookups, orders, pricing, quality, reports, text, views
+from fleetspark.plans.outputs import materialize, write_table
+from fleetspark.plans.snapshots import write_snapshot
+from fleetspark.runtime import fresh_folder
+from fleetspark.sources import commands
 
 
 def _ds(spark: SparkSession, path: str):
@@ -272,3 +276,116 @@ def order_references(spark: SparkSession, path: str) -> DataFrame:
 def owner_statements(spark: SparkSession, path: str) -> DataFrame:
     """See ``text.owner_statements``."""
     return text.owner_statements(_ds(spark, path))
+
+
+# Request log, validation, conflicts and data quality.
+
+def read_commands(spark: SparkSession, path: str) -> DataFrame:
+    """Parse the request log; quarantined requests are also written to their own table."""
+    parsed = materialize(commands.read_commands(_ds(spark, path).command_log), "commands")
+    _, quarantined = commands.split_commands(parsed)
+    write_table(quarantined, fresh_folder(spark, "quarantine"))
+    return parsed
+
+
+def validate_registrations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_registrations(commands.read_commands(_ds(spark, path).command_log))
+
+
+def validate_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_vehicles(commands.read_commands(_ds(spark, path).command_log))
+
+
+def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    """Build the violation report, write it, and return it as written."""
+    return materialize(quality.check_constraints(_ds(spark, path)), "constraint-report")
+
+
+def overlapping_rentals(spark: SparkSession, path: str) -> DataFrame:
+    return conflicts.overlapping_rentals(_ds(spark, path))
+
+
+def booking_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    ds = _ds(spark, path)
+    return conflicts.booking_conflicts(ds, commands.read_commands(ds.command_log))
+
+
+# Bulk application of the request log. Each job parses the log, applies one kind of request, writes the
+# outcomes and a new snapshot folder (manifest last), and returns the outcomes as written.
+
+def _apply(spark: SparkSession, path: str, op, label: str, changed: set[str]) -> DataFrame:
+    ds = _ds(spark, path)
+    parsed = materialize(commands.read_commands(ds.command_log), label + "-commands")
+    new, outcomes = op(ds, parsed)
+    written = materialize(outcomes, label + "-outcomes")
+    write_snapshot(new, fresh_folder(spark, label + "-snapshot"), changed)
+    return written
+
+
+def register_users(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, orders.register_users, "register", {"users", "renters", "owners"})
+
+
+def create_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, orders.create_vehicles, "create-vehicles", {"vehicles"})
+
+
+def delete_users(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, orders.delete_users, "delete-users",
+                  {"users", "renters", "owners", "vehicles", "rentals"})
+
+
+def book_rentals(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, orders.book_rentals, "book", {"rentals", "vehicles"})
+
+
+def apply_payments(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, orders.apply_payments, "pay", {"rentals", "payments"})
+
+
+def return_rentals(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, orders.return_rentals, "return", {"rentals", "vehicles"})
+
+
+def cancel_rentals(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, orders.cancel_rentals, "cancel", {"rentals", "vehicles"})
+
+
+def extend_rentals(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, orders.extend_rentals, "extend", {"rentals", "payments"})
+
+
+def replay_order_log(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, orders.replay_order_log, "replay", {"rentals", "vehicles", "payments"})
+
+
+def patch_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, edits.patch_vehicles, "patch-vehicles", {"vehicles"})
+
+
+def set_vehicle_status(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, edits.set_vehicle_status, "vehicle-status", {"vehicles"})
+
+
+def set_vehicle_verification(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, edits.set_vehicle_verification, "vehicle-verification", {"vehicles"})
+
+
+def set_owner_verification(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, edits.set_owner_verification, "owner-verification", {"owners"})
+
+
+def set_user_status(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, edits.set_user_status, "user-status", {"users"})
+
+
+def patch_users(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, edits.patch_users, "passwords", {"users"})
+
+
+def patch_rentals(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, edits.patch_rentals, "patch-rentals", {"rentals"})
+
+
+def set_rental_status(spark: SparkSession, path: str) -> DataFrame:
+    return _apply(spark, path, edits.set_rental_status, "rental-status", {"rentals", "vehicles"})

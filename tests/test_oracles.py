@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from fleetspark import jobs
-from fleetspark.operators import history, lookups, pricing, reports, text, views
+from fleetspark.operators import conflicts, history, lookups, pricing, quality, reports, text, views
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
 CASES = {
+    "check_constraints": (jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
+    "overlapping_rentals": (jobs.overlapping_rentals, conflicts.OVERLAPPING_RENTALS_SQL),
     "available_vehicles": (jobs.available_vehicles, lookups.AVAILABLE_VEHICLES_SQL),
     "get_insurances": (jobs.get_insurances, lookups.GET_INSURANCES_SQL),
     "get_users": (jobs.get_users, lookups.GET_USERS_SQL),

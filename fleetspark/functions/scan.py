@@ -49,6 +49,7 @@ def exclusive_scan(df: DataFrame, keys: list[str], order: str, value: Column, co
     whole number, unique within each key."""
     base = df.withColumn("_v", value)
     if max_order is None:
+        # One small aggregate decides how many levels the tree needs.
         max_order = base.agg(F.max(order)).first()[0] or 0
     items = base.select(*keys, F.col(order).cast("bigint").alias("_pos"), "_v")
     levels: list[DataFrame] = []

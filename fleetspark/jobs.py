@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.dataset import load_dataset
 from fleetspark.operators import conflicts, edits, history, lookups, orders, pricing, quality, reports, text, views
+from fleetspark.plans import dashboards
 from fleetspark.plans.outputs import materialize, write_table
 from fleetspark.plans.snapshots import write_snapshot
 from fleetspark.runtime import fresh_folder
-from fleetspark.sources import commands
+from fleetspark.sources import commands, exports, tables
+from fleetspark.streaming import intake
 
 
 def _ds(spark: SparkSession, path: str):
@@ -389,3 +391,68 @@ def patch_rentals(spark: SparkSession, path: str) -> DataFrame:
 
 def set_rental_status(spark: SparkSession, path: str) -> DataFrame:
     return _apply(spark, path, edits.set_rental_status, "rental-status", {"rentals", "vehicles"})
+
+
+# Sources, sinks and snapshot folders.
+
+def load_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Typed scan of every table; values that do not cast are written to a report table."""
+    counts, bad = tables.load_tables(spark, path, "parquet")
+    write_table(bad, fresh_folder(spark, "cast-failures"))
+    return counts
+
+
+def init_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """Bulk-load the tables into a new snapshot folder under the checkpoint root."""
+    return tables.init_dataset(_ds(spark, path), fresh_folder(spark, "dataset"))
+
+
+def _export_csv(spark: SparkSession, path: str, export, columns) -> DataFrame:
+    out = fresh_folder(spark, "export")
+    export(_ds(spark, path), out)
+    return exports.read_csv_text(spark, out, columns)
+
+
+def export_users_csv(spark: SparkSession, path: str) -> DataFrame:
+    return _export_csv(spark, path, exports.export_users_csv, exports.USER_EXPORT_COLUMNS)
+
+
+def export_vehicles_csv(spark: SparkSession, path: str) -> DataFrame:
+    return _export_csv(spark, path, exports.export_vehicles_csv, exports.VEHICLE_EXPORT_COLUMNS)
+
+
+def export_rentals_csv(spark: SparkSession, path: str) -> DataFrame:
+    from fleetspark import schema as sch
+
+    return _export_csv(spark, path, exports.export_rentals_csv, sch.RENTALS.names)
+
+
+def export_order_details_json(spark: SparkSession, path: str) -> DataFrame:
+    """Write the order-details view as JSON lines and return it read back with its own schema."""
+    view = views.order_details(_ds(spark, path))
+    out = exports.export_json(view, fresh_folder(spark, "order-details-json"))
+    return exports.read_json(spark, out, view.schema)
+
+
+# Dashboards and streaming intake.
+
+def admin_dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return dashboards.refresh_admin_reports(_ds(spark, path), fresh_folder(spark, "admin-reports"))
+
+
+def renter_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    return dashboards.renter_dashboard(_ds(spark, path))
+
+
+def owner_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    return dashboards.owner_dashboard(_ds(spark, path))
+
+
+def stream_validate_commands(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the request log folder through intake until all of it is processed, then return both
+    outputs."""
+    out = fresh_folder(spark, "intake")
+    stream = intake.command_stream(spark, path, file_pattern="command_log*.parquet", max_files_per_trigger=1)
+    for q in intake.start_intake(stream, f"{out}/valid", f"{out}/quarantine", f"{out}/checkpoints"):
+        q.awaitTermination()
+    return intake.read_intake(spark, f"{out}/valid", f"{out}/quarantine")

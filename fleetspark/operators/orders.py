@@ -55,8 +55,8 @@ def register_users(ds: Dataset, commands: DataFrame):
     reason = (F.when(F.col("_taken").isNotNull() | F.coalesce(F.col("seq") > F.col("_first"), F.lit(False)),
                      F.lit("email_taken"))
               .when(~pw_ok, F.lit("missing_password")))
-    c = c.withColumn("_reason", reason)
-    acc = assign_keys(ds.users, "user_id", c.where(F.col("_reason").isNull()))
+    c = c.withColumn("_reason", reason).checkpoint()
+    acc = assign_keys(ds.users, "user_id", c.where(F.col("_reason").isNull())).checkpoint()
     stamp = to_whole_seconds(F.col("ts"))
     new_users = acc.select("user_id", "userType", "name", "gmail", "identityNo", "address", "password",
                            F.lit("active").alias("userStatus"), stamp.alias("createTime"), stamp.alias("updateTime"))
@@ -107,8 +107,8 @@ def create_vehicles(ds: Dataset, commands: DataFrame):
     reason = (F.when(F.col("owner_id").isNull(), F.lit("not_owner")).otherwise(missing))
     reason = F.when(reason.isNull() & bad_number, F.lit("bad_number")).otherwise(reason)
     c = c.withColumn("_reason", reason).withColumn("_year", year.cast("int")).withColumn(
-        "_seats", seats.cast("int")).withColumn("_price", price)
-    acc = assign_keys(ds.vehicles, "vehicle_id", c.where(F.col("_reason").isNull()))
+        "_seats", seats.cast("int")).withColumn("_price", price).checkpoint()
+    acc = assign_keys(ds.vehicles, "vehicle_id", c.where(F.col("_reason").isNull())).checkpoint()
     new = acc.select(
         "vehicle_id", "owner_id", field("carType").alias("carType"), field("lisenceNum").alias("lisenceNum"),
         F.col("_year").alias("year"), F.col("_seats").alias("seatNum"),
@@ -181,7 +181,7 @@ def delete_users(ds: Dataset, commands: DataFrame):
               .when(F.coalesce(F.col("seq") > F.col("_acc_seq"), F.lit(False)), F.lit("unknown_user"))
               .when(F.coalesce(F.col("seq") == F.col("_acc_seq"), F.lit(False)), _null("string"))
               .otherwise(F.lit("has_dependents")))
-    c = c.withColumn("_reason", reason)
+    c = c.withColumn("_reason", reason).checkpoint()
     removed_rows = (F.when(is_renter, F.coalesce("_nrent", F.lit(0)) + nr)
                     .when(is_owner, F.coalesce("_nveh", F.lit(0)) + no).otherwise(F.lit(0)) + F.col("_urows"))
     out = c.select("seq", "user_id", F.col("_reason").isNull().alias("accepted"), F.col("_reason").alias("reason"),
@@ -238,8 +238,8 @@ def book_rentals(ds: Dataset, commands: DataFrame):
     c = c.withColumn("_reason", reason)
     fee = F.when(wants_plan, F.coalesce(F.col("_fee"), F.lit(0))).otherwise(F.lit(0))
     total = (billed_days(F.col("_s"), F.col("_e")) * F.col("_price") + fee).try_cast("decimal(10,2)")
-    c = c.withColumn("_total", total)
-    acc = assign_keys(ds.rentals, "rental_id", c.where(F.col("_reason").isNull()))
+    c = c.withColumn("_total", total).checkpoint()
+    acc = assign_keys(ds.rentals, "rental_id", c.where(F.col("_reason").isNull())).checkpoint()
     new = acc.select(
         "rental_id", "vehicle_id", "renter_id", F.col("_s").alias("rentalStartTime"),
         F.col("_e").alias("rentalEndTime"), "pickupLocation", "dropoffLocation", F.col("_total").alias("totalAmount"),
@@ -339,6 +339,9 @@ def run_order_log(ds: Dataset, commands: DataFrame, kinds=ORDER_KINDS, fanout: i
     payment_id)."""
     c = _order_requests(ds, commands, kinds)
     c = c.withColumn("_t", _transition(F.col("kind"), F.col("_pre").isNull(), F.col("_post").isNull()))
+    # Lineage is cut after each expensive step: the request frame feeds several outputs (outcomes,
+    # rentals, vehicles, payments) and must not be recomputed for each.
+    c = c.checkpoint()
     identity = F.array(*[F.lit(i) for i in range(N_STATES)])
     c = exclusive_scan(c, ["rental_id"], "seq", F.col("_t"), compose, identity, fanout=fanout).drop("_t")
     state = F.element_at(F.col("_prefix"), F.coalesce(F.col("_init"), F.lit(OTHER * 2)) + 1)
@@ -349,7 +352,7 @@ def run_order_log(ds: Dataset, commands: DataFrame, kinds=ORDER_KINDS, fanout: i
                .when((kind == "cancel") & ~o.isin(PENDING, CONFIRMED), F.lit("bad_state"))
                .when((kind == "extend") & o.isin(COMPLETED, CANCELLED), F.lit("bad_state")))
     c = c.withColumn("_was_paid", paid).withColumn(
-        "_reason", F.coalesce(F.col("_pre"), dynamic, F.col("_post"))).drop("_prefix")
+        "_reason", F.coalesce(F.col("_pre"), dynamic, F.col("_post"))).drop("_prefix").checkpoint()
     # Extensions: what each accepted extension finds as the previous total.
     ext = c.where((kind == "extend") & F.col("_reason").isNull())
     ext = previous_value(ext, ["rental_id"], "seq", F.col("_new_total"), fanout=fanout)
@@ -368,7 +371,7 @@ def run_order_log(ds: Dataset, commands: DataFrame, kinds=ORDER_KINDS, fanout: i
             F.lit("EXTEND-"), F.col("rental_id").cast("string"), F.lit("-"),
             epoch_seconds(F.col("ts")).cast("string"))).alias("TransactionNumber"),
         F.when(kind == "pay", F.lit("paid")).otherwise(F.lit("pending")).alias("paymentStatus"))
-    pays = assign_keys(ds.payments, "payment_id", pays)
+    pays = assign_keys(ds.payments, "payment_id", pays).checkpoint()
     payments = ds.payments.unionByName(pays.drop("seq"))
     c = c.join(pays.select("seq", "payment_id"), "seq", "left")
     # Last writes per rental.

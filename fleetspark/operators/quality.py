@@ -89,22 +89,21 @@ def check_constraints(ds: Dataset) -> DataFrame:
             all_set = all_set & F.col(k).isNotNull()
         dup = df.where(all_set).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         parts.append(violations(table, dup, "duplicate_key"))
-        null_key = F.lit(False)
-        for k in keys:
-            null_key = null_key | F.col(k).isNull()
-        parts.append(violations(table, df.where(null_key), "null_key"))
+        # Row-level rules of one table in a single scan: an array of the rules each row breaks.
+        rules = [(~all_set, "null_key")]
+        rules += [(F.col(c).isNull(), "null_" + c) for t, c in schema.NOT_NULL if t == table]
+        rules += [(F.coalesce(F.length(c) > n, F.lit(False)), f"too_long_{c}")
+                  for c, n in schema.VARCHAR_LENGTHS.get(table, {}).items()]
+        broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for cond, rule in rules]))
+        row_rules = df.where(F.size(broken) > 0).select(
+            F.lit(table).alias("table_name"), _key_text(table).alias("key_value"), F.explode(broken).alias("rule"))
+        parts.append(row_rules)
     for table, column, parent, parent_key in schema.FOREIGN_KEYS:
         child = ds.table(table)
         values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")).distinct()
         orphans = values.join(ds.table(parent).select(F.col(parent_key).alias("_v")), "_v", "left_anti")
         rows = child.join(orphans, child[column] == orphans["_v"], "left_semi")
         parts.append(violations(table, rows, "orphan_" + column))
-    for table, column in schema.NOT_NULL:
-        parts.append(violations(table, ds.table(table).where(F.col(column).isNull()), "null_" + column))
-    for table, limits in schema.VARCHAR_LENGTHS.items():
-        df = ds.table(table)
-        for column, limit in limits.items():
-            parts.append(violations(table, df.where(F.length(column) > limit), f"too_long_{column}"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

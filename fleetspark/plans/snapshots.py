@@ -1,14 +1,17 @@
 """Snapshot folders: a set of tables written together and marked complete last.
 
-A snapshot folder holds the tables a job changed and a small manifest naming the location of every table,
-so unchanged tables are referred to, not copied. The manifest is written last: a folder without one is an
-unfinished snapshot and is never read as complete. Nothing is updated in place; every run writes a new
-folder.
+A snapshot folder holds versions. Each version writes the tables a job changed into its own sub-folder and
+then a small manifest naming the location of every table, so unchanged tables are referred to, not copied.
+The manifest is written last: a version without one is unfinished and never read. The newest manifest is
+the folder's current snapshot, so replacing a snapshot only adds files; nothing is updated in place or
+deleted.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -16,44 +19,47 @@ from pyspark.sql.utils import AnalysisException
 from fleetspark import schema
 from fleetspark.dataset import Dataset, read_table
 
-MANIFEST = "_manifest"
+MANIFESTS = "_manifests"
 
 
 def write_snapshot(ds: Dataset, folder: str, changed: set[str] | None = None) -> dict:
-    """Write the ``changed`` tables (all when None, or when a table's source location is unknown) under
-    ``folder``, then the manifest. Returns the manifest."""
+    """Write a new version under ``folder``: the ``changed`` tables (all when None, or when a table's
+    source is unknown), then its manifest. Returns the manifest."""
     spark = ds.spark
+    folder = folder.rstrip("/")
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     known = ds.locations or {}
-    manifest = {}
+    tables = {}
     for name in schema.RELATIONAL_TABLES:
         if changed is None or name in changed or name not in known:
-            path = f"{folder.rstrip('/')}/{name}.parquet"
+            path = f"{folder}/{version}/{name}.parquet"
             ds.table(name).write.mode("errorifexists").parquet(path)
-            manifest[name] = [path, "parquet"]
+            tables[name] = [path, "parquet"]
         else:
-            manifest[name] = list(known[name])
-    text = json.dumps(manifest, sort_keys=True)
-    spark.createDataFrame([(text,)], "manifest string").coalesce(1).write.mode("errorifexists").text(
-        f"{folder.rstrip('/')}/{MANIFEST}")
+            tables[name] = list(known[name])
+    manifest = {"version": version, "tables": tables}
+    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string").coalesce(1).write.mode(
+        "errorifexists").text(f"{folder}/{MANIFESTS}/{version}")
     return manifest
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict | None:
-    """The manifest of a complete snapshot, or None when the folder holds no complete snapshot."""
+    """The newest complete version's manifest, or None when the folder holds no complete snapshot."""
     try:
-        rows = spark.read.text(f"{folder.rstrip('/')}/{MANIFEST}").collect()
+        rows = spark.read.text(f"{folder.rstrip('/')}/{MANIFESTS}/*").collect()
     except AnalysisException:
         return None
-    return json.loads(rows[0][0]) if rows else None
+    manifests = [json.loads(r[0]) for r in rows if r[0]]
+    return max(manifests, key=lambda m: m["version"]) if manifests else None
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> Dataset:
-    """Load a complete snapshot written by ``write_snapshot``."""
+    """Load the current snapshot of a folder written by ``write_snapshot``."""
     manifest = read_manifest(spark, folder)
     if manifest is None:
         raise FileNotFoundError(f"no complete snapshot in {folder}")
     tables = {}
-    for name, (path, fmt) in manifest.items():
-        root, _, _ = path.rpartition("/")
+    for name, (path, fmt) in manifest["tables"].items():
+        root = path.rpartition("/")[0]
         tables[name] = read_table(spark, root, name, fmt)
-    return Dataset(**tables, locations={k: tuple(v) for k, v in manifest.items()})
+    return Dataset(**tables, locations={k: tuple(v) for k, v in manifest["tables"].items()})

@@ -293,3 +293,121 @@ def register_all(tables, log_rows):
         if c["kind"] == "register" and c["reason"] is None:
             out[c["seq"]] = m.register(c, taken)
     return out, m
+
+
+VEHICLE_PATCH_KEYS = ["carType", "lisenceNum", "year", "seatNum", "status", "photoURL", "dailyPrice", "brand",
+                      "model", "location", "description"]
+RENTAL_PATCH_KEYS = ["rentalStartTime", "rentalEndTime", "totalAmount", "orderStatus", "paymentStatus"]
+
+
+def edits_all(tables, log_rows):
+    """Outcomes {seq: reason} of the admin and owner edits, and the final model."""
+    m, out = Model(tables), {}
+    for c in parse_log(log_rows):
+        if c["reason"] is not None:
+            continue
+        k, f, pid = c["kind"], c["fields"], c["path_id"]
+        if k == "set_vehicle_status":
+            v = f.get("status")
+            reason = "missing_status" if not v else (None if v in ("available", "rented", "maintenance")
+                                                     else "bad_status")
+            if reason is None and pid in m.vehicles:
+                m.vehicles[pid]["status"] = v
+        elif k == "set_rental_status":
+            v = f.get("orderStatus")
+            reason = "missing_status" if not v else (
+                None if v in ("pending", "confirmed", "active", "completed", "cancelled") else "bad_status")
+            r = m.rentals.get(pid)
+            if reason is None and r is not None:
+                r["orderStatus"] = v
+                if v == "completed":
+                    r["returnTime"] = whole(c["ts"])
+                    if r["vehicle_id"] in m.vehicles:
+                        m.vehicles[r["vehicle_id"]]["status"] = "available"
+        elif k == "patch_rental":
+            r = m.rentals.get(pid)
+            present = [x for x in RENTAL_PATCH_KEYS if x in f]
+            reason = None
+            if r is None:
+                reason = "unknown_rental"
+            elif not present:
+                reason = "no_fields"
+            else:
+                vals = {}
+                for x in present:
+                    raw = f[x]
+                    if x in ("rentalStartTime", "rentalEndTime"):
+                        vals[x] = None if raw is None else as_time(raw)
+                        if raw is not None and vals[x] is None:
+                            reason = "bad_value"
+                    elif x == "totalAmount":
+                        vals[x] = None if raw is None else as_money(raw)
+                        if raw is not None and vals[x] is None:
+                            reason = "bad_value"
+                    else:
+                        vals[x] = raw
+                if reason is None:
+                    r.update(vals)
+                    if vals.get("orderStatus") == "completed":
+                        r["returnTime"] = whole(c["ts"])
+        elif k == "patch_vehicle":
+            owner = m.owner_of(c["path_user_id"])
+            present = [x for x in VEHICLE_PATCH_KEYS if x in f]
+            reason = "not_owner" if owner is None else ("no_fields" if not present else None)
+            v = m.vehicles.get(pid)
+            if reason is None and v is not None and v["owner_id"] == owner:
+                for x in present:
+                    raw = f[x]
+                    if x in ("year", "seatNum"):
+                        v[x] = as_int(raw)
+                    elif x == "dailyPrice":
+                        v[x] = as_money(raw)
+                    else:
+                        v[x] = raw
+        else:
+            continue
+        out[c["seq"]] = reason
+    return out, m
+
+
+def delete_all(tables, log_rows):
+    """Outcomes {seq: (reason, removed_rows)} of account deletions applied one at a time."""
+    users = {}
+    for u in tables["users"]:
+        users.setdefault(u["user_id"], []).append(u)
+    renters, owners = list(tables["renters"]), list(tables["owners"])
+    vehicles, rentals = list(tables["vehicles"]), list(tables["rentals"])
+    linked = {p["rental_id"] for p in tables["payments"]} | {p["rental_id"] for p in tables["rental_insurances"]}
+    out = {}
+    for c in parse_log(log_rows):
+        if c["kind"] != "delete_user" or c["reason"] is not None:
+            continue
+        uid = c["path_id"]
+        if uid not in users:
+            out[c["seq"]] = ("unknown_user", 0)
+            continue
+        utype = max((u["userType"] for u in users[uid] if u["userType"] is not None), default=None)
+        my_r = {r["renter_id"] for r in renters if r["user_id"] == uid}
+        my_o = {o["owner_id"] for o in owners if o["user_id"] == uid}
+        if utype == "renter":
+            mine = [r for r in rentals if r["renter_id"] in my_r]
+            blocked = any(r["rental_id"] in linked for r in mine) or bool(my_o)
+            removed = len(mine) + len(my_r)
+            if not blocked:
+                rentals = [r for r in rentals if r["renter_id"] not in my_r]
+                renters = [r for r in renters if r["user_id"] != uid]
+        elif utype == "owner":
+            my_v = {v["vehicle_id"] for v in vehicles if v["owner_id"] in my_o}
+            blocked = any(r["vehicle_id"] in my_v for r in rentals) or bool(my_r)
+            removed = len(my_v) + len(my_o)
+            if not blocked:
+                vehicles = [v for v in vehicles if v["owner_id"] not in my_o]
+                owners = [o for o in owners if o["user_id"] != uid]
+        else:
+            blocked = bool(my_r) or bool(my_o)
+            removed = 0
+        if blocked:
+            out[c["seq"]] = ("has_dependents", 0)
+        else:
+            out[c["seq"]] = (None, removed + len(users.pop(uid)))
+    return out

@@ -166,3 +166,43 @@ def test_scan_fanout_does_not_change_results(spark):
     _, a = orders.run_order_log(ds, cmds, fanout=2)
     _, b = orders.run_order_log(ds, cmds, fanout=256)
     assert sorted(r._reason or "" for r in a.collect()) == sorted(r._reason or "" for r in b.collect())
+
+
+def test_edits_match_model(spark, folder):
+    from fleetspark.operators import edits
+
+    ds = load_dataset(spark, folder)
+    cmds = read_commands(ds.command_log)
+    want, m = model.edits_all(_tables(folder), _rows(folder, "command_log"))
+    got = {}
+    for op in (edits.set_vehicle_status, edits.set_rental_status, edits.patch_rentals, edits.patch_vehicles):
+        _, out = op(ds, cmds)
+        got.update({r.seq: r.reason for r in out.collect()})
+    assert got == want
+
+
+def test_single_kind_edits_leave_model_state(spark, folder):
+    from fleetspark.operators import edits
+
+    ds = load_dataset(spark, folder)
+    cmds = read_commands(ds.command_log)
+    rows = _rows(folder, "command_log")
+    only = [r for r in rows if "/vehicles/" in r["route"] and r["route"].startswith("/owner/")]
+    _, m = model.edits_all(_tables(folder), only)
+    new, _ = edits.patch_vehicles(ds, cmds)
+    got = {r.vehicle_id: tuple(r[k] for k in model.VEHICLE_PATCH_KEYS) for r in new.vehicles.collect()}
+    want = {k: tuple(v[x] for x in model.VEHICLE_PATCH_KEYS) for k, v in m.vehicles.items()}
+    assert got == want
+    new_status, _ = edits.set_rental_status(ds, cmds)
+    status_only = [r for r in rows if r["route"].startswith("/admin/rentals/") and r["route"].endswith("/status")]
+    _, m = model.edits_all(_tables(folder), status_only)
+    got = {r.rental_id: (r.orderStatus, r.returnTime) for r in new_status.rentals.collect()}
+    assert got == {k: (v["orderStatus"], v["returnTime"]) for k, v in m.rentals.items()}
+
+
+def test_delete_users_matches_model(spark, folder):
+    ds = load_dataset(spark, folder)
+    want = model.delete_all(_tables(folder), _rows(folder, "command_log"))
+    _, out = orders.delete_users(ds, read_commands(ds.command_log))
+    got = {r.seq: (r.reason, r.removed_rows) for r in out.collect()}
+    assert got == want

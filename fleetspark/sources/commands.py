@@ -62,31 +62,34 @@ def parse_body(body: Column) -> Column:
 
 def read_commands(log: DataFrame) -> DataFrame:
     """Typed commands, one row per distinct ``seq``: kind, route ids, body fields and a reason (NULL when
-    the request can be applied)."""
-    log = log.dropDuplicates(["seq"])
+    the request can be applied).
+
+    Repeated deliveries are whole-row copies, so a batch read drops them with a hash aggregate over the
+    row; a stream keeps the seen ``seq`` values in its state store instead."""
+    log = log.dropDuplicates(["seq"]) if log.isStreaming else log.distinct()
     method, route = F.upper(F.trim(F.col("method"))), F.col("route")
-    kind = _kind(method, route)
-    parsed = parse_body(F.col("body"))
-    fields = F.when(parsed.isNotNull(), parsed).when(kind == "delete_user", F.create_map().cast(
-        "map<string,string>"))
+    # Kind and parsed body are computed once, in their own projection, and only referenced afterwards.
+    step = log.select(
+        "seq", F.col("ts").cast("timestamp_ntz").alias("ts"), _kind(method, route).alias("kind"),
+        F.regexp_extract(route, r"(\d+)\D*$", 1).try_cast("bigint").alias("path_id"),
+        F.regexp_extract(route, r"^/owner/(\d+)", 1).try_cast("bigint").alias("path_user_id"),
+        parse_body(F.col("body")).alias("_parsed"),
+    )
+    fields = F.when(F.col("_parsed").isNotNull(), F.col("_parsed")).when(
+        F.col("kind") == "delete_user", F.create_map().cast("map<string,string>"))
+    step = step.select("seq", "ts", "kind", "path_id", "path_user_id", fields.alias("fields"))
     missing = F.lit(None).cast("string")
     for k, names in reversed(list(REQUIRED_FIELDS.items())):
         first = F.lit(None).cast("string")
         for name in reversed(names):
             first = F.when(~F.map_contains_key(F.col("fields"), F.lit(name)), F.lit("missing_" + name)).otherwise(first)
         missing = F.when(F.col("kind") == k, first).otherwise(missing)
-    out = log.select(
-        "seq", F.col("ts").cast("timestamp_ntz").alias("ts"), kind.alias("kind"),
-        F.regexp_extract(route, r"(\d+)\D*$", 1).try_cast("bigint").alias("path_id"),
-        F.regexp_extract(route, r"^/owner/(\d+)", 1).try_cast("bigint").alias("path_user_id"),
-        fields.alias("fields"),
-    )
     reason = (
         F.when(F.col("kind") == "unknown", F.lit("unknown_route"))
         .when(F.col("fields").isNull(), F.lit("bad_json"))
         .otherwise(missing)
     )
-    return out.withColumn("reason", reason).select(*COMMAND_COLUMNS)
+    return step.withColumn("reason", reason).select(*COMMAND_COLUMNS)
 
 
 def valid_commands(commands: DataFrame, kind: str) -> DataFrame:

@@ -39,7 +39,7 @@ def _latest_start_key() -> Column:
 def current_rentals(ds: Dataset, user_ids: Ids = None) -> DataFrame:
     """Each renter's confirmed and paid rental with the latest start."""
     cols = ["rental_id", "rentalStartTime", "rentalEndTime", "carType", "brand", "model", "totalAmount"]
-    ur = views.user_rentals(ds, user_ids).where(_confirmed_and_paid())
+    ur = views.user_rental_rows(ds, user_ids).where(_confirmed_and_paid())
     return ur.groupBy("user_id").agg(F.max_by(F.struct(*cols), _latest_start_key()).alias("c")).select(
         "user_id", *[F.col("c." + c) for c in cols])
 
@@ -55,7 +55,7 @@ SELECT user_id, rental_id, rentalStartTime, rentalEndTime, carType, brand, model
 def recent_history(ds: Dataset, user_ids: Ids = None, n: int = 5) -> DataFrame:
     """Each renter's ``n`` latest-starting rentals that are not both confirmed and paid (rank 1 is the
     latest; NULL starts count as earliest; ties by higher rental id)."""
-    ur = views.user_rentals(ds, user_ids).where(~_confirmed_and_paid())
+    ur = views.user_rental_rows(ds, user_ids).where(~_confirmed_and_paid())
     w = Window.partitionBy("user_id").orderBy(F.col("rentalStartTime").desc_nulls_last(), F.col("rental_id").desc())
     return ur.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
         "user_id", "rank", "rental_id", "rentalStartTime", "rentalEndTime", "orderStatus", "paymentStatus",
@@ -79,7 +79,7 @@ def _upcoming(as_of) -> Column:
 def next_trips(ds: Dataset, as_of=DEFAULT_AS_OF, user_ids: Ids = None) -> DataFrame:
     """Each renter's earliest rental starting after ``as_of`` that is paid or confirmed (ties: lowest id)."""
     cols = ["rental_id", "rentalStartTime", "rentalEndTime", "carType", "brand", "model"]
-    ur = views.user_rentals(ds, user_ids).where(_upcoming(as_of))
+    ur = views.user_rental_rows(ds, user_ids).where(_upcoming(as_of))
     return ur.groupBy("user_id").agg(
         F.min_by(F.struct(*cols), F.struct("rentalStartTime", "rental_id")).alias("t")).select(
         "user_id", *[F.col("t." + c) for c in cols])
@@ -96,7 +96,7 @@ SELECT user_id, rental_id, rentalStartTime, rentalEndTime, carType, brand, model
 def renter_summary(ds: Dataset, as_of=DEFAULT_AS_OF, user_ids: Ids = None) -> DataFrame:
     """Per renter user: ongoing (confirmed and paid) and completed counts, and the next upcoming start.
     Renter users without rentals get zeros and NULL."""
-    ur = views.user_rentals(ds, user_ids)
+    ur = views.user_rental_rows(ds, user_ids)
     stats = ur.groupBy("user_id").agg(
         F.count_if(_confirmed_and_paid()).alias("ongoing_count"),
         F.count_if(eq_exact(F.col("orderStatus"), "completed")).alias("completed_count"),

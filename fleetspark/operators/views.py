@@ -143,6 +143,12 @@ SELECT r.rental_id, v.* FROM rentals r JOIN vehicles v ON r.vehicle_id = v.vehic
 def user_rentals(ds: Dataset, user_ids: Ids = None) -> DataFrame:
     """Renter history: each renter user's rentals (over all their renter profiles) with vehicle facts and the
     optional plan; latest start first (NULL starts last), then highest rental id."""
+    return user_rental_rows(ds, user_ids).orderBy(
+        "user_id", F.col("rentalStartTime").desc_nulls_last(), F.col("rental_id").desc())
+
+
+def user_rental_rows(ds: Dataset, user_ids: Ids = None) -> DataFrame:
+    """The rows of ``user_rentals`` without the final ordering, for jobs that aggregate them further."""
     renters = select_keys(ds.renters.where(F.col("user_id").isNotNull()), "user_id", user_ids)
     r = ds.rentals.select("rental_id", "vehicle_id", "renter_id", "rentalStartTime", "rentalEndTime",
                           "orderStatus", "paymentStatus", "totalAmount",
@@ -157,8 +163,7 @@ def user_rentals(ds: Dataset, user_ids: Ids = None) -> DataFrame:
     )
     return out.select("user_id", "rental_id", "rentalStartTime", "rentalEndTime", "orderStatus",
                       "paymentStatus", "totalAmount", "bookedDailyPrice", "carType", "brand", "model",
-                      "dailyPrice", "insurance_type", "insurance_fee").orderBy(
-        "user_id", F.col("rentalStartTime").desc_nulls_last(), F.col("rental_id").desc())
+                      "dailyPrice", "insurance_type", "insurance_fee")
 
 
 _USER_RENTALS_CTE = """
@@ -251,6 +256,12 @@ OWNER_VEHICLES_SQL = "WITH " + _OWNER_CTE + " SELECT o.user_id, v.* FROM o JOIN
 def owner_rentals(ds: Dataset, user_ids: Ids = None) -> DataFrame:
     """Rentals of each owner user's vehicles with brand, model, type and plate; newest created first
     (NULL creation times last), then highest rental id."""
+    return owner_rental_rows(ds, user_ids).orderBy(
+        "user_id", F.col("createTime").desc_nulls_last(), F.col("rental_id").desc())
+
+
+def owner_rental_rows(ds: Dataset, user_ids: Ids = None) -> DataFrame:
+    """The rows of ``owner_rentals`` without the final ordering."""
     owners = select_keys(owner_of_user(ds), "user_id", user_ids).select("user_id", "owner_id")
     v = ds.vehicles.select("vehicle_id", "owner_id", "brand", "model", "carType", "lisenceNum")
     r = ds.rentals.select("rental_id", "vehicle_id", "rentalStartTime", "rentalEndTime", "totalAmount",
@@ -259,7 +270,6 @@ def owner_rentals(ds: Dataset, user_ids: Ids = None) -> DataFrame:
         owners.join(v, "owner_id").join(r, "vehicle_id")
         .select("user_id", "rental_id", "vehicle_id", "rentalStartTime", "rentalEndTime", "totalAmount",
                 "orderStatus", "paymentStatus", "createTime", "brand", "model", "carType", "lisenceNum")
-        .orderBy("user_id", F.col("createTime").desc_nulls_last(), F.col("rental_id").desc())
     )
 
 

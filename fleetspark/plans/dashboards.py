@@ -93,7 +93,7 @@ def owner_dashboard(ds: Dataset, latest: int = 5) -> DataFrame:
         F.count_if(F.coalesce(F.lower("status") == "maintenance", F.lit(False))).alias("maintenance_count"))
     counts = reports.owner_rental_counts(ds)
     w = Window.partitionBy("user_id").orderBy(F.col("createTime").desc_nulls_last(), F.col("rental_id").desc())
-    newest = views.owner_rentals(ds).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= latest) \
+    newest = views.owner_rental_rows(ds).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= latest) \
         .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
             F.col("_rn").alias("rank"), "rental_id", "vehicle_id", "rentalStartTime", "rentalEndTime",
             "totalAmount", "orderStatus", "paymentStatus", "createTime"))).alias("latest_rentals"))

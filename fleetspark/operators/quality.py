@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetspark import schema
 from fleetspark.dataset import Dataset
 from fleetspark.functions.text import strip
-from fleetspark.sources.commands import field, has, valid_commands
+from fleetspark.sources.commands import COMMANDS_SQL_CTE, field, has, valid_commands, valid_commands_sql
 
 # An address shaped like local@domain.tld: one '@', no white space, a dot after the '@' with text around it.
 EMAIL_SHAPE = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
@@ -138,3 +138,44 @@ def _check_constraints_sql() -> str:
 
 
 CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
+
+
+VALIDATE_REGISTRATIONS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+r AS (SELECT seq, json_extract_string(body, '$.userType') AS t, json_extract_string(body, '$.name') AS n,
+             json_extract_string(body, '$.gmail') AS g, json_extract_string(body, '$.identityNo') AS i,
+             json_extract_string(body, '$.address') AS a
+      FROM parsed WHERE """ + valid_commands_sql("register") + """),
+e AS (SELECT seq, list_filter([
+        CASE WHEN t IS NULL OR t = '' THEN 'type_required' END,
+        CASE WHEN i IS NULL OR regexp_replace(i, '^\\s+|\\s+$', '', 'g') = '' THEN 'identity_required' END,
+        CASE WHEN n IS NULL OR length(regexp_replace(n, '^\\s+|\\s+$', '', 'g')) < 2 THEN 'name_too_short' END,
+        CASE WHEN a IS NULL OR length(regexp_replace(a, '^\\s+|\\s+$', '', 'g')) < 5 THEN 'address_too_short' END,
+        CASE WHEN g IS NULL OR NOT regexp_full_match(g, '[^\\s@]+@[^\\s@]+\\.[^\\s@]+') THEN 'bad_email' END
+      ], lambda x: x IS NOT NULL) AS errors FROM r)
+SELECT seq, errors, len(errors) = 0 AS valid FROM e
+"""
+
+VALIDATE_VEHICLES_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+r AS (SELECT seq,
+             regexp_replace(json_extract_string(body, '$.carType'), '^\\s+|\\s+$', '', 'g') AS car,
+             regexp_replace(json_extract_string(body, '$.lisenceNum'), '^\\s+|\\s+$', '', 'g') AS plate,
+             regexp_replace(json_extract_string(body, '$.location'), '^\\s+|\\s+$', '', 'g') AS loc,
+             regexp_replace(json_extract_string(body, '$.photoURL'), '^\\s+|\\s+$', '', 'g') AS photo,
+             regexp_replace(json_extract_string(body, '$.description'), '^\\s+|\\s+$', '', 'g') AS descr,
+             trim(json_extract_string(body, '$.year')) AS y, trim(json_extract_string(body, '$.seatNum')) AS n,
+             json_exists(body, '$.dailyPrice') AS has_price,
+             TRY_CAST(trim(json_extract_string(body, '$.dailyPrice')) AS DOUBLE) AS price
+      FROM parsed WHERE """ + valid_commands_sql("create_vehicle") + """),
+e AS (SELECT *, list_filter([
+        CASE WHEN car IS NULL OR car = '' THEN 'missing_carType' END,
+        CASE WHEN plate IS NULL OR plate = '' THEN 'missing_lisenceNum' END,
+        CASE WHEN loc IS NULL OR loc = '' THEN 'missing_location' END,
+        CASE WHEN NOT coalesce(regexp_full_match(y, '[+-]?[0-9]+') AND TRY_CAST(y AS BIGINT) <> 0, false)
+             THEN 'missing_year' END,
+        CASE WHEN NOT coalesce(regexp_full_match(n, '[+-]?[0-9]+') AND TRY_CAST(n AS BIGINT) <> 0, false)
+             THEN 'missing_seatNum' END,
+        CASE WHEN NOT has_price OR price IS NULL THEN 'bad_price' END
+      ], lambda x: x IS NOT NULL) AS errors FROM r)
+SELECT seq, car, plate, loc, CASE WHEN length(photo) > 0 THEN photo END,
+       CASE WHEN length(descr) > 0 THEN descr END, errors, len(errors) = 0 FROM e
+"""

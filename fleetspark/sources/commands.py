@@ -128,3 +128,25 @@ def int_field(name: str) -> Column:
 def money_field(name: str) -> Column:
     """The field as DECIMAL(10,2), NULL when it is not a number or does not fit."""
     return F.trim(field(name)).try_cast("decimal(10,2)")
+
+
+def _kind_sql() -> str:
+    whens = "\n".join(
+        f"      WHEN upper(trim(method)) = '{m}' AND regexp_full_match(route, '{p.strip('^$')}') THEN '{k}'"
+        for m, p, k in ROUTES)
+    return f"CASE\n{whens}\n      ELSE 'unknown' END"
+
+
+# DuckDB building block: distinct requests with their kind and whether the body is a JSON object.
+COMMANDS_SQL_CTE = f"""
+log AS (SELECT DISTINCT * FROM command_log),
+typed AS (SELECT seq, ts, method, route, body, {_kind_sql()} AS kind FROM log),
+parsed AS (SELECT *, coalesce(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END::JSON)
+                  = 'OBJECT', false) AS is_object FROM typed)
+"""
+
+
+def valid_commands_sql(kind: str) -> str:
+    """DuckDB condition selecting the requests of ``kind`` that parse without a reason."""
+    required = " AND ".join(f"json_exists(body, '$.{f}')" for f in REQUIRED_FIELDS.get(kind, [])) or "true"
+    return f"kind = '{kind}' AND is_object AND {required}"

@@ -10,6 +10,8 @@ from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
 CASES = {
+    "validate_registrations": (jobs.validate_registrations, quality.VALIDATE_REGISTRATIONS_SQL),
+    "validate_vehicles": (jobs.validate_vehicles, quality.VALIDATE_VEHICLES_SQL),
     "check_constraints": (jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
     "overlapping_rentals": (jobs.overlapping_rentals, conflicts.OVERLAPPING_RENTALS_SQL),
     "available_vehicles": (jobs.available_vehicles, lookups.AVAILABLE_VEHICLES_SQL),

@@ -58,12 +58,18 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
+# CSV table folders: header, quotes doubled, text kept as is, and NULL written as \N so that it reads back
+# apart from the empty string.
+CSV_TABLE_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\\N",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema. CSV and JSON are read permissively; see ``sources.tables``
     for the reader that also reports values that do not cast."""
     reader = spark.read.schema(schema.ALL_TABLES[name])
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
+        reader = reader.options(**CSV_TABLE_OPTIONS)
     df = reader.format(fmt).load(table_path(root, name, fmt))
     # Non-nullable key fields in the schema are a statement of intent; the file decides actual nulls.
     return df.select([F.col(f.name) for f in schema.ALL_TABLES[name].fields])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark import schema
-from fleetspark.dataset import Dataset, load_dataset, read_table, table_path
+from fleetspark.dataset import CSV_TABLE_OPTIONS, Dataset, load_dataset, read_table, table_path
 from fleetspark.plans.snapshots import read_manifest, read_snapshot, write_snapshot
 
 
@@ -16,7 +16,7 @@ def _text_table(spark: SparkSession, root: str, name: str, fmt: str) -> DataFram
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.ALL_TABLES[name].fields])
     reader = spark.read.schema(text_schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
+        reader = reader.options(**CSV_TABLE_OPTIONS)
     return reader.format(fmt).load(table_path(root, name, fmt))
 
 
@@ -57,7 +57,7 @@ def write_tables(ds: Dataset, root: str, fmt: str) -> None:
             continue
         w = df.write.mode("errorifexists").format(fmt)
         if fmt == "csv":
-            w = w.option("header", True).option("escape", '"')
+            w = w.options(**CSV_TABLE_OPTIONS)
         w.save(table_path(root, name, fmt))
 
 

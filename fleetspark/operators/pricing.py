@@ -15,6 +15,10 @@ from fleetspark.operators.keys import Ids, select_keys
 
 SUM = "decimal(20,2)"
 
+# The insurance options are gathered into one list beside each vehicle; the plan table is a small fixed
+# dimension, and this bound is checked before gathering it.
+MAX_OPTIONS = 10_000
+
 
 def _priced(ds: Dataset, days: Column, extra: list[Column]) -> DataFrame:
     r = ds.rentals.select("rental_id", "vehicle_id", "rentalStartTime", "rentalEndTime", "insurance_id")
@@ -84,6 +88,9 @@ def insurance_quotes(ds: Dataset, vehicle_ids: Ids = None, days: int = 1) -> Dat
     """
     if int(days) < 1:
         raise ValueError("days must be a positive integer")
+    n_plans = ds.insurances.count()
+    if n_plans > MAX_OPTIONS:
+        raise ValueError(f"{n_plans} insurance plans exceed the {MAX_OPTIONS} options a quote matrix lists")
     plans = ds.insurances.select(
         F.col("insurance_id"), F.col("types").alias("option_name"), F.col("fee"))
     options = plans.select(

@@ -36,10 +36,11 @@ def platform_stats(ds: Dataset, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.coalesce(F.sum(F.when(_paid(), F.col("totalAmount"))), F.lit(0)).cast(SUM).alias("total_revenue"),
         F.count_if(F.coalesce(F.lower("orderStatus").isin("confirmed", "active"), F.lit(False))).alias("active_orders"),
     )
-    u = ds.users.agg(F.count(F.lit(1)).alias("total_users"))
-    v = ds.vehicles.agg(F.count_if(eq_ci(F.col("status"), "available")).alias("available_vehicles"))
-    return r.crossJoin(u).crossJoin(v).select(
-        "total_orders", "today_orders", "total_revenue", "total_users", "active_orders", "available_vehicles")
+    # The user and vehicle counts are scalar subqueries: each table is aggregated once, with no join.
+    users = ds.users.agg(F.count(F.lit(1))).scalar()
+    available = ds.vehicles.agg(F.count_if(eq_ci(F.col("status"), "available"))).scalar()
+    return r.select("total_orders", "today_orders", "total_revenue", users.alias("total_users"), "active_orders",
+                    available.alias("available_vehicles"))
 
 
 PLATFORM_STATS_SQL = """

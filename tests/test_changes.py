@@ -206,3 +206,30 @@ def test_delete_users_matches_model(spark, folder):
     _, out = orders.delete_users(ds, read_commands(ds.command_log))
     got = {r.seq: (r.reason, r.removed_rows) for r in out.collect()}
     assert got == want
+
+
+def test_booking_conflicts_match_brute_force(spark, folder):
+    from fleetspark.operators import conflicts
+
+    ds = load_dataset(spark, folder)
+    rentals = [r for r in _rows(folder, "rentals") if r["vehicle_id"] is not None
+               and r["rentalStartTime"] is not None and r["rentalEndTime"] is not None
+               and (r["orderStatus"] is None or r["orderStatus"].lower() != "cancelled")]
+    by_vehicle = {}
+    for r in rentals:
+        by_vehicle.setdefault(r["vehicle_id"], []).append(r)
+    want = {}
+    for c in model.parse_log(_rows(folder, "command_log")):
+        if c["kind"] != "book" or c["reason"] is not None:
+            continue
+        v = model.as_int(c["fields"].get("vehicle_id"))
+        s, e = model.as_time(c["fields"].get("rentalStartTime")), model.as_time(c["fields"].get("rentalEndTime"))
+        if v is None or s is None or e is None:
+            continue
+        lo = dt.datetime.combine(s.date(), dt.time(0, 0, 0))
+        hi = dt.datetime.combine(e.date(), dt.time(23, 59, 59))
+        n = sum(1 for r in by_vehicle.get(v, []) if r["rentalStartTime"] < hi and r["rentalEndTime"] > lo)
+        want[c["seq"]] = (v, n, n == 0)
+    got = {r.seq: (r.vehicle_id, r.conflicts, r.free)
+           for r in conflicts.booking_conflicts(ds, read_commands(ds.command_log)).collect()}
+    assert got == want

@@ -46,11 +46,20 @@ _BARE_NUMBER = r'("\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 COMMAND_COLUMNS = ["seq", "ts", "kind", "path_id", "path_user_id", "fields", "reason"]
 
 
+def _template(pattern: str) -> str:
+    return pattern.strip("^$").replace(r"\d+", "{id}")
+
+
+# "METHOD /path/{id}/..." -> kind, looked up in one map instead of testing every pattern.
+_KIND_BY_TEMPLATE = {f"{m} {_template(p)}": k for m, p, k in ROUTES}
+
+
 def _kind(method: Column, route: Column) -> Column:
-    k = F.lit("unknown")
-    for m, pattern, name in reversed(ROUTES):
-        k = F.when((method == m) & route.rlike(pattern), F.lit(name)).otherwise(k)
-    return k
+    """The request kind: the route with each all-digit segment replaced by {id}, looked up with the
+    method; anything else is unknown."""
+    template = F.regexp_replace(route, r"/\d+(?=/|$)", "/{id}")
+    table = F.create_map(*[F.lit(x) for kv in _KIND_BY_TEMPLATE.items() for x in kv])
+    return F.coalesce(F.element_at(table, F.concat(method, F.lit(" "), template)), F.lit("unknown"))
 
 
 def parse_body(body: Column) -> Column:

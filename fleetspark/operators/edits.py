@@ -17,7 +17,7 @@ from fleetspark.dataset import Dataset
 from fleetspark.functions.timeparse import parse_iso_datetime, to_whole_seconds
 from fleetspark.functions.text import eq_exact
 from fleetspark.operators.views import owner_of_user
-from fleetspark.sources.commands import field, has, int_field, valid_commands
+from fleetspark.sources.commands import COMMANDS_SQL_CTE, field, has, int_field, valid_commands, valid_commands_sql
 
 
 def _exists(table: DataFrame, key: str, alias: str) -> DataFrame:
@@ -244,3 +244,39 @@ def toggle_maintenance(ds: Dataset, toggles: DataFrame):
     upd = result.select("vehicle_id", F.struct(F.col("status").alias("v")).alias("_u_status"))
     vehicles = apply_last_writes(ds.vehicles, "vehicle_id", upd, ["status"])
     return ds.replace(vehicles=vehicles), result, outcomes
+
+
+def _set_column_sql(kind: str, key: str, table: str, column: str, domain: tuple[str, ...], missing: bool) -> str:
+    values = ", ".join(f"'{d}'" for d in domain)
+    missing_case = f"WHEN v IS NULL OR v = '' THEN 'missing_status' " if missing else ""
+    return "WITH " + COMMANDS_SQL_CTE + f""",
+c AS (SELECT seq, CAST(regexp_extract(route, '([0-9]+)[^0-9]*$', 1) AS BIGINT) AS k,
+             json_extract_string(body, '$.{column}') AS v
+      FROM parsed WHERE """ + valid_commands_sql(kind) + f"""),
+r AS (SELECT seq, k, CASE {missing_case}WHEN v IS NULL OR v NOT IN ({values}) THEN 'bad_status' END AS reason FROM c)
+SELECT seq, k AS {key}, reason IS NULL AS accepted, reason,
+       EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = r.k) AS matched
+FROM r
+"""
+
+
+SET_VEHICLE_STATUS_SQL = _set_column_sql("set_vehicle_status", "vehicle_id", "vehicles", "status",
+                                         schema.VEHICLE_STATUSES, True)
+SET_VEHICLE_VERIFICATION_SQL = _set_column_sql("set_vehicle_verification", "vehicle_id", "vehicles",
+                                               "verificationStatus", schema.VERIFICATION_STATUSES, False)
+SET_OWNER_VERIFICATION_SQL = _set_column_sql("set_owner_verification", "owner_id", "owners", "verificationStatus",
+                                             schema.VERIFICATION_STATUSES, False)
+SET_USER_STATUS_SQL = _set_column_sql("set_user_status", "user_id", "users", "userStatus", schema.USER_STATUSES,
+                                      False)
+SET_RENTAL_STATUS_SQL = _set_column_sql("set_rental_status", "rental_id", "rentals", "orderStatus",
+                                        schema.ORDER_STATUSES, True)
+
+PATCH_USERS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+c AS (SELECT seq, CAST(regexp_extract(route, '/admin/users/([0-9]+)', 1) AS BIGINT) AS k,
+             json_extract_string(body, '$.new_password') AS v
+      FROM parsed WHERE """ + valid_commands_sql("set_password") + """)
+SELECT seq, k AS user_id, coalesce(v <> '', false) AS accepted,
+       CASE WHEN coalesce(v <> '', false) THEN NULL ELSE 'missing_password' END AS reason,
+       EXISTS (SELECT 1 FROM users u WHERE u.user_id = c.k) AS matched
+FROM c
+"""

@@ -26,7 +26,8 @@ from fleetspark.functions.timeparse import billed_days, epoch_seconds, parse_iso
 from fleetspark.operators.edits import apply_last_writes, free_vehicles, last_accepted
 from fleetspark.operators.keys import assign_keys
 from fleetspark.operators.views import owner_of_user, renter_of_user
-from fleetspark.sources.commands import blank, field, has, int_field, valid_commands
+from fleetspark.sources.commands import (COMMANDS_SQL_CTE, blank, field, has, int_field, valid_commands,
+                                         valid_commands_sql)
 
 SUM = "decimal(20,2)"
 
@@ -441,3 +442,45 @@ def replay_order_log(ds: Dataset, commands: DataFrame):
     new, c = run_order_log(ds, commands, ORDER_KINDS)
     return new, c.select("seq", "kind", "rental_id", F.col("_reason").isNull().alias("accepted"),
                          F.col("_reason").alias("reason"))
+
+
+
+REGISTER_ACCEPTED_SQL_CTE = COMMANDS_SQL_CTE + """,
+r AS (SELECT seq, lower(json_extract_string(body, '$.gmail')) AS e, json_extract_string(body, '$.password') AS pw
+      FROM parsed WHERE """ + valid_commands_sql("register") + """),
+firsts AS (SELECT e, min(seq) AS s FROM r WHERE coalesce(pw <> '', false) AND e IS NOT NULL GROUP BY e),
+taken AS (SELECT DISTINCT lower(gmail) AS e FROM users WHERE gmail IS NOT NULL),
+acc AS (SELECT r.seq FROM r LEFT JOIN firsts f ON f.e = r.e
+        WHERE coalesce(r.pw <> '', false)
+          AND (r.e IS NULL OR (r.e NOT IN (SELECT e FROM taken) AND r.seq = f.s)))
+"""
+
+APPLY_PAYMENTS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+c AS (SELECT seq, TRY_CAST(trim(json_extract_string(body, '$.rental_id')) AS BIGINT) AS rid,
+             TRY_CAST(trim(json_extract_string(body, '$.paymentAmount')) AS DECIMAL(10,2)) AS amount,
+             regexp_full_match(trim(json_extract_string(body, '$.rental_id')), '[+-]?[0-9]+') AS int_id
+      FROM parsed WHERE """ + valid_commands_sql("pay") + """),
+r AS (SELECT c.*, CASE WHEN NOT coalesce(int_id, false) OR NOT EXISTS (SELECT 1 FROM rentals x WHERE x.rental_id = c.rid)
+                       THEN 'unknown_rental' WHEN amount IS NULL THEN 'bad_amount' END AS reason FROM c),
+a AS (SELECT seq, (SELECT coalesce(max(payment_id), 0) FROM payments) + row_number() OVER (ORDER BY seq) AS pid
+      FROM r WHERE reason IS NULL)
+SELECT r.seq, CASE WHEN coalesce(int_id, false) THEN r.rid END AS rental_id, r.reason IS NULL, r.reason, a.pid
+FROM r LEFT JOIN a USING (seq)
+"""
+
+RETURN_RENTALS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+c AS (SELECT seq, CASE WHEN regexp_full_match(trim(json_extract_string(body, '$.rental_id')), '[+-]?[0-9]+')
+                       THEN TRY_CAST(trim(json_extract_string(body, '$.rental_id')) AS BIGINT) END AS rid
+      FROM parsed WHERE """ + valid_commands_sql("return") + """),
+s AS (SELECT c.seq, c.rid, x.rental_id IS NOT NULL AS known,
+             EXISTS (SELECT 1 FROM vehicles v WHERE v.vehicle_id = x.vehicle_id) AS has_vehicle,
+             coalesce(x.orderStatus = 'completed', false) AS done
+      FROM c LEFT JOIN rentals x ON x.rental_id = c.rid),
+o AS (SELECT *, row_number() OVER (PARTITION BY rid, known AND has_vehicle ORDER BY seq) AS k FROM s)
+SELECT seq, rid AS rental_id,
+       CASE WHEN NOT known THEN 'unknown_rental' WHEN NOT has_vehicle THEN 'unknown_vehicle'
+            WHEN done OR k > 1 THEN 'already_completed' END IS NULL AS accepted,
+       CASE WHEN NOT known THEN 'unknown_rental' WHEN NOT has_vehicle THEN 'unknown_vehicle'
+            WHEN done OR k > 1 THEN 'already_completed' END AS reason
+FROM o
+"""

@@ -131,6 +131,21 @@ def owner_statements(ds: Dataset, user_ids: Ids = None) -> DataFrame:
         "user_id", F.array_join(F.transform("_l", lambda x: x["item"]), " | ").alias("statement"))
 
 
+OWNER_STATEMENTS_SQL = "WITH m AS (" + reports.OWNER_MONTHLY_REVENUE_SQL + """)
+SELECT user_id, string_agg(coalesce(month, 'null') || ': $' || CAST(total_revenue AS VARCHAR) || ' (' ||
+                           CAST(order_count AS VARCHAR) || ' orders)', ' | ' ORDER BY month DESC NULLS LAST)
+FROM m GROUP BY user_id
+"""
+
+COVERAGE_ITEMS_SQL = """
+WITH d AS (SELECT insurance_id,
+                  CASE WHEN length(regexp_replace(coalesce(description, ''), '\\s', '', 'g')) > 0 THEN description
+                       ELSE 'Basic coverage' END AS t FROM insurances),
+a AS (SELECT insurance_id, list_filter(regexp_split_to_array(t, '[;；\n]'), lambda x: length(x) > 0) AS arr FROM d),
+b AS (SELECT insurance_id, arr, unnest(range(1, least(len(arr), 5) + 1)) AS i FROM a)
+SELECT insurance_id, CAST(i AS INTEGER), regexp_replace(arr[i], '^\\s+|\\s+$', '', 'g') FROM b
+"""
+
 _TRAILING_PAIR = r"(?U)\s*\([\d.\-]+\s*,\s*[\d.\-]+\)\s*$"
 
 

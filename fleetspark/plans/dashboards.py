@@ -21,6 +21,11 @@ ADMIN_REPORTS = [
 ]
 
 
+ADMIN_DASHBOARD_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*) AS row_count FROM ({getattr(reports, name.upper() + '_SQL')}) AS q"
+    for name in ADMIN_REPORTS)
+
+
 def admin_reports(ds: Dataset, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Every admin report over one snapshot, with its default arguments."""
     out = {}

@@ -125,3 +125,11 @@ def load_any(spark: SparkSession, root: str) -> Dataset:
     if read_manifest(spark, root) is not None:
         return read_snapshot(spark, root)
     return load_dataset(spark, root)
+
+
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count, CAST({len(t.fields)} AS INTEGER) AS column_count FROM {n}"
+    for n, t in schema.ALL_TABLES.items())
+
+INIT_DATASET_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count, true AS written FROM {n}" for n in schema.RELATIONAL_TABLES)

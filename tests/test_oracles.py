@@ -5,11 +5,30 @@ from __future__ import annotations
 import pytest
 
 from fleetspark import jobs
-from fleetspark.operators import conflicts, history, lookups, pricing, quality, reports, text, views
+from fleetspark.operators import conflicts, edits, history, lookups, orders, pricing, quality, reports, text, views
+from fleetspark.plans import dashboards
+from fleetspark.sources import exports, tables
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
 CASES = {
+    "set_vehicle_status": (jobs.set_vehicle_status, edits.SET_VEHICLE_STATUS_SQL),
+    "set_vehicle_verification": (jobs.set_vehicle_verification, edits.SET_VEHICLE_VERIFICATION_SQL),
+    "set_owner_verification": (jobs.set_owner_verification, edits.SET_OWNER_VERIFICATION_SQL),
+    "set_user_status": (jobs.set_user_status, edits.SET_USER_STATUS_SQL),
+    "set_rental_status": (jobs.set_rental_status, edits.SET_RENTAL_STATUS_SQL),
+    "patch_users": (jobs.patch_users, edits.PATCH_USERS_SQL),
+    "apply_payments": (jobs.apply_payments, orders.APPLY_PAYMENTS_SQL),
+    "return_rentals": (jobs.return_rentals, orders.RETURN_RENTALS_SQL),
+    "admin_dashboard_refresh": (jobs.admin_dashboard_refresh, dashboards.ADMIN_DASHBOARD_REFRESH_SQL),
+    "load_tables": (jobs.load_tables, tables.LOAD_TABLES_SQL),
+    "init_dataset": (jobs.init_dataset, tables.INIT_DATASET_SQL),
+    "owner_statements": (jobs.owner_statements, text.OWNER_STATEMENTS_SQL),
+    "coverage_items": (jobs.coverage_items, text.COVERAGE_ITEMS_SQL),
+    "export_users_csv": (jobs.export_users_csv, exports.EXPORT_USERS_CSV_SQL),
+    "export_vehicles_csv": (jobs.export_vehicles_csv, exports.EXPORT_VEHICLES_CSV_SQL),
+    "export_rentals_csv": (jobs.export_rentals_csv, exports.EXPORT_RENTALS_CSV_SQL),
+    "export_order_details_json": (jobs.export_order_details_json, views.ORDER_DETAILS_SQL),
     "validate_registrations": (jobs.validate_registrations, quality.VALIDATE_REGISTRATIONS_SQL),
     "validate_vehicles": (jobs.validate_vehicles, quality.VALIDATE_VEHICLES_SQL),
     "check_constraints": (jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),

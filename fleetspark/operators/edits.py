@@ -184,7 +184,7 @@ VEHICLE_PATCH_FIELDS = ["carType", "lisenceNum", "year", "seatNum", "status", "p
 
 def _typed_field(name: str) -> Column:
     if name in ("year", "seatNum"):
-        return int_field(name).cast("int")
+        return int_field(name).try_cast("int")
     if name == "dailyPrice":
         return F.trim(field(name)).try_cast("decimal(10,2)")
     return field(name)
@@ -280,3 +280,18 @@ SELECT seq, k AS user_id, coalesce(v <> '', false) AS accepted,
        EXISTS (SELECT 1 FROM users u WHERE u.user_id = c.k) AS matched
 FROM c
 """
+
+
+PATCH_VEHICLES_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+c AS (SELECT seq, CAST(regexp_extract(route, '^/owner/([0-9]+)', 1) AS BIGINT) AS u,
+             CAST(regexp_extract(route, '([0-9]+)$', 1) AS BIGINT) AS v, json_keys(body) AS ks
+      FROM parsed WHERE """ + valid_commands_sql("patch_vehicle") + """),
+o AS (SELECT user_id, min(owner_id) AS owner_id FROM owners WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT c.seq, c.v,
+       CASE WHEN o.owner_id IS NULL THEN 'not_owner' WHEN NOT list_has_any(ks, """ + str(VEHICLE_PATCH_FIELDS) + """)
+            THEN 'no_fields' END IS NULL,
+       CASE WHEN o.owner_id IS NULL THEN 'not_owner' WHEN NOT list_has_any(ks, """ + str(VEHICLE_PATCH_FIELDS) + """)
+            THEN 'no_fields' END,
+       coalesce(EXISTS (SELECT 1 FROM vehicles x WHERE x.vehicle_id = c.v AND x.owner_id = o.owner_id), false)
+FROM c LEFT JOIN o ON o.user_id = c.u
+"""

@@ -103,12 +103,12 @@ def create_vehicles(ds: Dataset, commands: DataFrame):
     missing = _null("string")
     for f in reversed(LISTING_REQUIRED):
         missing = F.when(blank(f), F.lit("missing_" + f)).otherwise(missing)
-    bad_number = (year.isNull() | year.cast("int").isNull() | seats.isNull() | seats.cast("int").isNull()
+    bad_number = (year.isNull() | year.try_cast("int").isNull() | seats.isNull() | seats.try_cast("int").isNull()
                   | price.isNull())
     reason = (F.when(F.col("owner_id").isNull(), F.lit("not_owner")).otherwise(missing))
     reason = F.when(reason.isNull() & bad_number, F.lit("bad_number")).otherwise(reason)
-    c = c.withColumn("_reason", reason).withColumn("_year", year.cast("int")).withColumn(
-        "_seats", seats.cast("int")).withColumn("_price", price).checkpoint()
+    c = c.withColumn("_reason", reason).withColumn("_year", year.try_cast("int")).withColumn(
+        "_seats", seats.try_cast("int")).withColumn("_price", price).checkpoint()
     acc = assign_keys(ds.vehicles, "vehicle_id", c.where(F.col("_reason").isNull())).checkpoint()
     new = acc.select(
         "vehicle_id", "owner_id", field("carType").alias("carType"), field("lisenceNum").alias("lisenceNum"),
@@ -484,3 +484,68 @@ SELECT seq, rid AS rental_id,
             WHEN done OR k > 1 THEN 'already_completed' END AS reason
 FROM o
 """
+
+REGISTER_USERS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+r AS (SELECT seq, lower(json_extract_string(body, '$.gmail')) AS e, json_extract_string(body, '$.password') AS pw,
+             json_extract_string(body, '$.userType') AS t
+      FROM parsed WHERE """ + valid_commands_sql("register") + """),
+firsts AS (SELECT e, min(seq) AS s FROM r WHERE coalesce(pw <> '', false) AND e IS NOT NULL GROUP BY e),
+taken AS (SELECT DISTINCT lower(gmail) AS e FROM users WHERE gmail IS NOT NULL),
+o AS (SELECT r.*, CASE WHEN r.e IN (SELECT e FROM taken) OR coalesce(r.seq > f.s, false) THEN 'email_taken'
+                       WHEN NOT coalesce(r.pw <> '', false) THEN 'missing_password' END AS reason
+      FROM r LEFT JOIN firsts f ON f.e = r.e),
+u AS (SELECT seq, t, (SELECT coalesce(max(user_id), 0) FROM users) + row_number() OVER (ORDER BY seq) AS uid
+      FROM o WHERE reason IS NULL),
+p AS (SELECT seq, (SELECT coalesce(max(renter_id), 0) FROM renters) + row_number() OVER (ORDER BY seq) AS pid
+      FROM u WHERE t = 'renter'
+      UNION ALL
+      SELECT seq, (SELECT coalesce(max(owner_id), 0) FROM owners) + row_number() OVER (ORDER BY seq)
+      FROM u WHERE t = 'owner')
+SELECT o.seq, o.reason IS NULL, o.reason, u.uid, p.pid
+FROM o LEFT JOIN u USING (seq) LEFT JOIN p USING (seq)
+"""
+
+CREATE_VEHICLES_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+c AS (SELECT seq, CAST(regexp_extract(route, '^/owner/([0-9]+)', 1) AS BIGINT) AS u,
+             json_extract_string(body, '$.carType') AS car, json_extract_string(body, '$.lisenceNum') AS plate,
+             trim(json_extract_string(body, '$.year')) AS y, trim(json_extract_string(body, '$.seatNum')) AS n,
+             json_extract_string(body, '$.dailyPrice') AS price, json_extract_string(body, '$.location') AS loc
+      FROM parsed WHERE """ + valid_commands_sql("create_vehicle") + """),
+o AS (SELECT user_id, min(owner_id) AS owner_id FROM owners WHERE user_id IS NOT NULL GROUP BY user_id),
+r AS (SELECT c.seq, o.owner_id,
+        CASE WHEN o.owner_id IS NULL THEN 'not_owner'
+             WHEN car IS NULL OR car = '' THEN 'missing_carType'
+             WHEN plate IS NULL OR plate = '' THEN 'missing_lisenceNum'
+             WHEN y IS NULL OR y = '' THEN 'missing_year'
+             WHEN n IS NULL OR n = '' THEN 'missing_seatNum'
+             WHEN price IS NULL OR price = '' THEN 'missing_dailyPrice'
+             WHEN loc IS NULL OR loc = '' THEN 'missing_location'
+             WHEN NOT coalesce(regexp_full_match(y, '[+-]?[0-9]+') AND TRY_CAST(y AS INTEGER) IS NOT NULL, false)
+               OR NOT coalesce(regexp_full_match(n, '[+-]?[0-9]+') AND TRY_CAST(n AS INTEGER) IS NOT NULL, false)
+               OR TRY_CAST(trim(price) AS DECIMAL(10,2)) IS NULL THEN 'bad_number' END AS reason
+      FROM c LEFT JOIN o ON o.user_id = c.u),
+a AS (SELECT seq, (SELECT coalesce(max(vehicle_id), 0) FROM vehicles) + row_number() OVER (ORDER BY seq) AS vid
+      FROM r WHERE reason IS NULL)
+SELECT r.seq, r.reason IS NULL, r.reason, a.vid, r.owner_id FROM r LEFT JOIN a USING (seq)
+"""
+
+CANCEL_RENTALS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+c AS (SELECT seq, CAST(regexp_extract(route, '/rental/([0-9]+)/cancel', 1) AS BIGINT) AS rid,
+             json_extract_string(body, '$.user_id') AS uraw
+      FROM parsed WHERE """ + valid_commands_sql("cancel") + """),
+rp AS (SELECT user_id, min(renter_id) AS renter_id FROM renters WHERE user_id IS NOT NULL GROUP BY user_id),
+s AS (SELECT c.seq, c.rid, rp.renter_id, x.rental_id IS NOT NULL AND x.renter_id = rp.renter_id AS owns,
+             coalesce(x.paymentStatus = 'paid', false) AS paid,
+             coalesce(x.orderStatus IN ('pending', 'confirmed'), false) AS open,
+             uraw IS NULL OR uraw = '' OR trim(uraw) = '0' AS missing
+      FROM c LEFT JOIN rp ON rp.user_id = CASE WHEN regexp_full_match(trim(c.uraw), '[+-]?[0-9]+')
+                                               THEN TRY_CAST(trim(c.uraw) AS BIGINT) END
+      LEFT JOIN rentals x ON x.rental_id = c.rid),
+g AS (SELECT *, CASE WHEN missing THEN 'missing_user_id' WHEN renter_id IS NULL THEN 'not_renter'
+                     WHEN NOT coalesce(owns, false) THEN 'not_found' WHEN paid THEN 'already_paid' END AS pre FROM s),
+w AS (SELECT *, row_number() OVER (PARTITION BY rid, pre IS NULL ORDER BY seq) AS k FROM g)
+SELECT seq, rid,
+       coalesce(pre, CASE WHEN NOT open OR k > 1 THEN 'bad_state' END) IS NULL,
+       coalesce(pre, CASE WHEN NOT open OR k > 1 THEN 'bad_state' END)
+FROM w
+"""

@@ -19,6 +19,10 @@ CASES = {
     "set_rental_status": (jobs.set_rental_status, edits.SET_RENTAL_STATUS_SQL),
     "patch_users": (jobs.patch_users, edits.PATCH_USERS_SQL),
     "apply_payments": (jobs.apply_payments, orders.APPLY_PAYMENTS_SQL),
+    "register_users": (jobs.register_users, orders.REGISTER_USERS_SQL),
+    "create_vehicles": (jobs.create_vehicles, orders.CREATE_VEHICLES_SQL),
+    "cancel_rentals": (jobs.cancel_rentals, orders.CANCEL_RENTALS_SQL),
+    "patch_vehicles": (jobs.patch_vehicles, edits.PATCH_VEHICLES_SQL),
     "return_rentals": (jobs.return_rentals, orders.RETURN_RENTALS_SQL),
     "admin_dashboard_refresh": (jobs.admin_dashboard_refresh, dashboards.ADMIN_DASHBOARD_REFRESH_SQL),
     "load_tables": (jobs.load_tables, tables.LOAD_TABLES_SQL),

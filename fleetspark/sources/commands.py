@@ -159,3 +159,26 @@ def valid_commands_sql(kind: str) -> str:
     """DuckDB condition selecting the requests of ``kind`` that parse without a reason."""
     required = " AND ".join(f"json_exists(body, '$.{f}')" for f in REQUIRED_FIELDS.get(kind, [])) or "true"
     return f"kind = '{kind}' AND is_object AND {required}"
+
+
+def _missing_sql() -> str:
+    whens = []
+    for kind, names in REQUIRED_FIELDS.items():
+        for name in names:
+            whens.append(f"WHEN kind = '{kind}' AND NOT json_exists(body, '$.{name}') THEN 'missing_{name}'")
+    return "\n       ".join(whens)
+
+
+READ_COMMANDS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+f AS (SELECT seq, ts, kind, body, is_object,
+             CAST(nullif(regexp_extract(route, '([0-9]+)[^0-9]*$', 1), '') AS BIGINT) AS path_id,
+             CAST(nullif(regexp_extract(route, '^/owner/([0-9]+)', 1), '') AS BIGINT) AS path_user_id,
+             CASE WHEN is_object THEN map_from_entries(list_transform(json_keys(body),
+                       lambda k: {'key': k, 'value': json_extract_string(body, '$."' || k || '"')}))
+                  WHEN kind = 'delete_user' THEN MAP {}::MAP(VARCHAR, VARCHAR) END AS fields
+      FROM parsed)
+SELECT seq, ts, kind, path_id, path_user_id, fields,
+  CASE WHEN kind = 'unknown' THEN 'unknown_route' WHEN fields IS NULL THEN 'bad_json'
+       """ + _missing_sql() + """ END AS reason
+FROM f
+"""

@@ -7,7 +7,7 @@ import pytest
 from fleetspark import jobs
 from fleetspark.operators import conflicts, edits, history, lookups, orders, pricing, quality, reports, text, views
 from fleetspark.plans import dashboards
-from fleetspark.sources import exports, tables
+from fleetspark.sources import commands, exports, tables
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
@@ -20,6 +20,8 @@ CASES = {
     "patch_users": (jobs.patch_users, edits.PATCH_USERS_SQL),
     "apply_payments": (jobs.apply_payments, orders.APPLY_PAYMENTS_SQL),
     "register_users": (jobs.register_users, orders.REGISTER_USERS_SQL),
+    "read_commands": (jobs.read_commands, commands.READ_COMMANDS_SQL),
+    "stream_validate_commands": (jobs.stream_validate_commands, commands.READ_COMMANDS_SQL),
     "create_vehicles": (jobs.create_vehicles, orders.CREATE_VEHICLES_SQL),
     "cancel_rentals": (jobs.cancel_rentals, orders.CANCEL_RENTALS_SQL),
     "patch_vehicles": (jobs.patch_vehicles, edits.PATCH_VEHICLES_SQL),

@@ -78,3 +78,19 @@ def to_whole_seconds(c: Column) -> Column:
 def epoch_seconds(c: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a zone-less time."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
+def iso_datetime_sql(text: str) -> str:
+    """The same reading of ISO text as ``parse_iso_datetime``, as a DuckDB expression over ``text``."""
+    t = f"trim({text})"
+
+    def part(i: int) -> str:
+        return f"coalesce(nullif(regexp_extract({t}, '{_ISO}', {i}), ''), '00')"
+
+    local = (f"TRY_CAST(regexp_extract({t}, '{_ISO}', 1) || ' ' || {part(2)} || ':' || {part(3)} || ':' || "
+             f"{part(4)} || regexp_extract({t}, '{_ISO}', 5) AS TIMESTAMP)")
+    zone = f"regexp_extract({t}, '{_ISO}', 6)"
+    digits = f"regexp_replace({zone}, '[^0-9]', '', 'g')"
+    offset = (f"CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE (CASE WHEN starts_with({zone}, '-') THEN -1 ELSE 1 END) * "
+              f"(CAST(substr({digits}, 1, 2) AS INTEGER) * 3600 + CAST(substr({digits}, 3, 2) AS INTEGER) * 60) END")
+    return f"(CASE WHEN regexp_full_match({t}, '{_ISO}') THEN {local} - to_seconds({offset}) END)"

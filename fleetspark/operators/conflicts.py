@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.dataset import Dataset
-from fleetspark.functions.timeparse import epoch_seconds, parse_iso_datetime
-from fleetspark.sources.commands import field, int_field, valid_commands
+from fleetspark.functions.timeparse import epoch_seconds, iso_datetime_sql, parse_iso_datetime
+from fleetspark.sources.commands import COMMANDS_SQL_CTE, field, int_field, valid_commands, valid_commands_sql
 
 WEEK_SECONDS = 7 * 86400
 
@@ -97,3 +97,23 @@ def booking_conflicts(ds: Dataset, commands: DataFrame, bucket_seconds: int = WE
     out = req.join(hits, "seq", "left").select(
         "seq", "vehicle_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("conflicts"))
     return out.withColumn("free", F.col("conflicts") == 0)
+
+
+
+def _int_sql(text: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({text}), '[+-]?[0-9]+') THEN TRY_CAST(trim({text}) AS BIGINT) END"
+
+
+BOOKING_CONFLICTS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+c AS (SELECT seq, """ + _int_sql("json_extract_string(body, '$.vehicle_id')") + """ AS v,
+             """ + iso_datetime_sql("json_extract_string(body, '$.rentalStartTime')") + """ AS s,
+             """ + iso_datetime_sql("json_extract_string(body, '$.rentalEndTime')") + """ AS e
+      FROM parsed WHERE """ + valid_commands_sql("book") + """),
+q AS (SELECT seq, v, CAST(CAST(s AS DATE) AS TIMESTAMP) AS lo,
+             CAST(CAST(e AS DATE) AS TIMESTAMP) + INTERVAL 86399 SECOND AS hi
+      FROM c WHERE v IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL)
+SELECT q.seq, q.v, count(r.rental_id) AS conflicts, count(r.rental_id) = 0 AS free
+FROM q LEFT JOIN rentals r ON r.vehicle_id = q.v AND coalesce(lower(r.orderStatus) <> 'cancelled', true)
+     AND r.rentalStartTime < q.hi AND r.rentalEndTime > q.lo
+GROUP BY q.seq, q.v
+"""

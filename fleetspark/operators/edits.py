@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetspark import schema
 from fleetspark.dataset import Dataset
-from fleetspark.functions.timeparse import parse_iso_datetime, to_whole_seconds
+from fleetspark.functions.timeparse import iso_datetime_sql, parse_iso_datetime, to_whole_seconds
 from fleetspark.functions.text import eq_exact
 from fleetspark.operators.views import owner_of_user
 from fleetspark.sources.commands import COMMANDS_SQL_CTE, field, has, int_field, valid_commands, valid_commands_sql
@@ -295,3 +295,19 @@ SELECT c.seq, c.v,
        coalesce(EXISTS (SELECT 1 FROM vehicles x WHERE x.vehicle_id = c.v AND x.owner_id = o.owner_id), false)
 FROM c LEFT JOIN o ON o.user_id = c.u
 """
+
+
+PATCH_RENTALS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+c AS (SELECT seq, CAST(regexp_extract(route, '/admin/rentals/([0-9]+)', 1) AS BIGINT) AS rid, body,
+             json_extract_string(body, '$.rentalStartTime') AS s, json_extract_string(body, '$.rentalEndTime') AS e,
+             json_extract_string(body, '$.totalAmount') AS t
+      FROM parsed WHERE """ + valid_commands_sql("patch_rental") + """),
+r AS (SELECT seq, rid,
+        CASE WHEN NOT EXISTS (SELECT 1 FROM rentals x WHERE x.rental_id = c.rid) THEN 'unknown_rental'
+             WHEN NOT list_has_any(json_keys(body), """ + str(RENTAL_PATCH_FIELDS) + """) THEN 'no_fields'
+             WHEN (s IS NOT NULL AND """ + iso_datetime_sql("s") + """ IS NULL)
+               OR (e IS NOT NULL AND """ + iso_datetime_sql("e") + """ IS NULL)
+               OR (t IS NOT NULL AND TRY_CAST(trim(t) AS DECIMAL(10,2)) IS NULL) THEN 'bad_value' END AS reason
+      FROM c)
+SELECT seq, rid, reason IS NULL, reason FROM r
+"""

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from fleetspark.dataset import Dataset
 from fleetspark.functions.scan import compose, exclusive_scan, previous_value
 from fleetspark.functions.text import eq_exact
-from fleetspark.functions.timeparse import billed_days, epoch_seconds, parse_iso_datetime, to_whole_seconds
+from fleetspark.functions.timeparse import (billed_days, epoch_seconds, iso_datetime_sql, parse_iso_datetime,
+                                            to_whole_seconds)
 from fleetspark.operators.edits import apply_last_writes, free_vehicles, last_accepted
 from fleetspark.operators.keys import assign_keys
 from fleetspark.operators.views import owner_of_user, renter_of_user
@@ -549,3 +550,66 @@ SELECT seq, rid,
        coalesce(pre, CASE WHEN NOT open OR k > 1 THEN 'bad_state' END)
 FROM w
 """
+
+
+def _int_sql(text: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({text}), '[+-]?[0-9]+') THEN TRY_CAST(trim({text}) AS BIGINT) END"
+
+
+_RENTER_SQL = "rp AS (SELECT user_id, min(renter_id) AS renter_id FROM renters WHERE user_id IS NOT NULL GROUP BY user_id)"
+
+BOOK_RENTALS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+""" + _RENTER_SQL + """,
+c AS (SELECT seq, """ + _int_sql("json_extract_string(body, '$.vehicle_id')") + """ AS v,
+             """ + _int_sql("json_extract_string(body, '$.user_id')") + """ AS u,
+             """ + _int_sql("json_extract_string(body, '$.insurance_id')") + """ AS plan,
+             """ + iso_datetime_sql("json_extract_string(body, '$.rentalStartTime')") + """ AS s,
+             """ + iso_datetime_sql("json_extract_string(body, '$.rentalEndTime')") + """ AS e
+      FROM parsed WHERE """ + valid_commands_sql("book") + """),
+j AS (SELECT c.*, rp.renter_id, x.vehicle_id IS NOT NULL AS vexists,
+             coalesce(lower(x.status) = 'available', false) AS avail, x.dailyPrice AS price,
+             i.insurance_id IS NOT NULL AS pexists, i.fee, coalesce(c.plan <> 0, false) AS wants
+      FROM c LEFT JOIN rp ON rp.user_id = c.u LEFT JOIN vehicles x ON x.vehicle_id = c.v
+      LEFT JOIN insurances i ON i.insurance_id = c.plan),
+g AS (SELECT *, CASE WHEN renter_id IS NULL THEN 'not_renter' WHEN NOT vexists THEN 'unknown_vehicle' END AS pre,
+             CASE WHEN s IS NULL OR e IS NULL THEN 'bad_time' WHEN wants AND NOT pexists THEN 'unknown_insurance' END
+               AS post
+      FROM j),
+w AS (SELECT v, min(seq) AS won FROM g WHERE pre IS NULL AND post IS NULL AND avail GROUP BY v),
+r AS (SELECT g.*, coalesce(pre, CASE WHEN NOT avail OR coalesce(g.seq > w.won, false) THEN 'vehicle_unavailable' END,
+                           post) AS reason
+      FROM g LEFT JOIN w USING (v)),
+a AS (SELECT seq, (SELECT coalesce(max(rental_id), 0) FROM rentals) + row_number() OVER (ORDER BY seq) AS rid
+      FROM r WHERE reason IS NULL)
+SELECT r.seq, r.reason IS NULL, r.reason, a.rid,
+       CASE WHEN r.reason IS NULL THEN TRY_CAST(price * greatest(1, floor(date_diff('second', s, e) / 86400))
+            + CASE WHEN wants THEN coalesce(fee, 0) ELSE 0 END AS DECIMAL(10,2)) END
+FROM r LEFT JOIN a USING (seq)
+"""
+
+EXTEND_RENTALS_SQL = "WITH " + COMMANDS_SQL_CTE + """,
+""" + _RENTER_SQL + """,
+c AS (SELECT seq, CAST(regexp_extract(route, '/rental/([0-9]+)/extend', 1) AS BIGINT) AS rid,
+             json_extract_string(body, '$.user_id') AS uraw, json_extract_string(body, '$.rentalEndTime') AS eraw,
+             """ + iso_datetime_sql("json_extract_string(body, '$.rentalEndTime')") + """ AS ne
+      FROM parsed WHERE """ + valid_commands_sql("extend") + """),
+j AS (SELECT c.*, rp.renter_id, x.rental_id AS known, x.renter_id AS owner_renter, x.orderStatus, x.rentalStartTime,
+             x.dailyPrice, x.totalAmount, i.fee
+      FROM c LEFT JOIN rp ON rp.user_id = """ + _int_sql("c.uraw") + """
+      LEFT JOIN rentals x ON x.rental_id = c.rid LEFT JOIN insurances i ON i.insurance_id = x.insurance_id),
+g AS (SELECT *,
+        CASE WHEN uraw IS NULL OR uraw = '' OR eraw IS NULL OR eraw = '' THEN 'missing_fields'
+             WHEN renter_id IS NULL THEN 'not_renter'
+             WHEN NOT coalesce(known IS NOT NULL AND owner_renter = renter_id, false) THEN 'not_found'
+             WHEN orderStatus IN ('completed', 'cancelled') THEN 'bad_state'
+             WHEN ne IS NULL THEN 'bad_time'
+             WHEN NOT coalesce(ne > rentalStartTime, false) THEN 'end_before_start' END AS reason,
+        TRY_CAST(coalesce(dailyPrice, 0) * greatest(1, floor(date_diff('second', rentalStartTime, ne) / 86400))
+                 + coalesce(fee, 0) AS DECIMAL(10,2)) AS nt
+      FROM j),
+a AS (SELECT seq, nt, lag(nt) OVER (PARTITION BY rid ORDER BY seq) AS prev, totalAmount FROM g WHERE reason IS NULL)
+SELECT g.seq, g.rid, g.reason IS NULL, g.reason, a.nt,
+       CASE WHEN g.reason IS NULL THEN TRY_CAST(greatest(0, a.nt - coalesce(a.prev, a.totalAmount, 0)) AS DECIMAL(10,2))
+       END
+FROM g LEFT JOIN a USING (seq)
+"""

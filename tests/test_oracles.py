@@ -20,6 +20,10 @@ CASES = {
     "patch_users": (jobs.patch_users, edits.PATCH_USERS_SQL),
     "apply_payments": (jobs.apply_payments, orders.APPLY_PAYMENTS_SQL),
     "register_users": (jobs.register_users, orders.REGISTER_USERS_SQL),
+    "book_rentals": (jobs.book_rentals, orders.BOOK_RENTALS_SQL),
+    "extend_rentals": (jobs.extend_rentals, orders.EXTEND_RENTALS_SQL),
+    "patch_rentals": (jobs.patch_rentals, edits.PATCH_RENTALS_SQL),
+    "booking_conflicts": (jobs.booking_conflicts, conflicts.BOOKING_CONFLICTS_SQL),
     "read_commands": (jobs.read_commands, commands.READ_COMMANDS_SQL),
     "stream_validate_commands": (jobs.stream_validate_commands, commands.READ_COMMANDS_SQL),
     "create_vehicles": (jobs.create_vehicles, orders.CREATE_VEHICLES_SQL),

@@ -26,7 +26,7 @@ def _fold_block(items: DataFrame, keys: list[str], combine: Combine, identity: C
     the block, and per block its total."""
     g = items.withColumn("_parent", F.floor(F.col("_pos") / F.lit(fanout)).cast("bigint")).groupBy(
         *keys, "_parent").agg(F.array_sort(F.collect_list(F.struct("_pos", "_v"))).alias("_items"))
-    init = F.struct(identity.alias("total"), F.array().cast(F.ArrayType(identity_type(g, identity))).alias("pre"))
+    init = F.struct(identity.alias("total"), F.array().cast(F.ArrayType(_type_of(g, identity))).alias("pre"))
     folded = g.withColumn("_acc", F.aggregate(
         "_items", init,
         lambda acc, x: F.struct(combine(acc["total"], x["_v"]).alias("total"),
@@ -38,8 +38,8 @@ def _fold_block(items: DataFrame, keys: list[str], combine: Combine, identity: C
     return prefixes, totals
 
 
-def identity_type(df: DataFrame, identity: Column):
-    return df.select(identity.alias("_t")).schema["_t"].dataType
+def _type_of(df: DataFrame, c: Column):
+    return df.select(c.alias("_t")).schema["_t"].dataType
 
 
 def exclusive_scan(df: DataFrame, keys: list[str], order: str, value: Column, combine: Combine,
@@ -85,5 +85,5 @@ def compose(first: Column, then: Column) -> Column:
 def previous_value(df: DataFrame, keys: list[str], order: str, value: Column, fanout: int = 256,
                    max_order: int | None = None) -> DataFrame:
     """``df`` with ``_prefix``: the latest non-NULL ``value`` among earlier rows of the same keys."""
-    return exclusive_scan(df, keys, order, value, last_non_null, F.lit(None).cast(
-        df.select(value.alias("_t")).schema["_t"].dataType), fanout, max_order)
+    return exclusive_scan(df, keys, order, value, last_non_null, F.lit(None).cast(_type_of(df, value)), fanout,
+                          max_order)

@@ -81,13 +81,6 @@ def register_users(ds: Dataset, commands: DataFrame):
     return ds.replace(users=users, renters=renters, owners=owners), out
 
 
-def registration_keys(ds: Dataset, commands: DataFrame, floor: int = 0) -> DataFrame:
-    """(seq, new_id): the user ids accepted registrations receive."""
-    _, out = register_users(ds, commands)
-    acc = out.where("accepted").select("seq")
-    return assign_keys(ds.users, "user_id", acc, new_key="new_id", floor=floor).select("seq", "new_id")
-
-
 # Vehicle listing ---------------------------------------------------------------------------------------
 
 LISTING_REQUIRED = ["carType", "lisenceNum", "year", "seatNum", "dailyPrice", "location"]

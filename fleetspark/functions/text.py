@@ -37,7 +37,7 @@ def eq_ci(c: Column, value: str) -> Column:
 
 def contains_ci(c: Column, pattern: str) -> Column:
     """Substring match ignoring case, where ``%`` and ``_`` in the argument stay wildcards."""
-    return F.coalesce(c.ilike(F.lit("%" + pattern + "%")), F.lit(False))
+    return F.coalesce(c.ilike("%" + pattern + "%"), F.lit(False))
 
 
 def given(value) -> bool:

@@ -606,3 +606,62 @@ SELECT g.seq, g.rid, g.reason IS NULL, g.reason, a.nt,
        END
 FROM g LEFT JOIN a USING (seq)
 """
+
+
+def _order_class_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ('pending', 'confirmed', 'completed', 'cancelled') THEN {c} ELSE 'other' END"
+
+
+_REASON_STEP = """CASE WHEN c.pre IS NOT NULL THEN c.pre
+            WHEN c.kind = 'return' AND w.o = 'completed' THEN 'already_completed'
+            WHEN c.kind = 'cancel' AND w.paid THEN 'already_paid'
+            WHEN c.kind = 'cancel' AND w.o NOT IN ('pending', 'confirmed') THEN 'bad_state'
+            WHEN c.kind = 'extend' AND w.o IN ('completed', 'cancelled') THEN 'bad_state'
+            WHEN c.kind = 'extend' THEN c.post END"""
+
+REPLAY_ORDER_LOG_SQL = "WITH RECURSIVE " + COMMANDS_SQL_CTE + """,
+""" + _RENTER_SQL + """,
+c0 AS (SELECT seq, kind, body,
+              CASE WHEN kind IN ('pay', 'return') THEN """ + _int_sql("json_extract_string(body, '$.rental_id')") + """
+                   ELSE CAST(regexp_extract(route, '/rental/([0-9]+)/', 1) AS BIGINT) END AS rid,
+              json_extract_string(body, '$.user_id') AS uraw, json_extract_string(body, '$.rentalEndTime') AS eraw,
+              """ + iso_datetime_sql("json_extract_string(body, '$.rentalEndTime')") + """ AS ne
+       FROM parsed
+       WHERE (""" + valid_commands_sql("pay") + """) OR (""" + valid_commands_sql("return") + """)
+          OR (""" + valid_commands_sql("cancel") + """) OR (""" + valid_commands_sql("extend") + """)),
+c1 AS (SELECT c0.*, x.rental_id IS NOT NULL AS known, x.renter_id AS rrenter, x.rentalStartTime AS rstart,
+              EXISTS (SELECT 1 FROM vehicles v WHERE v.vehicle_id = x.vehicle_id) AS has_vehicle, rp.renter_id
+       FROM c0 LEFT JOIN rentals x ON x.rental_id = c0.rid
+       LEFT JOIN rp ON rp.user_id = """ + _int_sql("c0.uraw") + """),
+statics AS (
+  SELECT seq, kind, rid, known,
+    CASE
+      WHEN kind = 'pay' THEN CASE WHEN NOT known THEN 'unknown_rental'
+           WHEN TRY_CAST(trim(json_extract_string(body, '$.paymentAmount')) AS DECIMAL(10,2)) IS NULL THEN 'bad_amount' END
+      WHEN kind = 'return' THEN CASE WHEN NOT known THEN 'unknown_rental' WHEN NOT has_vehicle THEN 'unknown_vehicle' END
+      WHEN kind = 'cancel' THEN CASE WHEN uraw IS NULL OR uraw = '' OR trim(uraw) = '0' THEN 'missing_user_id'
+           WHEN renter_id IS NULL THEN 'not_renter' WHEN NOT coalesce(known AND rrenter = renter_id, false)
+           THEN 'not_found' END
+      ELSE CASE WHEN uraw IS NULL OR uraw = '' OR eraw IS NULL OR eraw = '' THEN 'missing_fields'
+           WHEN renter_id IS NULL THEN 'not_renter' WHEN NOT coalesce(known AND rrenter = renter_id, false)
+           THEN 'not_found' END
+    END AS pre,
+    CASE WHEN ne IS NULL THEN 'bad_time' WHEN NOT coalesce(ne > rstart, false) THEN 'end_before_start' END AS post
+  FROM c1),
+steps AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY seq) AS k FROM statics WHERE known),
+walk(rid, k, o, paid, seq, reason) AS (
+  SELECT x.rental_id, 0, """ + _order_class_sql("x.orderStatus") + """, coalesce(x.paymentStatus = 'paid', false),
+         NULL::BIGINT, NULL::VARCHAR
+  FROM rentals x WHERE x.rental_id IN (SELECT rid FROM steps)
+  UNION ALL
+  SELECT w.rid, w.k + 1,
+         CASE WHEN (""" + _REASON_STEP + """) IS NULL THEN
+              CASE c.kind WHEN 'pay' THEN 'confirmed' WHEN 'return' THEN 'completed' WHEN 'cancel' THEN 'cancelled'
+                   ELSE w.o END ELSE w.o END,
+         CASE WHEN (""" + _REASON_STEP + """) IS NULL THEN
+              CASE c.kind WHEN 'pay' THEN true WHEN 'extend' THEN false ELSE w.paid END ELSE w.paid END,
+         c.seq, """ + _REASON_STEP + """
+  FROM walk w JOIN steps c ON c.rid = w.rid AND c.k = w.k + 1)
+SELECT s.seq, s.kind, s.rid, coalesce(w.reason, s.pre) IS NULL AS accepted, coalesce(w.reason, s.pre) AS reason
+FROM statics s LEFT JOIN walk w ON w.seq = s.seq
+"""

@@ -21,6 +21,7 @@ CASES = {
     "apply_payments": (jobs.apply_payments, orders.APPLY_PAYMENTS_SQL),
     "register_users": (jobs.register_users, orders.REGISTER_USERS_SQL),
     "book_rentals": (jobs.book_rentals, orders.BOOK_RENTALS_SQL),
+    "replay_order_log": (jobs.replay_order_log, orders.REPLAY_ORDER_LOG_SQL),
     "extend_rentals": (jobs.extend_rentals, orders.EXTEND_RENTALS_SQL),
     "patch_rentals": (jobs.patch_rentals, edits.PATCH_RENTALS_SQL),
     "booking_conflicts": (jobs.booking_conflicts, conflicts.BOOKING_CONFLICTS_SQL),

@@ -665,3 +665,44 @@ walk(rid, k, o, paid, seq, reason) AS (
 SELECT s.seq, s.kind, s.rid, coalesce(w.reason, s.pre) IS NULL AS accepted, coalesce(w.reason, s.pre) AS reason
 FROM statics s LEFT JOIN walk w ON w.seq = s.seq
 """
+
+
+DELETE_USERS_SQL = "WITH RECURSIVE " + COMMANDS_SQL_CTE + """,
+d AS (SELECT seq, CAST(regexp_extract(route, '/admin/users/([0-9]+)', 1) AS BIGINT) AS uid,
+             row_number() OVER (ORDER BY seq) AS k
+      FROM parsed WHERE """ + valid_commands_sql("delete_user") + """),
+u AS (SELECT user_id, max(userType) AS t, count(*) AS n FROM users GROUP BY user_id),
+nr AS (SELECT user_id, count(*) AS n FROM renters WHERE user_id IS NOT NULL GROUP BY user_id),
+no AS (SELECT user_id, count(*) AS n FROM owners WHERE user_id IS NOT NULL GROUP BY user_id),
+linked AS (SELECT rental_id FROM payments UNION SELECT rental_id FROM rental_insurances),
+mine AS (SELECT rt.user_id, count(*) AS n, count(*) FILTER (WHERE x.rental_id IN (SELECT rental_id FROM linked)) AS l
+         FROM rentals x JOIN renters rt ON rt.renter_id = x.renter_id WHERE rt.user_id IS NOT NULL GROUP BY rt.user_id),
+fleet AS (SELECT o.user_id, count(*) AS n FROM owners o JOIN vehicles v ON v.owner_id = o.owner_id
+          WHERE o.user_id IS NOT NULL GROUP BY o.user_id),
+held AS (SELECT o.user_id, list(rt.user_id) AS renter_users
+         FROM owners o JOIN vehicles v ON v.owner_id = o.owner_id JOIN rentals x ON x.vehicle_id = v.vehicle_id
+         LEFT JOIN renters rt ON rt.renter_id = x.renter_id
+         WHERE o.user_id IS NOT NULL GROUP BY o.user_id),
+info AS (SELECT d.seq, d.k, d.uid, u.t, u.n AS urows, coalesce(nr.n, 0) AS nr, coalesce(no.n, 0) AS no,
+                coalesce(mine.n, 0) AS nrent, coalesce(mine.l, 0) AS nlinked, coalesce(fleet.n, 0) AS nveh,
+                coalesce(held.renter_users, []) AS holders
+         FROM d LEFT JOIN u ON u.user_id = d.uid LEFT JOIN nr ON nr.user_id = d.uid LEFT JOIN no ON no.user_id = d.uid
+         LEFT JOIN mine ON mine.user_id = d.uid LEFT JOIN fleet ON fleet.user_id = d.uid
+         LEFT JOIN held ON held.user_id = d.uid),
+walk(k, seq, uid, reason, removed, deleted) AS (
+  SELECT 0::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::VARCHAR, 0::BIGINT, []::BIGINT[]
+  UNION ALL
+  SELECT k, seq, uid, reason, CASE WHEN reason IS NULL THEN removed ELSE 0 END,
+         CASE WHEN reason IS NULL THEN list_append(deleted, uid) ELSE deleted END
+  FROM (SELECT i.k, i.seq, i.uid, w.deleted,
+          CASE WHEN i.urows IS NULL OR list_contains(w.deleted, i.uid) THEN 'unknown_user'
+               WHEN i.t = 'renter' AND (i.nlinked > 0 OR i.no > 0) THEN 'has_dependents'
+               WHEN i.t = 'owner' AND (i.nr > 0 OR len(list_filter(i.holders,
+                    lambda h: h IS NULL OR NOT list_contains(w.deleted, h))) > 0) THEN 'has_dependents'
+               WHEN coalesce(i.t NOT IN ('renter', 'owner'), true) AND (i.nr > 0 OR i.no > 0) THEN 'has_dependents'
+          END AS reason,
+          CASE WHEN i.t = 'renter' THEN i.nrent + i.nr WHEN i.t = 'owner' THEN i.nveh + i.no ELSE 0 END
+            + coalesce(i.urows, 0) AS removed
+        FROM walk w JOIN info i ON i.k = w.k + 1) step)
+SELECT seq, uid, reason IS NULL, reason, removed FROM walk WHERE k > 0
+"""

@@ -158,7 +158,9 @@ parsed AS (SELECT *, coalesce(json_valid(body) AND json_type(CASE WHEN json_vali
 def valid_commands_sql(kind: str) -> str:
     """DuckDB condition selecting the requests of ``kind`` that parse without a reason."""
     required = " AND ".join(f"json_exists(body, '$.{f}')" for f in REQUIRED_FIELDS.get(kind, [])) or "true"
-    return f"kind = '{kind}' AND is_object AND {required}"
+    # A DELETE carries no body, so it needs no JSON object.
+    body_ok = "true" if kind == "delete_user" else "is_object"
+    return f"kind = '{kind}' AND {body_ok} AND {required}"
 
 
 def _missing_sql() -> str:

@@ -22,6 +22,7 @@ CASES = {
     "register_users": (jobs.register_users, orders.REGISTER_USERS_SQL),
     "book_rentals": (jobs.book_rentals, orders.BOOK_RENTALS_SQL),
     "replay_order_log": (jobs.replay_order_log, orders.REPLAY_ORDER_LOG_SQL),
+    "delete_users": (jobs.delete_users, orders.DELETE_USERS_SQL),
     "extend_rentals": (jobs.extend_rentals, orders.EXTEND_RENTALS_SQL),
     "patch_rentals": (jobs.patch_rentals, edits.PATCH_RENTALS_SQL),
     "booking_conflicts": (jobs.booking_conflicts, conflicts.BOOKING_CONFLICTS_SQL),

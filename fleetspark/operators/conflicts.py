@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.sqltext import named_columns
 from fleetspark.dataset import Dataset
 from fleetspark.functions.timeparse import epoch_seconds, iso_datetime_sql, parse_iso_datetime
 from fleetspark.sources.commands import COMMANDS_SQL_CTE, field, int_field, valid_commands, valid_commands_sql
@@ -117,3 +118,8 @@ FROM q LEFT JOIN rentals r ON r.vehicle_id = q.v AND coalesce(lower(r.orderStatu
      AND r.rentalStartTime < q.hi AND r.rentalEndTime > q.lo
 GROUP BY q.seq, q.v
 """
+
+
+# Output columns of the statements above, named as the jobs name them.
+BOOKING_CONFLICTS_SQL = named_columns(BOOKING_CONFLICTS_SQL, 'seq', 'vehicle_id', 'conflicts', 'free')
+OVERLAPPING_RENTALS_SQL = named_columns(OVERLAPPING_RENTALS_SQL, 'vehicle_id', 'rental_id_a', 'rental_id_b', 'overlap_start', 'overlap_end')

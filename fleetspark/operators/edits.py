@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.sqltext import named_columns
 from fleetspark import schema
 from fleetspark.dataset import Dataset
 from fleetspark.functions.timeparse import iso_datetime_sql, parse_iso_datetime, to_whole_seconds
@@ -311,3 +312,8 @@ r AS (SELECT seq, rid,
       FROM c)
 SELECT seq, rid, reason IS NULL, reason FROM r
 """
+
+
+# Output columns of the statements above, named as the jobs name them.
+PATCH_RENTALS_SQL = named_columns(PATCH_RENTALS_SQL, 'seq', 'rental_id', 'accepted', 'reason')
+PATCH_VEHICLES_SQL = named_columns(PATCH_VEHICLES_SQL, 'seq', 'vehicle_id', 'accepted', 'reason', 'matched')

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.sqltext import named_columns
 from fleetspark.dataset import Dataset
 from fleetspark.functions.text import eq_exact
 from fleetspark.functions.timeparse import seconds_between
@@ -219,3 +220,10 @@ SELECT rental_id,
        ELSE 'normal' END
 FROM b
 """
+
+
+# Output columns of the statements above, named as the jobs name them.
+RENTAL_ACTIONS_SQL = named_columns(RENTAL_ACTIONS_SQL, 'rental_id', 'can_cancel', 'can_extend')
+RENTAL_COUNTDOWNS_SQL = named_columns(RENTAL_COUNTDOWNS_SQL, 'rental_id', 'phase', 'amount', 'unit', 'tone')
+RENTAL_STATUS_LABELS_SQL = named_columns(RENTAL_STATUS_LABELS_SQL, 'rental_id', 'label')
+RENTER_SUMMARY_SQL = named_columns(RENTER_SUMMARY_SQL, 'user_id', 'ongoing_count', 'completed_count', 'next_start')

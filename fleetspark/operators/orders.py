@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.sqltext import named_columns
 from fleetspark.dataset import Dataset
 from fleetspark.functions.scan import compose, exclusive_scan, previous_value
 from fleetspark.functions.text import eq_exact
@@ -706,3 +707,14 @@ walk(k, seq, uid, reason, removed, deleted) AS (
         FROM walk w JOIN info i ON i.k = w.k + 1) step)
 SELECT seq, uid, reason IS NULL, reason, removed FROM walk WHERE k > 0
 """
+
+
+# Output columns of the statements above, named as the jobs name them.
+APPLY_PAYMENTS_SQL = named_columns(APPLY_PAYMENTS_SQL, 'seq', 'rental_id', 'accepted', 'reason', 'payment_id')
+BOOK_RENTALS_SQL = named_columns(BOOK_RENTALS_SQL, 'seq', 'accepted', 'reason', 'rental_id', 'totalAmount')
+CANCEL_RENTALS_SQL = named_columns(CANCEL_RENTALS_SQL, 'seq', 'rental_id', 'accepted', 'reason')
+CREATE_VEHICLES_SQL = named_columns(CREATE_VEHICLES_SQL, 'seq', 'accepted', 'reason', 'vehicle_id', 'owner_id')
+DELETE_USERS_SQL = named_columns(DELETE_USERS_SQL, 'seq', 'user_id', 'accepted', 'reason', 'removed_rows')
+EXTEND_RENTALS_SQL = named_columns(EXTEND_RENTALS_SQL, 'seq', 'rental_id', 'accepted', 'reason', 'new_total', 'extra_due')
+REGISTER_USERS_SQL = named_columns(REGISTER_USERS_SQL, 'seq', 'accepted', 'reason', 'user_id', 'profile_id')
+REPLAY_ORDER_LOG_SQL = named_columns(REPLAY_ORDER_LOG_SQL, 'seq', 'kind', 'rental_id', 'accepted', 'reason')

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.sqltext import named_columns
 from fleetspark.dataset import Dataset
 from fleetspark.functions.timeparse import billed_days, quoted_days
 from fleetspark.operators.keys import Ids, select_keys
@@ -113,3 +114,9 @@ WITH o AS (SELECT insurance_id, types AS option_name, fee FROM insurances
 SELECT v.vehicle_id, o.insurance_id, o.option_name, o.fee, CAST(v.dailyPrice * 1 + o.fee AS DECIMAL(20,2))
 FROM vehicles v, o
 """
+
+
+# Output columns of the statements above, named as the jobs name them.
+INSURANCE_QUOTES_SQL = named_columns(INSURANCE_QUOTES_SQL, 'vehicle_id', 'insurance_id', 'option_name', 'fee', 'quote')
+PRICE_RENTALS_SQL = named_columns(PRICE_RENTALS_SQL, 'rental_id', 'days', 'baseAmount', 'insuranceFee', 'totalAmount')
+QUOTE_RENTALS_SQL = named_columns(QUOTE_RENTALS_SQL, 'rental_id', 'valid', 'days', 'baseAmount', 'insuranceFee', 'totalAmount')

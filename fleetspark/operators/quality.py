@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.sqltext import named_columns
 from fleetspark import schema
 from fleetspark.dataset import Dataset
 from fleetspark.functions.text import strip
@@ -179,3 +180,8 @@ e AS (SELECT *, list_filter([
 SELECT seq, car, plate, loc, CASE WHEN length(photo) > 0 THEN photo END,
        CASE WHEN length(descr) > 0 THEN descr END, errors, len(errors) = 0 FROM e
 """
+
+
+# Output columns of the statements above, named as the jobs name them.
+CHECK_CONSTRAINTS_SQL = named_columns(CHECK_CONSTRAINTS_SQL, 'table_name', 'key_value', 'rule')
+VALIDATE_VEHICLES_SQL = named_columns(VALIDATE_VEHICLES_SQL, 'seq', 'carType', 'lisenceNum', 'location', 'photoURL', 'description', 'errors', 'valid')

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.sqltext import named_columns
 from fleetspark.dataset import Dataset
 from fleetspark.functions.buckets import duration_bucket, rating_bucket
 from fleetspark.functions.text import count_by_ci, eq_ci, eq_exact
@@ -332,3 +333,21 @@ WHERE EXISTS (SELECT 1 FROM insurances)
 UNION ALL
 SELECT CAST(row_number() OVER (ORDER BY fee ASC NULLS FIRST, insurance_id) AS INTEGER), * FROM insurances
 """
+
+
+# Output columns of the statements above, named as the jobs name them.
+INSURANCE_OPTIONS_SQL = named_columns(INSURANCE_OPTIONS_SQL, 'position', 'insurance_id', 'types', 'fee', 'validityPeriod', 'company', 'description')
+INSURANCE_USAGE_STATS_SQL = named_columns(INSURANCE_USAGE_STATS_SQL, 'insurance_id', 'insurance_type', 'usage_count', 'total_fee')
+ORDER_STATUS_STATS_SQL = named_columns(ORDER_STATUS_STATS_SQL, 'orderStatus', 'count')
+OWNER_RATING_STATS_SQL = named_columns(OWNER_RATING_STATS_SQL, 'rating_range', 'count')
+OWNER_RENTAL_COUNTS_SQL = named_columns(OWNER_RENTAL_COUNTS_SQL, 'user_id', 'rental_count', 'paid_count')
+PAYMENT_METHOD_STATS_SQL = named_columns(PAYMENT_METHOD_STATS_SQL, 'paymentMethod', 'count', 'total_amount')
+PLATFORM_STATS_SQL = named_columns(PLATFORM_STATS_SQL, 'total_orders', 'today_orders', 'total_revenue', 'total_users', 'active_orders', 'available_vehicles')
+RENTAL_DURATION_STATS_SQL = named_columns(RENTAL_DURATION_STATS_SQL, 'duration_range', 'count')
+RENTER_RATING_STATS_SQL = named_columns(RENTER_RATING_STATS_SQL, 'rating_range', 'count')
+TOP_VEHICLES_SQL = named_columns(TOP_VEHICLES_SQL, 'vehicle_id', 'brand', 'model', 'carType', 'dailyPrice', 'rental_count', 'total_revenue')
+USER_TYPE_STATS_SQL = named_columns(USER_TYPE_STATS_SQL, 'userType', 'count')
+VEHICLE_BRAND_STATS_SQL = named_columns(VEHICLE_BRAND_STATS_SQL, 'brand', 'count')
+VEHICLE_STATUS_STATS_SQL = named_columns(VEHICLE_STATUS_STATS_SQL, 'status', 'count')
+VEHICLE_TYPE_STATS_SQL = named_columns(VEHICLE_TYPE_STATS_SQL, 'carType', 'count')
+YEARLY_REVENUE_SQL = named_columns(YEARLY_REVENUE_SQL, 'year', 'month', 'monthly_revenue')

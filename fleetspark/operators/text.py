@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.sqltext import named_columns
 from fleetspark.dataset import Dataset
 from fleetspark.operators import reports
 from fleetspark.operators.history import DEFAULT_AS_OF
@@ -161,3 +162,12 @@ def tag_location(text: Column, lat: Column, lng: Column) -> Column:
 def tag_locations(df: DataFrame, key: str, text: str, lat: str, lng: str) -> DataFrame:
     """(key, tagged) for a DataFrame carrying location text and coordinates."""
     return df.select(key, tag_location(F.col(text), F.col(lat), F.col(lng)).alias("tagged"))
+
+
+# Output columns of the statements above, named as the jobs name them.
+COVERAGE_ITEMS_SQL = named_columns(COVERAGE_ITEMS_SQL, 'insurance_id', 'position', 'item')
+DESCRIPTION_SENTENCES_SQL = named_columns(DESCRIPTION_SENTENCES_SQL, 'vehicle_id', 'position', 'sentence')
+ORDER_REFERENCES_SQL = named_columns(ORDER_REFERENCES_SQL, 'rental_id', 'reference')
+OWNER_STATEMENTS_SQL = named_columns(OWNER_STATEMENTS_SQL, 'user_id', 'statement')
+RECEIPTS_SQL = named_columns(RECEIPTS_SQL, 'rental_id', 'payment_count', 'receipt')
+VEHICLE_TITLES_SQL = named_columns(VEHICLE_TITLES_SQL, 'vehicle_id', 'title', 'long_title')

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.sqltext import named_columns
 from fleetspark.dataset import Dataset
 from fleetspark.functions.text import contains_ci, given
 from fleetspark.operators.keys import Ids, select_keys
@@ -363,3 +364,7 @@ def rental_details(ds: Dataset, rental_ids: Ids = None) -> DataFrame:
         "insurance_type", "insurance_fee", F.lit(None).cast("string").alias("coverage"),
         "p.payment_id", "p.paymentAmount", "p.paymentMethod", "p.paymentTime", "p.TransactionNumber",
     )
+
+
+# Output columns of the statements above, named as the jobs name them.
+USER_DIRECTORY_SQL = named_columns(USER_DIRECTORY_SQL, 'user_id', 'userType', 'name', 'gmail', 'userStatus', 'createTime', 'type_id', 'rating', 'balance')

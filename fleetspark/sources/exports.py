@@ -1,8 +1,9 @@
 """Admin exports: single CSV files in the dialect of Python's csv module, and JSON lines.
 
 CSV dialect: comma separator, double quotes only where needed, quotes doubled, CRLF line ends, NULL and
-empty text both written as an empty field, text byte for byte (no trimming), decimals with their two
-places, and zone-less times as ``yyyy-MM-dd HH:mm:ss`` whatever the session time zone.
+empty text both written as an empty field, text byte for byte (no trimming, line breaks inside fields
+kept), decimals with their two places, and zone-less times as ``yyyy-MM-dd HH:mm:ss`` whatever the
+session time zone.
 
 A single output file is the point of these exports, so the final write runs in one task after a
 distributed sort; everything before it (scan, projection, sort) is parallel.
@@ -10,34 +11,39 @@ distributed sort; everything before it (scan, projection, sort) is parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.dataset import Dataset
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "lineSep": "\r\n",
-    "emptyValue": "",
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "encoding": "UTF-8",
-}
-
 USER_EXPORT_COLUMNS = ["user_id", "userType", "userStatus", "name", "gmail", "identityNo", "address"]
 VEHICLE_EXPORT_COLUMNS = ["vehicle_id", "owner_id", "carType", "lisenceNum", "year", "seatNum", "status",
                           "dailyPrice", "brand", "model", "location", "verificationStatus"]
 
 
+def csv_field(c: Column, data_type: T.DataType) -> Column:
+    """One field as Python's csv module writes it: quoted (quotes doubled) only when it holds a comma, a
+    quote or a line break; NULL as an empty field; times as yyyy-MM-dd HH:mm:ss, decimals with their
+    scale."""
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+        text = F.substring(c.cast("string"), 1, 19)
+    else:
+        text = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+    return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text), F.lit(""))
+
+
 def write_single_csv(df: DataFrame, key: str, path: str) -> str:
-    """Write ``df`` ordered by ``key`` as one CSV file with a header under ``path``."""
-    df.orderBy(key).coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write ``df`` ordered by ``key`` as one CSV file with a header under ``path``.
+
+    Each line is built as text and written by the text writer with CRLF line ends, so field text,
+    line breaks inside quoted fields included, is kept byte for byte."""
+    line = F.concat_ws(",", *[csv_field(F.col(f.name), f.dataType) for f in df.schema.fields])
+    rows = df.select(F.lit(1).alias("_h"), F.col(key).cast("bigint").alias("_k"), line.alias("value"))
+    header = df.sparkSession.createDataFrame([(0, None, ",".join(df.columns))], "_h int, _k bigint, value string")
+    out = header.unionByName(rows).orderBy("_h", "_k").coalesce(1).select("value")
+    out.write.mode("errorifexists").option("lineSep", "\r\n").text(path)
     return path
 
 

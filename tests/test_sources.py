@@ -59,7 +59,7 @@ def test_csv_cast_failures_are_reported(spark):
 def test_users_csv_reads_back_with_python_csv(spark, odd):
     ds = load_dataset(spark, odd)
     out = exports.export_users_csv(ds, _scratch() + "/users")
-    files = [f for f in os.listdir(out) if f.endswith(".csv")]
+    files = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(files) == 1
     raw = open(os.path.join(out, files[0]), "rb").read()
     assert b"\r\n" in raw
@@ -140,3 +140,23 @@ def test_stream_intake_equals_batch_parse(spark, odd):
                                  f"{out}/valid", f"{out}/quarantine", f"{out}/checkpoints"):
         q.awaitTermination()
     assert intake.read_intake(spark, f"{out}/valid", f"{out}/quarantine").count() == got.count()
+
+
+def test_csv_export_keeps_text_byte_for_byte(spark):
+    from fleetspark.dataset import Dataset
+
+    t0 = dt.datetime(2024, 1, 1, 10, 0, 0)
+    # Made-up users whose text needs quoting, padding and a line break inside a field.
+    users = spark.createDataFrame([
+        (2, "renter", "  padded ", "a,b@x.io", 'q"x', "line\nbreak", "p", "active", t0, t0),
+        (1, None, "", None, "中文", "x\ry", "p", "active", t0, t0),
+    ], schema.USERS)
+    empty = {n: spark.createDataFrame([], s) for n, s in schema.RELATIONAL_TABLES.items() if n != "users"}
+    out = exports.export_users_csv(Dataset(users=users, **empty), _scratch() + "/u")
+    raw = open(os.path.join(out, [f for f in os.listdir(out) if f.startswith("part-")][0]), "rb").read()
+    assert raw == ("user_id,userType,userStatus,name,gmail,identityNo,address\r\n"
+                   "1,,active,,,中文,\"x\ry\"\r\n"
+                   "2,renter,active,  padded ,\"a,b@x.io\",\"q\"\"x\",\"line\nbreak\"\r\n").encode("utf-8")
+    back = sorted(tuple(r) for r in exports.read_csv_text(spark, out, exports.USER_EXPORT_COLUMNS).collect())
+    assert back == [("1", "", "active", "", "", "中文", "x\ry"),
+                    ("2", "renter", "active", "  padded ", "a,b@x.io", 'q"x', "line\nbreak")]

@@ -11,18 +11,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # A remote session has no local SparkContext; the setting alone decides.
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: set it to a folder every executor can reach "
             "(for example on HDFS or object storage) before running jobs that write snapshots"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if _context_dir(spark) is None:
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            return root.rstrip("/")
     return root.rstrip("/")
 
 

@@ -266,19 +266,36 @@ def _state_index(order_status: Column, payment_status: Column) -> Column:
     return cls * 2 + F.when(eq_exact(payment_status, "paid"), 1).otherwise(0)
 
 
+def _next_state(kind: str, state: int, pre_ok: bool, post_ok: bool) -> int:
+    """The order state after one request, from the state before it."""
+    o, paid = divmod(state, 2)
+    if not pre_ok:
+        return state
+    if kind == "pay":
+        return CONFIRMED * 2 + 1
+    if kind == "return":
+        return state if o == COMPLETED else COMPLETED * 2 + paid
+    if kind == "cancel":
+        return CANCELLED * 2 if (not paid and o in (PENDING, CONFIRMED)) else state
+    if kind == "extend":
+        return state if (o in (COMPLETED, CANCELLED) or not post_ok) else o * 2
+    return state
+
+
+# Transition arrays (element i: the state after the request when the rental is in state i), one per
+# (kind, static checks passed, later checks passed); a request looks its array up in this table.
+_TRANSITIONS = {
+    f"{kind}|{int(pre)}|{int(post)}": [_next_state(kind, i, pre, post) for i in range(N_STATES)]
+    for kind in ("pay", "return", "cancel", "extend") for pre in (False, True) for post in (False, True)
+}
+
+
 def _transition(kind: Column, pre_ok: Column, post_ok: Column) -> Column:
     """Next-state array of one request: element i is the state after it when the rental is in state i."""
-    elems = []
-    for i in range(N_STATES):
-        o, p = divmod(i, 2)
-        pay = F.lit(CONFIRMED * 2 + 1)
-        ret = F.lit(i) if o == COMPLETED else F.lit(COMPLETED * 2 + p)
-        cancel = F.lit(CANCELLED * 2 + p) if (p == 0 and o in (PENDING, CONFIRMED)) else F.lit(i)
-        extend = F.lit(i) if o in (COMPLETED, CANCELLED) else F.when(post_ok, F.lit(o * 2)).otherwise(F.lit(i))
-        nxt = (F.when(~pre_ok, F.lit(i)).when(kind == "pay", pay).when(kind == "return", ret)
-               .when(kind == "cancel", cancel).when(kind == "extend", extend).otherwise(F.lit(i)))
-        elems.append(nxt)
-    return F.array(*elems)
+    table = F.create_map(*[x for k, arr in _TRANSITIONS.items()
+                           for x in (F.lit(k), F.array(*[F.lit(v) for v in arr]))])
+    key = F.concat_ws("|", kind, pre_ok.cast("int").cast("string"), post_ok.cast("int").cast("string"))
+    return F.element_at(table, key)
 
 
 ORDER_KINDS = ("pay", "return", "cancel", "extend")

@@ -1,6 +1,6 @@
-"""A plain-Python model of the request log applied one request at a time, used as the brute-force
-reference for the Spark jobs. It reads tables as lists of dicts and follows the documented rules
-directly, with no attempt at efficiency."""
+"""A plain-Python model of the request log applied one request at a time: the brute-force check for the
+Spark jobs. It reads tables as lists of dicts and follows the documented rules directly, with no
+attempt at efficiency."""
 
 from __future__ import annotations
 

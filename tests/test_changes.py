@@ -118,7 +118,7 @@ def _small(spark, log):
 
 
 # Interleavings: pay after cancel revives; cancel after pay is refused; two extensions chain; the
-# second return is refused; a duplicate delivery counts once; a truncated body is quarantined.
+# second return is refused; a truncated body is quarantined. All requests are made up for the test.
 SMALL_LOG = [
     ("POST", "/rental/1/cancel", json.dumps({"user_id": 10})),
     ("POST", "/pay", json.dumps({"rental_id": 1, "paymentAmount": 220.0, "paymentMethod": "card",

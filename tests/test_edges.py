@@ -1,4 +1,5 @@
-"""Edge cases on small tables built here: boundaries, NULLs, empty tables, ties, wildcards."""
+"""Edge cases on small tables built here: boundaries, NULLs, empty tables, ties, wildcards. Every user,
+email and password in these rows is made up for the test."""
 
 from __future__ import annotations
 

@@ -61,6 +61,7 @@ def test_assign_keys_is_consecutive_and_independent_of_partitioning(spark):
 
 
 def test_constraint_report_finds_injected_faults(spark):
+    # Made-up users with deliberately broken keys, statuses and lengths.
     D = decimal.Decimal
     t0 = dt.datetime(2024, 1, 1)
     users = spark.createDataFrame([

@@ -1,10 +1,10 @@
 """Time-range overlaps between rentals of one vehicle, and between booking requests and rentals.
 
 Both are range joins on (vehicle, time). Spark has no interval join, so each interval is replicated into
-the fixed-width time buckets it touches and the two sides are equi-joined on (vehicle, bucket); a pair is
-kept only in the bucket where its overlap begins, so no pair appears twice. A popular vehicle therefore
-costs work in proportion to the rentals that share a week with each other, never all pairs of its
-history, and adaptive execution splits any (vehicle, bucket) partition that is still too large.
+the time buckets it touches and the two sides are equi-joined on (vehicle, bucket); a pair is kept only
+in the bucket where its overlap begins, so no pair appears twice. A popular vehicle therefore costs
+work in proportion to the rentals that share a bucket, never all pairs of its history, and adaptive
+execution splits any (vehicle, bucket) partition that is still too large.
 """
 
 from __future__ import annotations
@@ -29,24 +29,42 @@ def _spread(df: DataFrame, start: str, end: str, width: int) -> DataFrame:
     return df.withColumn("_b", F.explode(F.sequence(_bucket(F.col(start), width), _bucket(F.col(end), width))))
 
 
-def overlapping_rentals(ds: Dataset, bucket_seconds: int = WEEK_SECONDS) -> DataFrame:
+HOUR_SECONDS = 3600
+
+
+def _bucket_w(t: Column, width: Column) -> Column:
+    return F.floor(epoch_seconds(t) / width).cast("bigint")
+
+
+def overlapping_rentals(ds: Dataset, max_bucket_seconds: int = WEEK_SECONDS,
+                        min_bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Pairs (a < b by rental id) of non-cancelled rentals of the same vehicle whose time ranges overlap
     (touching ranges do not), with the overlap's start and end. Rentals need a vehicle, both times and an
-    end after the start; a NULL status qualifies."""
+    end after the start; a NULL status qualifies.
+
+    Each vehicle gets its own bucket width: its average rental length, kept between an hour and a week.
+    Rentals sharing a bucket of about one rental's length mostly do overlap, so a vehicle packed with
+    short rentals compares few non-overlapping pairs, while a rental still lands in only one or two
+    buckets."""
     r = ds.rentals.where(
         F.col("vehicle_id").isNotNull() & F.col("rentalStartTime").isNotNull() & F.col("rentalEndTime").isNotNull()
         & (F.col("rentalEndTime") > F.col("rentalStartTime"))
         & F.coalesce(F.lower(F.col("orderStatus")) != "cancelled", F.lit(True))
     ).select("vehicle_id", "rental_id", F.col("rentalStartTime").alias("s"), F.col("rentalEndTime").alias("e"))
-    spread = _spread(r, "s", "e", bucket_seconds)
-    a = spread.select("vehicle_id", "_b", F.col("rental_id").alias("rental_id_a"), F.col("s").alias("sa"),
+    widths = r.groupBy("vehicle_id").agg(F.avg(F.timestamp_diff("SECOND", F.col("s"), F.col("e"))).alias("_avg")) \
+        .select("vehicle_id", F.least(F.lit(max_bucket_seconds), F.greatest(
+            F.lit(min_bucket_seconds), F.ceil("_avg"))).cast("bigint").alias("_w"))
+    r = r.join(widths, "vehicle_id")
+    spread = r.withColumn("_b", F.explode(F.sequence(_bucket_w(F.col("s"), F.col("_w")),
+                                                     _bucket_w(F.col("e"), F.col("_w")))))
+    a = spread.select("vehicle_id", "_b", "_w", F.col("rental_id").alias("rental_id_a"), F.col("s").alias("sa"),
                       F.col("e").alias("ea"))
     b = spread.select("vehicle_id", "_b", F.col("rental_id").alias("rental_id_b"), F.col("s").alias("sb"),
                       F.col("e").alias("eb"))
     overlap_start = F.greatest("sa", "sb")
     j = a.join(b, ["vehicle_id", "_b"]).where(
         (F.col("rental_id_a") < F.col("rental_id_b")) & (F.col("sa") < F.col("eb")) & (F.col("sb") < F.col("ea"))
-        & (_bucket(overlap_start, bucket_seconds) == F.col("_b")))
+        & (_bucket_w(overlap_start, F.col("_w")) == F.col("_b")))
     return j.select("vehicle_id", "rental_id_a", "rental_id_b", overlap_start.alias("overlap_start"),
                     F.least("ea", "eb").alias("overlap_end"))
 

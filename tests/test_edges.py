@@ -130,3 +130,26 @@ def test_directory_filters(spark):
     assert [r.rental_id for r in views.rental_directory(ds, order_status="confirmed", payment_status="paid",
                                                         renter_gmail="%x1").collect()] == [1]
     assert views.rental_directory(ds, renter_gmail="nobody").count() == 0
+
+
+def test_overlaps_with_mixed_lengths_match_brute_force(spark):
+    import random
+
+    from fleetspark.operators import conflicts
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(1, 400):
+        v = rnd.choice([1, 1, 1, 2, 3])  # vehicle 1 is packed with rentals
+        start = T(2024, 1, 1) + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 60))
+        length = dt.timedelta(minutes=rnd.choice([30, 45, 90, 600, 60 * 24 * 3, 60 * 24 * 40]))
+        rows.append(rental(i, v, start, start + length, status=rnd.choice(["pending", "cancelled", None])))
+    ds = make(spark, rentals=rows)
+    keep = [r for r in rows if r[8] is None or r[8].lower() != "cancelled"]
+    want = set()
+    for a in keep:
+        for b in keep:
+            if a[1] == b[1] and a[0] < b[0] and a[3] < b[4] and b[3] < a[4]:
+                want.add((a[1], a[0], b[0], max(a[3], b[3]), min(a[4], b[4])))
+    got = [tuple(r) for r in conflicts.overlapping_rentals(ds).collect()]
+    assert len(got) == len(set(got)) and set(got) == want

@@ -42,11 +42,22 @@ def _type_of(df: DataFrame, c: Column):
     return df.select(c.alias("_t")).schema["_t"].dataType
 
 
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on ``cols`` where NULL matches NULL, keeping one copy of each join column."""
+    r = right.select(*[F.col(c).alias("_r_" + c) for c in cols],
+                     *[F.col(c) for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        eq = left[c].eqNullSafe(r["_r_" + c])
+        cond = eq if cond is None else cond & eq
+    return left.join(r, cond).drop(*["_r_" + c for c in cols])
+
+
 def exclusive_scan(df: DataFrame, keys: list[str], order: str, value: Column, combine: Combine,
                    identity: Column, fanout: int = 256, max_order: int | None = None) -> DataFrame:
     """``df`` with a column ``_prefix``: the fold, with ``combine``, of ``value`` over the rows of the same
     ``keys`` with a smaller ``order`` (``identity`` for the first row). ``order`` must be a non-negative
-    whole number, unique within each key."""
+    whole number, unique within each key. A NULL key is a group of its own."""
     base = df.withColumn("_v", value)
     if max_order is None:
         # One small aggregate decides how many levels the tree needs.
@@ -65,10 +76,10 @@ def exclusive_scan(df: DataFrame, keys: list[str], order: str, value: Column, co
     entry = levels[-1].select(*keys, "_pos", F.col("_pre").alias("_entry"))
     for prefixes in reversed(levels[:-1]):
         parent = entry.withColumnRenamed("_pos", "_parent").withColumnRenamed("_entry", "_pentry")
-        entry = prefixes.join(parent, [*keys, "_parent"]).select(
+        entry = _join_on(prefixes, parent, [*keys, "_parent"]).select(
             *keys, "_pos", combine(F.col("_pentry"), F.col("_pre")).alias("_entry"))
     entry = entry.withColumnRenamed("_pos", order).withColumnRenamed("_entry", "_prefix")
-    return base.drop("_v").join(entry, [*keys, order])
+    return _join_on(base.drop("_v"), entry, [*keys, order])
 
 
 def last_non_null(a: Column, b: Column) -> Column:

@@ -135,6 +135,9 @@ SMALL_LOG = [
     ("POST", "/pay", '{"rental_id": 2, "paymentAm'),
     ("POST", "/pay", json.dumps({"rental_id": 2, "paymentAmount": "12345678901.5", "paymentMethod": "x",
                                   "TransactionNumber": "TX2"})),
+    ("POST", "/pay", json.dumps({"rental_id": "abc", "paymentAmount": 1, "paymentMethod": "x",
+                                  "TransactionNumber": "TX3"})),
+    ("POST", "/return", json.dumps({"rental_id": None})),
     ("POST", "/rent", json.dumps({"vehicle_id": 7, "user_id": 10, "rentalStartTime": "2025-02-01T10:00:00",
                                    "rentalEndTime": "2025-02-03T09:00:00", "pickupLocation": "A",
                                    "dropoffLocation": "B", "insurance_id": 1})),

@@ -355,8 +355,10 @@ def run_order_log(ds: Dataset, commands: DataFrame, kinds=ORDER_KINDS, fanout: i
     # Lineage is cut after each expensive step: the request frame feeds several outputs (outcomes,
     # rentals, vehicles, payments) and must not be recomputed for each.
     c = c.checkpoint()
+    max_seq = c.agg(F.max("seq")).first()[0] or 0
     identity = F.array(*[F.lit(i) for i in range(N_STATES)])
-    c = exclusive_scan(c, ["rental_id"], "seq", F.col("_t"), compose, identity, fanout=fanout).drop("_t")
+    c = exclusive_scan(c, ["rental_id"], "seq", F.col("_t"), compose, identity, fanout=fanout,
+                       max_order=max_seq).drop("_t")
     state = F.element_at(F.col("_prefix"), F.coalesce(F.col("_init"), F.lit(OTHER * 2)) + 1)
     o, paid = F.floor(state / 2), (state % 2) == 1
     kind = F.col("kind")
@@ -368,7 +370,7 @@ def run_order_log(ds: Dataset, commands: DataFrame, kinds=ORDER_KINDS, fanout: i
         "_reason", F.coalesce(F.col("_pre"), dynamic, F.col("_post"))).drop("_prefix").checkpoint()
     # Extensions: what each accepted extension finds as the previous total.
     ext = c.where((kind == "extend") & F.col("_reason").isNull())
-    ext = previous_value(ext, ["rental_id"], "seq", F.col("_new_total"), fanout=fanout)
+    ext = previous_value(ext, ["rental_id"], "seq", F.col("_new_total"), fanout=fanout, max_order=max_seq)
     old = F.coalesce(F.col("_prefix"), F.col("_rtotal"), F.lit(0))
     extra = F.greatest(F.lit(0), F.col("_new_total") - old).try_cast("decimal(10,2)")
     ext = ext.select("seq", extra.alias("_extra"))

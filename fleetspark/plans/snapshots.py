@@ -21,6 +21,10 @@ from fleetspark.dataset import Dataset, read_table
 
 MANIFESTS = "_manifests"
 
+# Columns each written table is sorted by within its partitions (no shuffle), so Parquet row groups carry
+# narrow min/max ranges for the filters that jobs push down: rentals by start time for date searches.
+WRITE_ORDER = {"rentals": ["rentalStartTime"]}
+
 
 def write_snapshot(ds: Dataset, folder: str, changed: set[str] | None = None) -> dict:
     """Write a new version under ``folder``: the ``changed`` tables (all when None, or when a table's
@@ -33,7 +37,10 @@ def write_snapshot(ds: Dataset, folder: str, changed: set[str] | None = None) ->
     for name in schema.RELATIONAL_TABLES:
         if changed is None or name in changed or name not in known:
             path = f"{folder}/{version}/{name}.parquet"
-            ds.table(name).write.mode("errorifexists").parquet(path)
+            df = ds.table(name)
+            if name in WRITE_ORDER:
+                df = df.sortWithinPartitions(*WRITE_ORDER[name])
+            df.write.mode("errorifexists").parquet(path)
             tables[name] = [path, "parquet"]
         else:
             tables[name] = list(known[name])

@@ -5,8 +5,8 @@ most of their sketch, so they meet in the inverted list of a hash they both reta
 only a document's rarest retained hashes need lists: text that thousands of documents quote makes no long ones.
 The sketch of the union estimates the overlap of a candidate pair, and the full sets decide.
 
-Links are found in two passes. The first compares the members of each list with its least member, which joins a large
-group of near copies with one comparison each. The second compares members that are still in different groups.
+Links are found in two passes. The first compares the members of each list with a few of them, which joins a large
+group of near copies with a few comparisons each. The second compares members that are still in different groups.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ SKETCH = 64
 # Hashes of the union's sketch that a similar pair shares. Of 64 hashes it shares 48 on average, and fewer than 30
 # less than once in a million pairs.
 SHARED = 30
+# Members of each list that the first pass compares all others with.
+HEADS = 3
 CACHED_WORDS = 1_000_000
 
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -92,7 +94,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
 
 
 def rare_postings(sets: DataFrame) -> DataFrame:
-    """The inverted lists: value, id and n_shingles for the rarest retained hashes of each set.
+    """The inverted lists: value, id, n_shingles and lists (all of a set's own) for its rarest retained hashes.
 
     A similar pair shares at least ``needed`` of its retained hashes. In one common order, rarest first, it then shares
     one of the first ``retained - needed + 1``. Hashes that only one set retains come first and need no list.
@@ -100,20 +102,26 @@ def rare_postings(sets: DataFrame) -> DataFrame:
     postings = sets.select("id", "n_shingles", F.explode("sketch").alias("value"))
     common = materialize(postings.groupBy("value").count().where("count > 1"), "hash-counts")
     retained = F.least("n_shingles", F.lit(SKETCH))
-    needed = F.when(F.col("n_shingles") > SKETCH, SHARED).otherwise(F.ceil(F.col("n_shingles") * 2 / 3))
+    # A set that is retained whole shares three quarters with a similar one, or two thirds if that one may be larger
+    # than a sketch.
+    n = F.col("n_shingles")
+    needed = F.when(n > SKETCH, SHARED).when(100 * n > SIMILAR * SKETCH, F.ceil(n * 2 / 3)).otherwise(F.ceil(n * SIMILAR / 100))
     lists = postings.join(common, "value").groupBy("id", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
     listed = (retained - needed + 1 - (retained - F.size("shared"))).cast("int")
-    return lists.where(listed > 0).select("id", "n_shingles", F.explode(F.slice("shared", 1, listed)).alias("s")).select(
-        F.col("s.value").alias("value"), "id", "n_shingles")
+    values = F.transform(F.slice("shared", 1, F.greatest(listed, F.lit(0))), lambda s: s["value"])
+    return lists.where(listed > 0).select("id", "n_shingles", values.alias("lists")).select(
+        F.explode("lists").alias("value"), "id", "n_shingles", "lists")
 
 
 def likely_similar(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
     """Do the sketches allow enough overlap? Counts the union's smallest hashes that both sets retain."""
+    common = F.array_intersect(a, b)
+    # Sets that are retained whole need no estimate.
+    exact = 100 * F.size(common) >= SIMILAR * (size_a + size_b - F.size(common))
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    shared = F.size(F.array_intersect(F.array_intersect(a, b), union))
-    needed = F.when(F.size(union) < SKETCH, F.size(union) * SIMILAR / 100).otherwise(SHARED)
-    return close_sizes(size_a, size_b) & (shared >= needed)
+    estimate = (F.size(common) >= SHARED) & (F.size(F.array_intersect(common, union)) >= SHARED)
+    return close_sizes(size_a, size_b) & F.when(F.greatest(size_a, size_b) <= SKETCH, exact).otherwise(estimate)
 
 
 def close_sizes(a: Column, b: Column) -> Column:
@@ -136,8 +144,11 @@ def link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     postings = materialize(rare_postings(sets), "postings")
     sketches = sets.select("id", "sketch")
 
-    first = materialize(postings.groupBy("value").agg(F.min_by(F.struct("id", "n_shingles"), "id").alias("first")), "list-heads")
-    stars = postings.join(first, "value").where(F.col("first.id") < F.col("id")).where(close_sizes(F.col("first.n_shingles"), F.col("n_shingles")))
+    member = F.struct("id", "n_shingles")
+    heads = materialize(postings.groupBy("value").agg(F.array(
+        F.min_by(member, "id"), *(F.min_by(member, F.xxhash64("id", F.lit(i))) for i in range(1, HEADS))).alias("heads")), "list-heads")
+    stars = postings.join(heads, "value").select("id", "n_shingles", F.explode(F.array_distinct("heads")).alias("first"))
+    stars = stars.where((F.col("first.id") != F.col("id")) & close_sizes(F.col("first.n_shingles"), F.col("n_shingles")))
     stars = (stars.select(F.col("id").alias("u"), F.col("first.id").alias("v"), F.col("n_shingles").alias("nu"), F.col("first.n_shingles").alias("nv")).distinct()
              .join(sketches.select(F.col("id").alias("u"), F.col("sketch").alias("su")), "u")
              .join(sketches.select(F.col("id").alias("v"), F.col("sketch").alias("sv")), "v"))
@@ -145,13 +156,16 @@ def link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
 
     groups = materialize(connected_components(links), "groups")
     placed = materialize(postings.join(groups, postings["id"] == groups["node"], "left").select(
-        "value", "id", "n_shingles", F.coalesce("component", "id").alias("component")), "placed")
+        "value", "id", "n_shingles", "lists", F.coalesce("component", "id").alias("component")), "placed")
     mixed = materialize(placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value"), "mixed-lists")
     open_lists = materialize(placed.join(mixed, "value", "left_semi").join(sketches, "id"), "open-lists")
     u, v = open_lists.alias("u"), open_lists.alias("v")
+    # A pair that has several lists in common is compared in the first of them.
+    here = F.element_at(F.array_intersect("u.lists", "v.lists"), 1) == F.col("u.value")
     across = u.join(v, (F.col("u.value") == F.col("v.value")) & (F.col("u.id") > F.col("v.id")) & (F.col("u.component") != F.col("v.component"))
+                    & close_sizes(F.col("u.n_shingles"), F.col("v.n_shingles")) & here
                     & likely_similar(F.col("u.sketch"), F.col("v.sketch"), F.col("u.n_shingles"), F.col("v.n_shingles")))
-    more = confirm(across.select(F.col("u.id").alias("u"), F.col("v.id").alias("v")).distinct(), docs)
+    more = confirm(across.select(F.col("u.id").alias("u"), F.col("v.id").alias("v")), docs)
     return materialize(connected_components(links.unionAll(more)), "components")
 
 

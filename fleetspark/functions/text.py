@@ -7,6 +7,8 @@ exact and treat NULL as an ordinary unequal value: compare with ``eq_exact``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,10 @@ def eq_ci(c: Column, value: str) -> Column:
 
 
 def contains_ci(c: Column, pattern: str) -> Column:
-    """Substring match ignoring case, where ``%`` and ``_`` in the argument stay wildcards."""
+    """Substring match ignoring case, where ``%`` and ``_`` in the argument stay wildcards.
+
+    A backslash escapes a wildcard or another backslash; before anything else it stands for itself."""
+    pattern = re.sub(r"\\[%_\\]|\\", lambda m: m[0] if len(m[0]) == 2 else "\\\\", pattern)
     return F.coalesce(c.ilike("%" + pattern + "%"), F.lit(False))
 
 

@@ -16,10 +16,6 @@ from fleetspark.operators.keys import Ids, select_keys
 
 SUM = "decimal(20,2)"
 
-# The insurance options are gathered into one list beside each vehicle; the plan table is a small fixed
-# dimension, and this bound is checked before gathering it.
-MAX_OPTIONS = 10_000
-
 
 def _priced(ds: Dataset, days: Column, extra: list[Column]) -> DataFrame:
     r = ds.rentals.select("rental_id", "vehicle_id", "rentalStartTime", "rentalEndTime", "insurance_id")
@@ -84,28 +80,19 @@ def insurance_quotes(ds: Dataset, vehicle_ids: Ids = None, days: int = 1) -> Dat
     """Every vehicle's price for ``days`` days under each insurance option ('No Insurance' included):
     daily price × days + the fee once; NULL when the price or the plan's fee is NULL. No plans, no rows.
 
-    The option list comes from the plan table, a small fixed-size dimension: it is gathered once as a
-    scalar subquery and exploded beside each vehicle, so the vehicles are never shuffled or joined.
+    The result is every vehicle under every option, so this is a join without a key: Spark sends the plans to all
+    tasks while they are few.
     """
     if int(days) < 1:
         raise ValueError("days must be a positive integer")
-    n_plans = ds.insurances.count()
-    if n_plans > MAX_OPTIONS:
-        raise ValueError(f"{n_plans} insurance plans exceed the {MAX_OPTIONS} options a quote matrix lists")
-    plans = ds.insurances.select(
-        F.col("insurance_id"), F.col("types").alias("option_name"), F.col("fee"))
-    options = plans.select(
-        F.when(F.count(F.lit(1)) > 0, F.concat(
-            F.array(F.struct(F.lit(None).cast("bigint").alias("insurance_id"),
-                             F.lit("No Insurance").alias("option_name"),
-                             F.lit(0).cast("decimal(10,2)").alias("fee"))),
-            F.collect_list(F.struct("insurance_id", "option_name", "fee")))).otherwise(
-            F.array().cast("array<struct<insurance_id:bigint,option_name:string,fee:decimal(10,2)>>"))
-    ).scalar()
+    plans = ds.insurances.select("insurance_id", F.col("types").alias("option_name"), "fee")
+    without = ds.insurances.limit(1).select(
+        F.lit(None).cast("bigint").alias("insurance_id"), F.lit("No Insurance").alias("option_name"),
+        F.lit(0).cast("decimal(10,2)").alias("fee"))
     v = select_keys(ds.vehicles, "vehicle_id", vehicle_ids).select("vehicle_id", "dailyPrice")
-    x = v.select("vehicle_id", "dailyPrice", F.explode(options).alias("o"))
-    return x.select("vehicle_id", "o.insurance_id", "o.option_name", "o.fee",
-                    (F.col("dailyPrice") * F.lit(int(days)) + F.col("o.fee")).cast(SUM).alias("quote"))
+    return v.crossJoin(without.unionByName(plans)).select(
+        "vehicle_id", "insurance_id", "option_name", "fee",
+        (F.col("dailyPrice") * F.lit(int(days)) + F.col("fee")).cast(SUM).alias("quote"))
 
 
 INSURANCE_QUOTES_SQL = """

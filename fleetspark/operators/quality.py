@@ -12,7 +12,10 @@ from fleetspark.functions.text import strip
 from fleetspark.sources.commands import COMMANDS_SQL_CTE, field, has, valid_commands, valid_commands_sql
 
 # An address shaped like local@domain.tld: one '@', no white space, a dot after the '@' with text around it.
-EMAIL_SHAPE = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_SHAPE = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+\z"
+
+# A price as people write it; a cast alone would also take NaN, Infinity and hexadecimal or suffixed numbers.
+PRICE_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _errors(*checks: tuple[Column, str]) -> Column:
@@ -51,7 +54,7 @@ def validate_vehicles(commands: DataFrame) -> DataFrame:
         (F.coalesce(text["location"] == "", F.lit(True)), "missing_location"),
         (~positive_int("year"), "missing_year"),
         (~positive_int("seatNum"), "missing_seatNum"),
-        (F.trim(field("dailyPrice")).try_cast("double").isNull() | ~has("dailyPrice"), "bad_price"),
+        (~F.coalesce(F.trim(field("dailyPrice")).rlike(PRICE_SHAPE), F.lit(False)) | ~has("dailyPrice"), "bad_price"),
     )
     return c.select(
         "seq", text["carType"].alias("carType"), text["lisenceNum"].alias("lisenceNum"),

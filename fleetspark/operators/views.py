@@ -245,13 +245,13 @@ FROM users u LEFT JOIN rp ON rp.user_id = u.user_id LEFT JOIN op ON op.user_id =
 def owner_vehicles(ds: Dataset, user_ids: Ids = None) -> DataFrame:
     """Each owner user's vehicles (those of the user's lowest owner profile), highest vehicle id first."""
     owners = select_keys(owner_of_user(ds), "user_id", user_ids).select("user_id", "owner_id")
-    return owners.join(ds.vehicles, "owner_id").select("user_id", *VEHICLE_COLUMNS).orderBy(
-        "user_id", F.col("vehicle_id").desc())
+    return owners.join(ds.vehicles, "owner_id").select(
+        "user_id", "owner_id", *(c for c in VEHICLE_COLUMNS if c != "owner_id")).orderBy("user_id", F.col("vehicle_id").desc())
 
 
 _OWNER_CTE = "o AS (SELECT user_id, min(owner_id) AS owner_id FROM owners WHERE user_id IS NOT NULL GROUP BY user_id)"
 
-OWNER_VEHICLES_SQL = "WITH " + _OWNER_CTE + " SELECT o.user_id, v.* FROM o JOIN vehicles v ON v.owner_id = o.owner_id"
+OWNER_VEHICLES_SQL = "WITH " + _OWNER_CTE + " SELECT o.user_id, v.owner_id, v.* EXCLUDE (owner_id) FROM o JOIN vehicles v ON v.owner_id = o.owner_id"
 
 
 def owner_rentals(ds: Dataset, user_ids: Ids = None) -> DataFrame:

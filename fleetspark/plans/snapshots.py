@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetspark import schema
@@ -53,11 +54,12 @@ def write_snapshot(ds: Dataset, folder: str, changed: set[str] | None = None) ->
 def read_manifest(spark: SparkSession, folder: str) -> dict | None:
     """The newest complete version's manifest, or None when the folder holds no complete snapshot."""
     try:
-        rows = spark.read.text(f"{folder.rstrip('/')}/{MANIFESTS}/*").collect()
+        # Versions sort by time, so only the newest manifest leaves the executors.
+        newest = spark.read.text(f"{folder.rstrip('/')}/{MANIFESTS}/*").agg(
+            F.max_by("value", F.get_json_object("value", "$.version"))).first()[0]
     except AnalysisException:
         return None
-    manifests = [json.loads(r[0]) for r in rows if r[0]]
-    return max(manifests, key=lambda m: m["version"]) if manifests else None
+    return json.loads(newest) if newest else None
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> Dataset:

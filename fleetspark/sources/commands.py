@@ -40,8 +40,10 @@ REQUIRED_FIELDS = {
     "return": ["rental_id"],
 }
 
-# A JSON number right after a key, quoted so that the map keeps its text exactly as sent.
-_BARE_NUMBER = r'("\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+# A JSON number right after a key, quoted so that the map keeps its text exactly as sent. Other strings are matched
+# whole, so that nothing inside a text looks like a key.
+_BARE_NUMBER = (r'(")((?:[^"\\]++|\\.)*+"\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+                r'|("(?:[^"\\]++|\\.)*+")')
 
 COMMAND_COLUMNS = ["seq", "ts", "kind", "path_id", "path_user_id", "fields", "reason"]
 
@@ -65,8 +67,10 @@ def _kind(method: Column, route: Column) -> Column:
 def parse_body(body: Column) -> Column:
     """Top-level keys of a JSON object body with their values as text (strings unquoted, numbers as sent,
     explicit null as NULL); NULL when the body is not a JSON object."""
-    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
-    return F.from_json(quoted, "map<string,string>")
+    quoted = F.regexp_replace(body, _BARE_NUMBER, "$1$2$1$3$1$4")
+    # As the one element of an array, so that text after the closing brace makes it malformed.
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def read_commands(log: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def write_single_csv(df: DataFrame, key: str, path: str) -> str:
     line = F.concat_ws(",", *[csv_field(F.col(f.name), f.dataType) for f in df.schema.fields])
     rows = df.select(F.lit(1).alias("_h"), F.col(key).cast("bigint").alias("_k"), line.alias("value"))
     header = df.sparkSession.createDataFrame([(0, None, ",".join(df.columns))], "_h int, _k bigint, value string")
-    out = header.unionByName(rows).orderBy("_h", "_k").coalesce(1).select("value")
+    out = header.unionByName(rows).repartition(1).sortWithinPartitions("_h", "_k").select("value")
     out.write.mode("errorifexists").option("lineSep", "\r\n").text(path)
     return path
 

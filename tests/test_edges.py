@@ -153,3 +153,52 @@ def test_overlaps_with_mixed_lengths_match_brute_force(spark):
                 want.add((a[1], a[0], b[0], max(a[3], b[3]), min(a[4], b[4])))
     got = [tuple(r) for r in conflicts.overlapping_rentals(ds).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_request_bodies_must_be_one_json_object(spark):
+    from pyspark.sql import functions as F
+
+    from fleetspark.sources.commands import parse_body
+
+    bodies = {
+        '{"rental_id": 5}': {"rental_id": "5"},
+        "{'rental_id': 5}": None,
+        '{"rental_id": 5} xyz': None,
+        '{"rental_id": 5}}': None,
+        '{"a": 1}, {"b": 2}': None,
+        '{"a": "say \\"x\\": 5, ok", "b": 2.50}': {"a": 'say "x": 5, ok', "b": "2.50"},
+        "{}": {},
+        "": None,
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r[0]: r[1] for r in df.select("body", parse_body(F.col("body"))).collect()} == bodies
+
+
+def test_form_checks_take_plain_numbers_and_addresses(spark):
+    from pyspark.sql import functions as F
+
+    from fleetspark.operators.quality import EMAIL_SHAPE, PRICE_SHAPE
+
+    texts = {"380": (0, 1), "-3.5e2": (0, 1), "NaN": (0, 0), "Infinity": (0, 0), "380d": (0, 0), "0x1p3": (0, 0), "5\n": (0, 0),
+             "a@b.example": (1, 0), "a@b.example\n": (0, 0), "a\u00a0b@c.example": (0, 0), "a@b\u3000c.example": (0, 0)}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", F.col("t").rlike(EMAIL_SHAPE).cast("int"), F.col("t").rlike(PRICE_SHAPE).cast("int")).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == texts
+
+
+def test_a_backslash_in_a_filter_is_text(spark):
+    from pyspark.sql import functions as F
+
+    from fleetspark.functions.text import contains_ci
+
+    df = spark.createDataFrame([("a\\b",), ("axb",), ("a%b",)], "t string")
+    assert [r[0] for r in df.where(contains_ci(F.col("t"), "A\\b")).collect()] == ["a\\b"]
+    assert [r[0] for r in df.where(contains_ci(F.col("t"), "a\\%b")).collect()] == ["a%b"]
+
+
+def test_quotes_list_any_number_of_plans(spark):
+    from fleetspark.operators.pricing import insurance_quotes
+
+    plans = [(i, f"plan {i}", D("1.00"), None, None, None) for i in range(12_000)]
+    ds = make(spark, vehicles=[vehicle(1), vehicle(2)], insurances=plans)
+    assert insurance_quotes(ds).count() == 2 * 12_001

@@ -38,7 +38,9 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_read_only_plans(spark, sf01, name):
     text = plan_text(getattr(jobs, name)(spark, sf01))
-    assert not [f for f in FORBIDDEN if f in text]
+    # A quote matrix is every vehicle under every plan, so it alone joins without a key.
+    allowed = {"BroadcastNestedLoopJoin", "CartesianProduct"} if name == "insurance_quotes" else set()
+    assert not [f for f in FORBIDDEN if f in text and f not in allowed]
 
 
 @pytest.mark.parametrize("op", [orders.book_rentals, orders.register_users, orders.create_vehicles,

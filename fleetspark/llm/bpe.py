@@ -23,7 +23,7 @@ SUFFIXES = "'s|'t|'re|'ve|'m|'ll|'d"
 SPACED_WORDS = re.compile(f" ?{LETTER}+| ?{NUMBER}+|{SUFFIXES}| ?{OTHER}+|\\s+(?!\\S)|\\s+")
 BARE_WORDS = re.compile(f"{LETTER}+|{NUMBER}|{SUFFIXES}|{OTHER}+")
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 CACHED_LENGTH = 64
 
 

@@ -6,7 +6,9 @@ only a document's rarest retained hashes need lists: text that thousands of docu
 The sketch of the union estimates the overlap of a candidate pair, and the full sets decide.
 
 Links are found in two passes. The first compares the members of each list with a few of them, which joins a large
-group of near copies with a few comparisons each. The second compares members that are still in different groups.
+group of near copies with a few comparisons each. The second compares members that are still in different groups. It
+first counts the shingles that a set has to itself: no other set can share them, so a copy with too many edits of its
+own is not compared with the thousands of others that lie just as far from it.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ SKETCH = 64
 # Hashes of the union's sketch that a similar pair shares. Of 64 hashes it shares 48 on average, and fewer than 30
 # less than once in a million pairs.
 SHARED = 30
+# The same for the second pass, which has longer sketches: on average 192 are shared, and fewer than 157 as rarely.
+LONG_SKETCH = 256
+LONG_SHARED = 157
 # Members of each list that the first pass compares all others with.
 HEADS = 3
 CACHED_WORDS = 1_000_000
@@ -114,20 +119,40 @@ def rare_postings(sets: DataFrame) -> DataFrame:
         F.explode("lists").alias("value"), "id", "n_shingles", "lists")
 
 
-def likely_similar(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
+def likely_similar(a: Column, b: Column, size_a: Column, size_b: Column, length: int = SKETCH, least: int = SHARED) -> Column:
     """Do the sketches allow enough overlap? Counts the union's smallest hashes that both sets retain."""
     common = F.array_intersect(a, b)
     # Sets that are retained whole need no estimate.
-    exact = 100 * F.size(common) >= SIMILAR * (size_a + size_b - F.size(common))
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    estimate = (F.size(common) >= SHARED) & (F.size(F.array_intersect(common, union)) >= SHARED)
-    return close_sizes(size_a, size_b) & F.when(F.greatest(size_a, size_b) <= SKETCH, exact).otherwise(estimate)
+    exact = reachable(F.size(common), size_a, size_b)
+    union = F.slice(F.array_sort(F.array_union(a, b)), 1, length)
+    estimate = (F.size(common) >= least) & (F.size(F.array_intersect(common, union)) >= least)
+    return close_sizes(size_a, size_b) & F.when(F.greatest(size_a, size_b) <= length, exact).otherwise(estimate)
 
 
 def close_sizes(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
 
 
+def refine(open_sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give sets (id, n_shingles, sketch) a long sketch and n_shared: how many of their shingles another of them holds."""
+    ids = open_sets.select(F.col("id").alias("doc_id")).distinct()
+    # The short sketch tells apart different texts that carry the same doc_id.
+    full = materialize(full_sets(docs.join(ids, "doc_id", "left_semi")).select(
+        F.col("doc_id").alias("id"), F.xxhash64(F.slice("shingles", 1, SKETCH)).alias("part"), "shingles").dropDuplicates(["id", "part"]), "open-shingles")
+    single = full.select(F.struct("id", "part").alias("holder"), F.explode("shingles").alias("value")).groupBy("value").agg(
+        F.min("holder").alias("holder"), F.count("*").alias("holders")).where("holders = 1")
+    own = single.groupBy("holder.id", "holder.part").agg(F.count("*").alias("own"))
+    return (open_sets.select("id", "n_shingles", F.xxhash64("sketch").alias("part"))
+            .join(full.select("id", "part", F.slice("shingles", 1, LONG_SKETCH).alias("sketch")), ["id", "part"])
+            .join(own, ["id", "part"], "left")
+            .select("id", "sketch", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("n_shared"), "n_shingles"))
+
+
+def reachable(shared: Column, size_a: Column, size_b: Column) -> Column:
+    """Would sets of these sizes be similar if they had ``shared`` shingles in common?"""
+    return 100 * shared >= SIMILAR * (size_a + size_b - shared)
+
+
 def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The candidate pairs (u, v) whose full sets are similar."""
     pairs = materialize(pairs, "candidates")
@@ -158,13 +183,16 @@ def link_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     placed = materialize(postings.join(groups, postings["id"] == groups["node"], "left").select(
         "value", "id", "n_shingles", "lists", F.coalesce("component", "id").alias("component")), "placed")
     mixed = materialize(placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value"), "mixed-lists")
-    open_lists = materialize(placed.join(mixed, "value", "left_semi").join(sketches, "id"), "open-lists")
+    open_lists = materialize(placed.join(mixed, "value", "left_semi"), "open-lists")
+    open_sets = materialize(sets.join(open_lists.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "sketch"), "open-sets")
+    open_sets = refine(open_sets, docs).where(reachable(F.col("n_shared"), F.col("n_shingles"), F.col("n_shared")))
+    open_lists = materialize(open_lists.join(open_sets.drop("n_shingles"), "id"), "compared-lists")
     u, v = open_lists.alias("u"), open_lists.alias("v")
     # A pair that has several lists in common is compared in the first of them.
     here = F.element_at(F.array_intersect("u.lists", "v.lists"), 1) == F.col("u.value")
     across = u.join(v, (F.col("u.value") == F.col("v.value")) & (F.col("u.id") > F.col("v.id")) & (F.col("u.component") != F.col("v.component"))
-                    & close_sizes(F.col("u.n_shingles"), F.col("v.n_shingles")) & here
-                    & likely_similar(F.col("u.sketch"), F.col("v.sketch"), F.col("u.n_shingles"), F.col("v.n_shingles")))
+                    & reachable(F.least("u.n_shared", "v.n_shared"), F.col("u.n_shingles"), F.col("v.n_shingles")) & here
+                    & likely_similar(F.col("u.sketch"), F.col("v.sketch"), F.col("u.n_shingles"), F.col("v.n_shingles"), LONG_SKETCH, LONG_SHARED))
     more = confirm(across.select(F.col("u.id").alias("u"), F.col("v.id").alias("v")), docs)
     return materialize(connected_components(links.unionAll(more)), "components")
 

@@ -309,7 +309,7 @@ def overlapping_rentals(spark: SparkSession, path: str) -> DataFrame:
 
 def booking_conflicts(spark: SparkSession, path: str) -> DataFrame:
     ds = _ds(spark, path)
-    return conflicts.booking_conflicts(ds, commands.read_commands(ds.command_log))
+    return conflicts.booking_conflicts(ds, materialize(commands.read_commands(ds.command_log), "commands"))
 
 
 # Bulk application of the request log. Each job parses the log, applies one kind of request, writes the

@@ -1,15 +1,17 @@
 """Time-range overlaps between rentals of one vehicle, and between booking requests and rentals.
 
-Both are range joins on (vehicle, time). Spark has no interval join, so each interval is replicated into
-the time buckets it touches and the two sides are equi-joined on (vehicle, bucket); a pair is kept only
-in the bucket where its overlap begins, so no pair appears twice. A popular vehicle therefore costs
-work in proportion to the rentals that share a bucket, never all pairs of its history, and adaptive
-execution splits any (vehicle, bucket) partition that is still too large.
+Overlapping rentals are a range join on (vehicle, time). Spark has no interval join, so each rental is
+replicated into the time buckets it touches and joined on (vehicle, bucket); a pair is kept only in the
+bucket where its overlap begins, so no pair appears twice. A popular vehicle therefore costs work in
+proportion to the rentals that share a bucket, never all pairs of its history.
+
+Booking requests only need the number of rentals in their way. That comes from running counts of starts and
+ends per vehicle and day, without building any pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.sqltext import named_columns
@@ -18,18 +20,9 @@ from fleetspark.functions.timeparse import epoch_seconds, iso_datetime_sql, pars
 from fleetspark.sources.commands import COMMANDS_SQL_CTE, field, int_field, valid_commands, valid_commands_sql
 
 WEEK_SECONDS = 7 * 86400
-
-
-def _bucket(t: Column, width: int) -> Column:
-    return F.floor(epoch_seconds(t) / F.lit(width)).cast("bigint")
-
-
-def _spread(df: DataFrame, start: str, end: str, width: int) -> DataFrame:
-    """One row per bucket an interval [start, end] touches."""
-    return df.withColumn("_b", F.explode(F.sequence(_bucket(F.col(start), width), _bucket(F.col(end), width))))
-
-
 HOUR_SECONDS = 3600
+# Bits of the number of days between the first and last dates a timestamp can hold.
+DAY_BITS = 22
 
 
 def _bucket_w(t: Column, width: Column) -> Column:
@@ -80,43 +73,71 @@ FROM q a JOIN q b ON a.vehicle_id = b.vehicle_id AND a.rental_id < b.rental_id A
 
 def booking_requests(commands: DataFrame) -> DataFrame:
     """Valid booking requests with an integer vehicle id and parseable times (zones converted to UTC):
-    (seq, vehicle_id, lo, hi) where lo is the start date at 00:00:00 and hi the end date at 23:59:59."""
+    (seq, vehicle_id, first, last), the requested days as day numbers."""
     c = valid_commands(commands, "book").select(
         "seq", int_field("vehicle_id").alias("vehicle_id"),
         parse_iso_datetime(field("rentalStartTime")).alias("s"), parse_iso_datetime(field("rentalEndTime")).alias("e"))
     c = c.where(F.col("vehicle_id").isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull())
-    lo = F.to_date("s").cast("timestamp_ntz")
-    hi = F.timestamp_add("SECOND", F.lit(86399), F.to_date("e").cast("timestamp_ntz"))
-    return c.select("seq", "vehicle_id", lo.alias("lo"), hi.alias("hi"))
+    return c.select("seq", "vehicle_id", F.unix_date(F.to_date("s")).alias("first"), F.unix_date(F.to_date("e")).alias("last"))
+
+
+def _covered(requests: DataFrame, rentals: DataFrame) -> DataFrame:
+    """(seq, vehicle_id, n) for each rental whose days reach over all days of a request.
 
+    A rental lies in at most two buckets of the first power of two above its length, whatever that is. A request looks
+    into the one bucket of each size that holds its earliest day."""
+    low, high = F.least("began", "ended"), F.greatest("began", "ended") - 1
+    spans = rentals.select("vehicle_id", low.alias("low"), high.alias("high")).where("high >= low")
+    spans = spans.withColumn("size", F.length(F.bin(F.col("high") - F.col("low")))).select(
+        "*", F.explode(F.sequence(F.expr("shiftright(low, size)"), F.expr("shiftright(high, size)"))).alias("bucket"))
+    asked = requests.select("seq", "vehicle_id", F.least("first", "last").alias("from"), F.greatest("first", "last").alias("to"),
+                            F.explode(F.sequence(F.lit(1), F.lit(DAY_BITS))).alias("size"))
+    asked = asked.withColumn("bucket", F.expr("shiftright(from, size)"))
+    return asked.join(spans, ["vehicle_id", "size", "bucket"]).where("low <= from AND high >= to").select(
+        "seq", "vehicle_id", F.lit(1).cast("bigint").alias("n"))
 
-def booking_conflicts(ds: Dataset, commands: DataFrame, bucket_seconds: int = WEEK_SECONDS) -> DataFrame:
+
+def booking_conflicts(ds: Dataset, commands: DataFrame) -> DataFrame:
     """For each valid booking request: how many existing rentals of the vehicle (cancelled ones aside; a
     NULL status counts) overlap the requested days, and whether the vehicle is free. Requests do not block
-    each other; rentals with a NULL time never conflict."""
-    req = booking_requests(commands)
+    each other; rentals with a NULL time never conflict.
+
+    The requested days run from 00:00:00 on the first to 23:59:59 on the last. The rentals in the way are those that
+    began before the end, less those that ended by the start. Two kinds of faulty rows need a correction, which looks
+    only at such rows: rentals that end before they start, and requests whose last day is before the first (these
+    conflict with the rentals that reach over all days between)."""
+    asked = booking_requests(commands)
     rentals = ds.rentals.where(
         F.col("vehicle_id").isNotNull() & F.col("rentalStartTime").isNotNull() & F.col("rentalEndTime").isNotNull()
         & F.coalesce(F.lower(F.col("orderStatus")) != "cancelled", F.lit(True))
-    ).select("vehicle_id", F.col("rentalStartTime").alias("s"), F.col("rentalEndTime").alias("e"))
-    # Only rentals that can overlap something are spread: an inverted range overlaps a window only if
-    # it lies inside it, which the bucket of its start also catches.
-    r_spread = rentals.withColumn("_b", F.explode(F.sequence(
-        _bucket(F.col("s"), bucket_seconds), F.greatest(_bucket(F.col("s"), bucket_seconds),
-                                                        _bucket(F.col("e"), bucket_seconds)))))
-    # A request whose end date precedes its start date still meets rentals covering the gap; its
-    # buckets run from the earlier bound to the later one.
-    q_spread = req.withColumn("_b", F.explode(F.sequence(
-        _bucket(F.least("lo", "hi"), bucket_seconds), _bucket(F.greatest("lo", "hi"), bucket_seconds))))
-    # Each matching pair is counted in one bucket only: where its overlap begins.
-    meet = F.when(F.col("lo") < F.col("hi"), F.greatest("s", "lo")).otherwise(F.col("hi"))
-    hits = q_spread.join(r_spread, ["vehicle_id", "_b"]).where(
-        (F.col("s") < F.col("hi")) & (F.col("e") > F.col("lo")) & (_bucket(meet, bucket_seconds) == F.col("_b"))
-    ).groupBy("seq").agg(F.count(F.lit(1)).alias("_n"))
-    out = req.join(hits, "seq", "left").select(
-        "seq", "vehicle_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("conflicts"))
-    return out.withColumn("free", F.col("conflicts") == 0)
-
+    ).select(
+        "vehicle_id",
+        # The first day whose 23:59:59 is after the start, and the first whose 00:00:00 is not before the end.
+        F.unix_date(F.to_date(F.timestamp_add("SECOND", F.lit(1), F.col("rentalStartTime")))).alias("began"),
+        (F.unix_date(F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("rentalEndTime")))) + 1).alias("ended"))
+
+    def by_day(df: DataFrame, start: str, end: str, counted: int) -> DataFrame:
+        day = F.explode(F.array(*(F.struct(F.col(c).alias("day"), F.lit(counted * (c == start)).alias("starts"),
+                                           F.lit(counted * (c == end)).alias("ends")) for c in (start, end))))
+        return df.select("vehicle_id", day.alias("d")).select("vehicle_id", "d.*")
+
+    # A vehicle has one row per day at most, so its running counts stay small however many rentals it has.
+    days = by_day(rentals, "began", "ended", 1).unionAll(by_day(asked, "first", "last", 0)).groupBy("vehicle_id", "day").agg(
+        F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    so_far = Window.partitionBy("vehicle_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.select("vehicle_id", "day", F.sum("starts").over(so_far).alias("begun"), F.sum("ends").over(so_far).alias("over"))
+
+    backward = F.col("last") < F.col("first")
+    ends = asked.select("seq", "vehicle_id", backward.alias("backward"), F.explode(F.array(
+        F.struct(F.col("last").alias("day"), F.lit(True).alias("is_last")),
+        F.struct(F.col("first").alias("day"), F.lit(False).alias("is_last")))).alias("d")).select("seq", "vehicle_id", "backward", "d.*")
+    counts = ends.join(totals, ["vehicle_id", "day"]).select("seq", "vehicle_id", F.when(F.col("backward"), 0).when(
+        F.col("is_last"), F.col("begun")).otherwise(-F.col("over")).alias("n"))
+
+    faulty = rentals.where("ended < began")
+    near_faulty = asked.where(~backward).join(faulty.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
+    parts = counts.unionByName(_covered(near_faulty, faulty)).unionByName(_covered(asked.where(backward), rentals.where("began <= ended")))
+    return parts.groupBy("seq", "vehicle_id").agg(F.sum("n").alias("conflicts")).withColumn("free", F.col("conflicts") == 0)
 
 
 def _int_sql(text: str) -> str:

@@ -155,6 +155,43 @@ def test_overlaps_with_mixed_lengths_match_brute_force(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_booking_conflicts_with_reversed_and_endless_ranges_match_brute_force(spark):
+    import json
+    import random
+
+    from fleetspark.operators import conflicts
+    from fleetspark.sources.commands import read_commands
+
+    rnd = random.Random(11)
+    day, second = dt.timedelta(days=1), dt.timedelta(seconds=1)
+
+    def moment():
+        return T(2024, 1, 1) + rnd.randrange(40) * day + rnd.choice(
+            [0 * second, second, 43200 * second, 86398 * second, 86399 * second, 86399.5 * second])
+
+    rentals = []
+    for i in range(1, 300):
+        s, e = moment(), rnd.choice([moment(), moment(), T(9999, 12, 30)])
+        # One in five stays as it is, even if it ends before it starts.
+        s, e = (s, e) if i % 5 == 0 else (min(s, e), max(s, e))
+        rentals.append(rental(i, rnd.choice([1, 1, 2, 3]), s, e, status=rnd.choice(["pending", "Cancelled", None])))
+    asked = []
+    for seq in range(1, 120):
+        asked.append((seq, rnd.choice([1, 2, 3, 4]), moment(), rnd.choice([moment(), moment(), moment(), T(9999, 12, 30)])))
+    # Requests made up for this test.
+    log = [(seq, T(2024, 1, 1), "POST", "/rent", json.dumps({
+        "vehicle_id": v, "user_id": 1, "rentalStartTime": s.isoformat(), "rentalEndTime": e.isoformat(),
+        "pickupLocation": "A", "dropoffLocation": "B"})) for seq, v, s, e in asked]
+    want = {}
+    for seq, v, s, e in asked:
+        lo, hi = dt.datetime.combine(s.date(), dt.time()), dt.datetime.combine(e.date(), dt.time(23, 59, 59))
+        n = sum(r[1] == v and (r[8] or "").lower() != "cancelled" and r[3] < hi and r[4] > lo for r in rentals)
+        want[seq] = (v, n, n == 0)
+    commands = read_commands(spark.createDataFrame(log, "seq bigint, ts timestamp_ntz, method string, route string, body string"))
+    got = {r[0]: tuple(r)[1:] for r in conflicts.booking_conflicts(make(spark, rentals=rentals), commands).collect()}
+    assert got == want and any(e < s for _, _, s, e in asked)
+
+
 def test_request_bodies_must_be_one_json_object(spark):
     from pyspark.sql import functions as F
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from fleetspark.sqltext import named_columns
 from fleetspark import schema
 from fleetspark.dataset import Dataset
 from fleetspark.functions.text import strip
+from fleetspark.plans.outputs import materialize
 from fleetspark.sources.commands import COMMANDS_SQL_CTE, field, has, valid_commands, valid_commands_sql
 
 # An address shaped like local@domain.tld: one '@', no white space, a dot after the '@' with text around it.
@@ -72,13 +75,23 @@ def _key_text(table: str) -> Column:
     return F.concat_ws(":", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
 
 
+def _references(ds: Dataset, table: str) -> DataFrame:
+    """Each non-NULL foreign key of each row of a table, with the rule that it breaks if its parent is missing."""
+    keys = F.explode(F.array(*(
+        F.struct(F.lit("orphan_" + column).alias("rule"), F.lit(parent).alias("parent"), F.col(column).alias("value"))
+        for child, column, parent, _ in schema.FOREIGN_KEYS if child == table)))
+    return ds.table(table).select(F.lit(table).alias("table_name"), _key_text(table).alias("key_value"), keys.alias("k")).select(
+        "table_name", "key_value", "k.*").where("value IS NOT NULL")
+
+
 def check_constraints(ds: Dataset) -> DataFrame:
     """One row (table_name, key_value, rule) per violated constraint of the relational schema: duplicate or
     NULL keys, orphaned non-NULL foreign keys, NULL in a NOT NULL column, and text longer than its declared
     length. Empty for a clean snapshot.
 
-    Orphans are found on the distinct foreign-key values first (partial aggregation removes skew from hot
-    keys), anti-joined to the parent keys; only the few orphan values are joined back to the rows.
+    Orphans are found on the distinct foreign-key values of all tables at once (partial aggregation removes skew
+    from hot keys). The values without a parent are written out before the rows are looked up by them, so Spark
+    knows how few they are, or else can split a value that many rows hold.
     """
     parts: list[DataFrame] = []
 
@@ -102,12 +115,11 @@ def check_constraints(ds: Dataset) -> DataFrame:
         row_rules = df.where(F.size(broken) > 0).select(
             F.lit(table).alias("table_name"), _key_text(table).alias("key_value"), F.explode(broken).alias("rule"))
         parts.append(row_rules)
-    for table, column, parent, parent_key in schema.FOREIGN_KEYS:
-        child = ds.table(table)
-        values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_v")).distinct()
-        orphans = values.join(ds.table(parent).select(F.col(parent_key).alias("_v")), "_v", "left_anti")
-        rows = child.join(orphans, child[column] == orphans["_v"], "left_semi")
-        parts.append(violations(table, rows, "orphan_" + column))
+    used = reduce(DataFrame.unionAll, [_references(ds, table) for table in dict.fromkeys(k[0] for k in schema.FOREIGN_KEYS)])
+    held = reduce(DataFrame.unionAll, [ds.table(parent).select(F.lit(parent).alias("parent"), F.col(key).alias("value"))
+                                       for parent, key in dict.fromkeys(k[2:] for k in schema.FOREIGN_KEYS)])
+    orphans = materialize(used.select("parent", "value").distinct().join(held, ["parent", "value"], "left_anti"), "orphans")
+    parts.append(used.join(orphans, ["parent", "value"], "left_semi").select("table_name", "key_value", "rule"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -25,8 +25,10 @@ class Dataset:
     rental_insurances: DataFrame
     payments: DataFrame
     command_log: DataFrame | None = None
-    # Where each table was read from, so a new snapshot can refer to tables it did not change.
+    # The (path, format) pairs each table was read from, so a new snapshot can refer to what it did not change.
     locations: dict | None = None
+    # What happened to tables since they were read: the rows appended to each, or None if it was replaced.
+    changes: dict | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -40,7 +42,19 @@ class Dataset:
 
     def replace(self, **tables: DataFrame) -> Dataset:
         """A new snapshot with some tables swapped."""
-        return dataclasses.replace(self, **tables)
+        return dataclasses.replace(self, **tables, changes=(self.changes or {}) | dict.fromkeys(tables))
+
+    def append(self, **rows: DataFrame) -> Dataset:
+        """A new snapshot with rows added to some tables, whose other rows stay as they are."""
+        changes, tables = dict(self.changes or {}), {}
+        for name, new in rows.items():
+            new = new.select([F.col(f.name).cast(f.dataType) for f in schema.ALL_TABLES[name].fields])
+            tables[name] = self.table(name).unionByName(new)
+            if name not in changes:
+                changes[name] = new
+            elif changes[name] is not None:
+                changes[name] = changes[name].unionByName(new)
+        return dataclasses.replace(self, **tables, changes=changes)
 
     def relational(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in schema.RELATIONAL_TABLES}
@@ -79,5 +93,5 @@ def load_dataset(spark: SparkSession, root: str, fmt: str = "parquet", with_log:
     """Lazily read a snapshot folder holding one file set per table."""
     tables = {name: read_table(spark, root, name, fmt) for name in schema.RELATIONAL_TABLES}
     log = read_table(spark, root, "command_log", fmt) if with_log else None
-    locations = {name: (table_path(root, name, fmt), fmt) for name in schema.RELATIONAL_TABLES}
+    locations = {name: [(table_path(root, name, fmt), fmt)] for name in schema.RELATIONAL_TABLES}
     return Dataset(**tables, command_log=log, locations=locations)

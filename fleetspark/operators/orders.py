@@ -67,19 +67,18 @@ def register_users(ds: Dataset, commands: DataFrame):
         "seq", "renter_id", "user_id")
     new_owners = assign_keys(ds.owners, "owner_id", acc.where(eq_exact(F.col("userType"), "owner"))).select(
         "seq", "owner_id", "user_id")
-    users = ds.users.unionByName(new_users)
-    renters = ds.renters.unionByName(new_renters.select(
+    renters = new_renters.select(
         "renter_id", "user_id", F.lit(5.0).cast("decimal(2,1)").alias("rating"),
-        F.lit(0).cast("decimal(10,2)").alias("balance")))
-    owners = ds.owners.unionByName(new_owners.select(
+        F.lit(0).cast("decimal(10,2)").alias("balance"))
+    owners = new_owners.select(
         "owner_id", "user_id", F.lit(5.0).cast("decimal(2,1)").alias("rating"),
-        F.lit("pending").alias("verificationStatus")))
+        F.lit("pending").alias("verificationStatus"))
     profiles = new_renters.select("seq", F.col("renter_id").alias("profile_id")).unionByName(
         new_owners.select("seq", F.col("owner_id").alias("profile_id")))
     out = c.join(acc.select("seq", "user_id"), "seq", "left").join(profiles, "seq", "left").select(
         "seq", F.col("_reason").isNull().alias("accepted"), F.col("_reason").alias("reason"), "user_id",
         "profile_id")
-    return ds.replace(users=users, renters=renters, owners=owners), out
+    return ds.append(users=new_users, renters=renters, owners=owners), out
 
 
 # Vehicle listing ---------------------------------------------------------------------------------------
@@ -117,7 +116,7 @@ def create_vehicles(ds: Dataset, commands: DataFrame):
     out = c.join(acc.select("seq", "vehicle_id"), "seq", "left").select(
         "seq", F.col("_reason").isNull().alias("accepted"), F.col("_reason").alias("reason"), "vehicle_id",
         "owner_id")
-    return ds.replace(vehicles=ds.vehicles.unionByName(new)), out
+    return ds.append(vehicles=new), out
 
 
 # Account deletion --------------------------------------------------------------------------------------
@@ -247,8 +246,7 @@ def book_rentals(ds: Dataset, commands: DataFrame):
     out = c.join(acc.select("seq", "rental_id"), "seq", "left").select(
         "seq", F.col("_reason").isNull().alias("accepted"), F.col("_reason").alias("reason"), "rental_id",
         F.when(F.col("_reason").isNull(), F.col("_total")).alias("totalAmount"))
-    return ds.replace(rentals=ds.rentals.unionByName(new),
-                      vehicles=free_vehicles(ds.vehicles, rented, status="rented")), out
+    return ds.append(rentals=new).replace(vehicles=free_vehicles(ds.vehicles, rented, status="rented")), out
 
 
 # The order state machine: pay, return, cancel, extend ---------------------------------------------------
@@ -387,7 +385,6 @@ def run_order_log(ds: Dataset, commands: DataFrame, kinds=ORDER_KINDS, fanout: i
             epoch_seconds(F.col("ts")).cast("string"))).alias("TransactionNumber"),
         F.when(kind == "pay", F.lit("paid")).otherwise(F.lit("pending")).alias("paymentStatus"))
     pays = assign_keys(ds.payments, "payment_id", pays).checkpoint()
-    payments = ds.payments.unionByName(pays.drop("seq"))
     c = c.join(pays.select("seq", "payment_id"), "seq", "left")
     # Last writes per rental.
     acc = c.where(F.col("_reason").isNull())
@@ -410,7 +407,7 @@ def run_order_log(ds: Dataset, commands: DataFrame, kinds=ORDER_KINDS, fanout: i
                                 list(values))
     freed = acc.where(kind.isin("return", "cancel")).select(F.col("_rvehicle").alias("vehicle_id"))
     vehicles = free_vehicles(ds.vehicles, freed)
-    return ds.replace(rentals=rentals, vehicles=vehicles, payments=payments), c
+    return ds.replace(rentals=rentals, vehicles=vehicles).append(payments=pays.drop("seq")), c
 
 
 def _basic(c: DataFrame) -> DataFrame:

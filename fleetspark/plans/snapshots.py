@@ -1,7 +1,8 @@
 """Snapshot folders: a set of tables written together and marked complete last.
 
 A snapshot folder holds versions. Each version writes the tables a job changed into its own sub-folder and
-then a small manifest naming the location of every table, so unchanged tables are referred to, not copied.
+then a small manifest naming the files of every table, so unchanged tables are referred to, not copied. A table
+that only gained rows keeps its files, and just the new rows are written beside them.
 The manifest is written last: a version without one is unfinished and never read. The newest manifest is
 the folder's current snapshot, so replacing a snapshot only adds files; nothing is updated in place or
 deleted.
@@ -12,8 +13,9 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -29,7 +31,8 @@ WRITE_ORDER = {"rentals": ["rentalStartTime"]}
 
 def write_snapshot(ds: Dataset, folder: str, changed: set[str] | None = None) -> dict:
     """Write a new version under ``folder``: the ``changed`` tables (all when None, or when a table's
-    source is unknown), then its manifest. Returns the manifest."""
+    source is unknown), then its manifest. Of a table that only had rows appended, those rows are written.
+    Returns the manifest."""
     spark = ds.spark
     folder = folder.rstrip("/")
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -38,11 +41,12 @@ def write_snapshot(ds: Dataset, folder: str, changed: set[str] | None = None) ->
     for name in schema.RELATIONAL_TABLES:
         if changed is None or name in changed or name not in known:
             path = f"{folder}/{version}/{name}.parquet"
-            df = ds.table(name)
+            appended = (ds.changes or {}).get(name) if name in known else None
+            df = ds.table(name) if appended is None else appended
             if name in WRITE_ORDER:
                 df = df.sortWithinPartitions(*WRITE_ORDER[name])
             df.write.mode("errorifexists").parquet(path)
-            tables[name] = [path, "parquet"]
+            tables[name] = [*([] if appended is None else known[name]), (path, "parquet")]
         else:
             tables[name] = list(known[name])
     manifest = {"version": version, "tables": tables}
@@ -68,7 +72,6 @@ def read_snapshot(spark: SparkSession, folder: str) -> Dataset:
     if manifest is None:
         raise FileNotFoundError(f"no complete snapshot in {folder}")
     tables = {}
-    for name, (path, fmt) in manifest["tables"].items():
-        root = path.rpartition("/")[0]
-        tables[name] = read_table(spark, root, name, fmt)
-    return Dataset(**tables, locations={k: tuple(v) for k, v in manifest["tables"].items()})
+    for name, files in manifest["tables"].items():
+        tables[name] = reduce(DataFrame.unionAll, [read_table(spark, path.rpartition("/")[0], name, fmt) for path, fmt in files])
+    return Dataset(**tables, locations=manifest["tables"])

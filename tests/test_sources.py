@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 
 from fleetspark import schema
 from fleetspark.dataset import load_dataset
-from fleetspark.operators import views
-from fleetspark.plans.snapshots import read_manifest, read_snapshot
+from fleetspark.operators import orders, views
+from fleetspark.plans.snapshots import read_manifest, read_snapshot, write_snapshot
 from fleetspark.sources import exports, tables
 from fleetspark.sources.commands import read_commands
 from fleetspark.streaming import intake
@@ -93,6 +93,31 @@ def test_init_dataset_skips_then_replaces(spark, sf001):
     assert _sorted(back.rentals) == _sorted(ds.rentals)
 
 
+def test_appended_rows_are_written_beside_the_old_files(spark, sf001):
+    ds = load_dataset(spark, sf001)
+    log = read_commands(ds.command_log)
+    target = _scratch() + "/appended"
+    paid, _ = orders.apply_payments(ds, log)
+    write_snapshot(paid, target, {"rentals", "payments"})
+    first = read_snapshot(spark, target)
+    assert first.locations["payments"][0][0] == f"{sf001}/payments.parquet" and len(first.locations["payments"]) == 2
+    assert len(first.locations["rentals"]) == 1 and first.locations["rentals"][0][0].startswith(target)
+    assert _sorted(first.payments) == _sorted(paid.payments) and _sorted(first.rentals) == _sorted(paid.rentals)
+    added = spark.read.parquet(first.locations["payments"][1][0]).count()
+    assert 0 < added == first.payments.count() - ds.payments.count()
+
+    joined, _ = orders.register_users(first, log)
+    write_snapshot(joined, target, {"users", "renters", "owners"})
+    second = read_snapshot(spark, target)
+    for name in ("users", "renters", "owners", "payments"):
+        assert len(second.locations[name]) == 2 and _sorted(second.table(name)) == _sorted(joined.table(name))
+
+    # Rows appended after other changes don't hide those.
+    changed = ds.replace(users=ds.users.where("user_id > 1")).append(users=ds.users.where("user_id = 2"))
+    write_snapshot(changed, target, {"users"})
+    assert _sorted(read_snapshot(spark, target).users) == _sorted(changed.users)
+
+
 def test_unfinished_snapshot_is_not_complete(spark, sf001):
     ds = load_dataset(spark, sf001)
     target = _scratch() + "/partial"

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetspark import schema
 
@@ -78,13 +79,26 @@ CSV_TABLE_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "null
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table with its declared schema. CSV and JSON are read permissively; see ``sources.tables``
-    for the reader that also reports values that do not cast."""
-    reader = spark.read.schema(schema.ALL_TABLES[name])
+def read_text_table(spark: SparkSession, root: str, name: str, fmt: str) -> DataFrame:
+    """A CSV or JSON table with every column as the text it holds."""
+    reader = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.ALL_TABLES[name].fields]))
     if fmt == "csv":
         reader = reader.options(**CSV_TABLE_OPTIONS)
-    df = reader.format(fmt).load(table_path(root, name, fmt))
+    return reader.format(fmt).load(table_path(root, name, fmt))
+
+
+def typed(column: str, data_type: T.DataType) -> Column:
+    """A text column as another type: spaces around a value don't matter, and what does not cast is NULL."""
+    return F.col(column) if isinstance(data_type, T.StringType) else F.trim(column).try_cast(data_type)
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table with its declared schema. CSV and JSON values that do not cast become NULL; see
+    ``sources.tables`` for the reader that also reports them."""
+    if fmt != "parquet":
+        return read_text_table(spark, root, name, fmt).select([
+            typed(f.name, f.dataType).alias(f.name) for f in schema.ALL_TABLES[name].fields])
+    df = spark.read.schema(schema.ALL_TABLES[name]).parquet(table_path(root, name))
     # Non-nullable key fields in the schema are a statement of intent; the file decides actual nulls.
     return df.select([F.col(f.name) for f in schema.ALL_TABLES[name].fields])
 

@@ -2,49 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark import schema
-from fleetspark.dataset import CSV_TABLE_OPTIONS, Dataset, load_dataset, read_table, table_path
+from fleetspark.dataset import CSV_TABLE_OPTIONS, Dataset, load_dataset, read_table, read_text_table, table_path, typed
 from fleetspark.plans.snapshots import read_manifest, read_snapshot, write_snapshot
 
 
-def _text_table(spark: SparkSession, root: str, name: str, fmt: str) -> DataFrame:
-    """The table with every column read as text, to find values that do not cast."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.ALL_TABLES[name].fields])
-    reader = spark.read.schema(text_schema)
-    if fmt == "csv":
-        reader = reader.options(**CSV_TABLE_OPTIONS)
-    return reader.format(fmt).load(table_path(root, name, fmt))
+# Dates and times that a cast keeps whole. It would drop a time zone, digits below a microsecond, or a date's time.
+DATE_SHAPE = r"^\d{4,}-\d{1,2}-\d{1,2}\z"
+TIME_SHAPE = r"^\d{4,}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,6})?)?)?\z"
+
+
+def _misread(field: T.StructField) -> Column:
+    """Whether a value's text does not cast to its column's type, or only to another value."""
+    text, value = F.trim(field.name), typed(field.name, field.dataType)
+    kept = F.lit(True)
+    if isinstance(field.dataType, T.DecimalType):
+        kept = text.try_cast("decimal(38,18)") == value
+    elif isinstance(field.dataType, T.DateType):
+        kept = text.rlike(DATE_SHAPE)
+    elif isinstance(field.dataType, T.TimestampNTZType):
+        kept = text.rlike(TIME_SHAPE)
+    return F.col(field.name).isNotNull() & ~F.coalesce(value.isNotNull() & kept, F.lit(False))
 
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Read every table of a folder with its fixed schema. Returns (per-table row and column counts,
-    values that do not cast to their column type as (table_name, column_name, value)). Parquet files carry
-    their types, so only CSV and JSON can hold such values."""
-    counts, bad = [], []
+    values that their column's type cannot hold as they are, as (table_name, column_name, value)). Parquet files
+    carry their types, so only CSV and JSON can hold such values."""
+    counts = []
+    bad_values = spark.createDataFrame([], "table_name string, column_name string, value string")
     for name, sch in schema.ALL_TABLES.items():
         df = read_table(spark, root, name, fmt)
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(sch.fields)).alias("column_count")))
         if fmt != "parquet":
-            text = _text_table(spark, root, name, fmt)
-            for f in sch.fields:
-                if isinstance(f.dataType, T.StringType):
-                    continue
-                c = F.col(f.name)
-                fails = c.isNotNull() & F.trim(c).try_cast(f.dataType).isNull()
-                bad.append(text.where(fails).select(F.lit(name).alias("table_name"),
-                                                    F.lit(f.name).alias("column_name"), c.alias("value")))
+            # All columns of a table are checked in one scan.
+            misread = F.array_compact(F.array(*(
+                F.when(_misread(f), F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("value")))
+                for f in sch.fields if not isinstance(f.dataType, T.StringType))))
+            bad_values = bad_values.unionByName(read_text_table(spark, root, name, fmt).select(
+                F.lit(name).alias("table_name"), F.explode(misread).alias("v")).select("table_name", "v.*"))
     report = counts[0]
     for c in counts[1:]:
         report = report.unionByName(c)
-    empty = spark.createDataFrame([], "table_name string, column_name string, value string")
-    bad_values = empty
-    for b in bad:
-        bad_values = bad_values.unionByName(b)
     return report, bad_values
 
 

@@ -56,6 +56,26 @@ def test_csv_cast_failures_are_reported(spark):
                                                        ("users", "user_id", "two")]
 
 
+def test_values_are_read_exactly_or_reported(spark):
+    # Made-up payments: padded, with too many decimals, with a time zone.
+    rows = [("1", " 5.00", "2024-01-01T10:00:00"), (" 2 ", "12.345", "2024-01-01 10:00:00.5"),
+            ("3", "12.340", "2024-01-01T10:00:00+08:00"), ("4.5", "NaN", "2024-01-01")]
+    fields = {"payment_id": 0, "paymentAmount": 1, "paymentTime": 2}
+    for fmt in ("csv", "json"):
+        root = _scratch() + "/tables"
+        for name, sch in schema.ALL_TABLES.items():
+            text = ", ".join(f"`{f.name}` string" for f in sch.fields)
+            data = [tuple(r[fields[f.name]] if f.name in fields else None for f in sch.fields) for r in rows]
+            spark.createDataFrame(data if name == "payments" else [], text).write.format(fmt).options(
+                header=True, nullValue="\\N", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).save(f"{root}/{name}.{fmt}")
+        _, bad = tables.load_tables(spark, root, fmt)
+        assert sorted(tuple(r)[1:] for r in bad.collect()) == [
+            ("paymentAmount", "12.345"), ("paymentAmount", "NaN"), ("paymentTime", "2024-01-01T10:00:00+08:00"), ("payment_id", "4.5")]
+        read = load_dataset(spark, root, fmt).payments.where("payment_id <= 2").orderBy("payment_id")
+        assert [(r[0], str(r[1]), r[2]) for r in read.select("payment_id", "paymentAmount", "paymentTime").collect()] == [
+            (1, "5.00", dt.datetime(2024, 1, 1, 10)), (2, "12.35", dt.datetime(2024, 1, 1, 10, 0, 0, 500000))]
+
+
 def test_users_csv_reads_back_with_python_csv(spark, odd):
     ds = load_dataset(spark, odd)
     out = exports.export_users_csv(ds, _scratch() + "/users")

@@ -18,6 +18,7 @@ from fleetspark.dataset import Dataset
 from fleetspark.functions.timeparse import iso_datetime_sql, parse_iso_datetime, to_whole_seconds
 from fleetspark.functions.text import eq_exact
 from fleetspark.operators.views import owner_of_user
+from fleetspark.plans.outputs import materialize
 from fleetspark.sources.commands import COMMANDS_SQL_CTE, field, has, int_field, valid_commands, valid_commands_sql
 
 
@@ -193,7 +194,9 @@ def _typed_field(name: str) -> Column:
 
 def _owned(ds: Dataset, cmds: DataFrame) -> DataFrame:
     """Adds _owner (lowest owner profile of the route's user) and _owns (the vehicle belongs to it)."""
-    owners = owner_of_user(ds).select(F.col("user_id").alias("path_user_id"), F.col("owner_id").alias("_owner"))
+    # Written out, so that Spark can split the requests of an owner who sends a large share of them.
+    owners = materialize(owner_of_user(ds).select(
+        F.col("user_id").alias("path_user_id"), F.col("owner_id").alias("_owner")), "owner-profiles")
     v = ds.vehicles.select(F.col("vehicle_id").alias("path_id"), F.col("owner_id").alias("_vowner"))
     return cmds.join(owners, "path_user_id", "left").join(v, "path_id", "left").withColumn(
         "_owns", F.coalesce(F.col("_vowner") == F.col("_owner"), F.lit(False)))

@@ -11,6 +11,9 @@ whole key in one task:
   ``functions.scan``;
 * the interleaved order log runs as a small state machine whose transitions are composed by the same scan.
 
+Some users and vehicles get a large share of all requests. What such requests are joined with by user or vehicle is
+written out first where it is an aggregate: Spark then shuffles it by itself and can split a hot key over many tasks.
+
 New ids come from ``keys.assign_keys``: consecutive above the table's maximum, in ``seq`` order.
 """
 
@@ -28,6 +31,7 @@ from fleetspark.functions.timeparse import (billed_days, epoch_seconds, iso_date
 from fleetspark.operators.edits import apply_last_writes, free_vehicles, last_accepted
 from fleetspark.operators.keys import assign_keys
 from fleetspark.operators.views import owner_of_user, renter_of_user
+from fleetspark.plans.outputs import materialize
 from fleetspark.sources.commands import (COMMANDS_SQL_CTE, blank, field, has, int_field, valid_commands,
                                          valid_commands_sql)
 
@@ -91,7 +95,8 @@ def create_vehicles(ds: Dataset, commands: DataFrame):
     Required fields must be present and non-empty; year and seats must be integers and the price must fit
     DECIMAL(10,2). Status defaults to 'available' and verification to 'pending' when absent."""
     c = valid_commands(commands, "create_vehicle").select("seq", "ts", "fields", "path_user_id")
-    c = c.join(owner_of_user(ds).select(F.col("user_id").alias("path_user_id"), "owner_id"), "path_user_id", "left")
+    owners = materialize(owner_of_user(ds).select(F.col("user_id").alias("path_user_id"), "owner_id"), "owner-profiles")
+    c = c.join(owners, "path_user_id", "left")
     year, seats = int_field("year"), int_field("seatNum")
     price = F.trim(field("dailyPrice")).try_cast("decimal(10,2)")
     missing = _null("string")
@@ -212,7 +217,8 @@ def book_rentals(ds: Dataset, commands: DataFrame):
         parse_iso_datetime(field("rentalStartTime")).alias("_s"), parse_iso_datetime(field("rentalEndTime")).alias("_e"),
         field("pickupLocation").alias("pickupLocation"), field("dropoffLocation").alias("dropoffLocation"),
         int_field("insurance_id").alias("_plan"))
-    c = c.join(renter_of_user(ds).select(F.col("user_id").alias("_user"), "renter_id"), "_user", "left")
+    renters = materialize(renter_of_user(ds).select(F.col("user_id").alias("_user"), "renter_id"), "renter-profiles")
+    c = c.join(renters, "_user", "left")
     v = ds.vehicles.select("vehicle_id", F.col("status").alias("_vstatus"), F.col("dailyPrice").alias("_price"),
                            F.lit(True).alias("_vexists"))
     plans = ds.insurances.select(F.col("insurance_id").alias("_plan"), F.col("fee").alias("_fee"),
@@ -224,10 +230,10 @@ def book_rentals(ds: Dataset, commands: DataFrame):
     post = (F.when(F.col("_s").isNull() | F.col("_e").isNull(), F.lit("bad_time"))
             .when(wants_plan & F.col("_pexists").isNull(), F.lit("unknown_insurance")))
     available = F.coalesce(F.lower(F.col("_vstatus")) == "available", F.lit(False))
-    c = c.withColumn("_pre", pre).withColumn("_post", post).withColumn("_available", available)
+    c = materialize(c.withColumn("_pre", pre).withColumn("_post", post).withColumn("_available", available), "bookings")
     winners = c.where(F.col("_pre").isNull() & F.col("_post").isNull() & F.col("_available")).groupBy(
         "vehicle_id").agg(F.min("seq").alias("_won"))
-    c = c.join(winners, "vehicle_id", "left")
+    c = c.join(materialize(winners, "first-bookings"), "vehicle_id", "left")
     taken = ~F.col("_available") | F.coalesce(F.col("seq") > F.col("_won"), F.lit(False))
     reason = F.coalesce(F.col("_pre"), F.when(taken, F.lit("vehicle_unavailable")), F.col("_post"))
     c = c.withColumn("_reason", reason)
@@ -313,10 +319,10 @@ def _order_requests(ds: Dataset, commands: DataFrame, kinds) -> DataFrame:
                           _state_index(F.col("orderStatus"), F.col("paymentStatus")).alias("_init"),
                           F.lit(True).alias("_rexists"))
     c = c.join(r, "rental_id", "left")
-    c = c.join(ds.vehicles.select(F.col("vehicle_id").alias("_rvehicle"), F.lit(True).alias("_vexists")).distinct(),
-               "_rvehicle", "left")
-    c = c.join(renter_of_user(ds).select(F.col("user_id").alias("_user"), F.col("renter_id").alias("_renter")),
-               "_user", "left")
+    vehicles = ds.vehicles.select(F.col("vehicle_id").alias("_rvehicle"), F.lit(True).alias("_vexists")).distinct()
+    renters = renter_of_user(ds).select(F.col("user_id").alias("_user"), F.col("renter_id").alias("_renter"))
+    c = c.join(materialize(vehicles, "vehicle-ids"), "_rvehicle", "left")
+    c = c.join(materialize(renters, "renter-profiles"), "_user", "left")
     c = c.join(ds.insurances.select(F.col("insurance_id").alias("_rplan"), F.col("fee").alias("_fee")), "_rplan",
                "left")
     kind = F.col("kind")

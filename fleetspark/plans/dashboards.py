@@ -60,11 +60,12 @@ def refresh_admin_reports(ds: Dataset, target: str, as_of=DEFAULT_AS_OF) -> Data
 def read_admin_reports(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The current set of report tables of a refresh folder."""
     try:
-        rows = spark.read.text(f"{target.rstrip('/')}/_manifests/*").collect()
+        # Versions sort by time, so only the newest manifest leaves the executors.
+        newest = spark.read.text(f"{target.rstrip('/')}/_manifests/*").agg(
+            F.max_by("value", F.get_json_object("value", "$.version"))).first()[0]
     except AnalysisException:
         return {}
-    latest = max((json.loads(r[0]) for r in rows), key=lambda m: m["version"])
-    return {name: spark.read.parquet(path) for name, path in latest["reports"].items()}
+    return {name: spark.read.parquet(path) for name, path in json.loads(newest)["reports"].items()} if newest else {}
 
 
 def renter_dashboard(ds: Dataset, as_of=DEFAULT_AS_OF, recent: int = 5) -> DataFrame:

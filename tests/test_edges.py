@@ -192,6 +192,20 @@ def test_booking_conflicts_with_reversed_and_endless_ranges_match_brute_force(sp
     assert got == want and any(e < s for _, _, s, e in asked)
 
 
+def test_readers_switch_to_refreshed_reports_together(spark, tmp_path):
+    from fleetspark.plans.dashboards import ADMIN_REPORTS, read_admin_reports, refresh_admin_reports
+
+    target = str(tmp_path / "reports")
+    assert read_admin_reports(spark, target) == {}
+    for n in (1, 2):
+        ds = make(spark, vehicles=[vehicle(i) for i in range(n)])
+        refresh_admin_reports(ds, target)
+        current = read_admin_reports(spark, target)
+        assert set(current) == set(ADMIN_REPORTS)
+        assert sum(r["count"] for r in current["vehicle_status_stats"].collect()) == n
+        assert len({df.inputFiles()[0].rsplit("/", 2)[0] for df in current.values() if df.inputFiles()}) == 1
+
+
 def test_request_bodies_must_be_one_json_object(spark):
     from pyspark.sql import functions as F
 

@@ -1,7 +1,7 @@
 """Extract the main text of web pages from the distribution of text over their lines.
 
 Markup is stripped and every block element becomes a line. Text lengths are summed over a sliding window of lines:
-the main text begins where the sum surges and ends where it dives. Menus, forms, adverts and other parts that the
+the main text begins where the sum first surges and ends where it last dives. Menus, forms, adverts and other parts that the
 page itself marks as such carry no text, links weigh nothing, and lines inside an article element weigh enough to
 stay together however short they are.
 """
@@ -118,20 +118,24 @@ def page_lines(page: str) -> list[tuple[str, int]]:
 
 
 def main_text(page: str) -> str:
-    """The blocks between the surge and the dive of the richest stretch of a page, joined by line feeds."""
+    """The blocks from the first surge to the last dive of a page, joined by line feeds.
+
+    Short list items or table cells part the stretches of one article, so all stretches count, and what lies between them.
+    """
     lines = page_lines(page)
     weights = [w for _, w in lines]
     sums = [sum(weights[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1]) for i in range(len(weights))]
-    best, best_weight, start = (0, len(lines)), -1, None
+    stretches, start = [], None
     for i, total in enumerate([*sums, 0]):
         if total >= DIVE and start is None:
             start = i
         elif total < DIVE and start is not None:
-            if max(sums[start:i]) >= SURGE and (weight := sum(weights[start:i])) > best_weight:
-                best, best_weight = (start, i), weight
+            if max(sums[start:i]) >= SURGE:
+                stretches.append((start, i))
             start = None
-    first, last = best
-    if best_weight >= 0:
+    first, last = 0, len(lines)
+    if stretches:
+        first, last = stretches[0][0], stretches[-1][1]
         # The window reaches over the ends: lines of nothing but links there are not part of the text.
         while first < last and not weights[first]:
             first += 1

@@ -207,6 +207,16 @@ def test_main_text_leaves_the_rest_of_a_page():
     assert extraction.main_text("") == ""
 
 
+@pytest.mark.parametrize("middle", [
+    "<ul><li>one</li><li>two</li><li>three</li><li>four</li></ul>", "<table><tr><td>1</td><td>2</td><td>3</td><td>4</td></tr></table>",
+    "<ul><li><a href=a>First link</a></li><li><a href=b>Second link</a></li><li><a href=c>Third link</a></li></ul>"])
+def test_main_text_goes_on_after_short_blocks(middle):
+    blocks = ["A paragraph before the list that is long enough to count as text, whatever stands around it.",
+              *re.findall(r">([^<>]+)<", middle),
+              "A paragraph after the list, which is longer than the one before it and so would be the heavier part of this page."]
+    assert extraction.main_text(f"<body><p>{blocks[0]}</p>{middle}<p>{blocks[-1]}</p></body>") == "\n".join(blocks)
+
+
 def test_licence_phrases_and_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only") == ({"mit", "gpl"}, 0.25)
     assert licenses.evaluate("(MIT AND GPL-3.0+) OR Apache-2.0") == ({"mit", "gpl", "apache"}, 0.25)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,10 @@ ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form
 NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
          "comments", "consent", "cookie", "cookies", "discussion", "disqus", "footer", "header", "masthead", "menu", "modal",
          "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "related",
-         "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar",
-         "widget"}
+         "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
 PREFIXES = {"has", "is", "no", "with", "without"}
+# With one of these, "sidebar" tells how a container is laid out.
+SIDES = {"left", "right", "both"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "ruby", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr"}
@@ -45,7 +47,7 @@ SELF_CLOSING = {"dd", "dt", "li", "option", "p", "td", "th", "tr"}
 
 
 def set_apart(name: str, attributes: str, in_article: bool) -> bool:
-    """Does the page mark this element as something beside its main text?"""
+    """Is this element beside the main text by its kind or role, or hidden?"""
     if name in APART:
         return not (in_article and name == "header")
     if name in ("html", "body", "main", "article") and not in_article:
@@ -54,20 +56,81 @@ def set_apart(name: str, attributes: str, in_article: bool) -> bool:
         kind, words = kind.lower(), value.strip("\"'").lower().split()
         if kind == "hidden" or (kind == "aria-hidden" and words == ["true"]) or (kind == "role" and ROLES.intersection(words)):
             return True
-        for word in words if kind in ("class", "id") else ():
+    return False
+
+
+def named_apart(name: str, attributes: str, in_article: bool) -> bool:
+    """Does a class name or id of this element suggest that it is beside the main text?"""
+    if name in ("html", "body", "main", "article") and not in_article:
+        return False
+    for kind, value in MARKS.findall(attributes):
+        for word in value.strip("\"'").lower().split() if kind.lower() in ("class", "id") else ():
             parts = [p for p in re.split(r"[-_\d]+", word) if p]
             if parts and parts[0] not in PREFIXES and (parts[0] in NAMES or parts[-1] in NAMES):
-                if not (in_article and "header" in (parts[0], parts[-1])):
+                if not (in_article and "header" in (parts[0], parts[-1])) and not ("sidebar" in parts and SIDES.intersection(parts)):
                     return True
     return False
 
 
+def read_tags(page: str) -> list[tuple[str, str, bool, str]]:
+    """The text before each tag, the tag's name, whether it closes, and its attributes; the last entry has no tag.
+
+    Comments and elements whose content is no text have an empty name.
+    """
+    tags, at = [], 0
+    for tag in TAG.finditer(page):
+        if tag.start() < at:
+            continue
+        text, at = page[at:tag.start()], tag.end()
+        name, closing = (tag[2] or "").lower(), bool(tag[1])
+        if name in RAW and not closing:
+            end = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.IGNORECASE).search(page, at)
+            name, at = "", end.end() if end else len(page)
+        tags.append((text, name, closing, tag[3] or ""))
+    return [*tags, (page[at:], "", False, "")]
+
+
+def main_holders(tags: list[tuple[str, str, bool, str]]) -> list[bool]:
+    """Does the element that each tag opens hold most of the page's unlinked text, or an article, main or h1 element?
+
+    Such an element is no side matter, whatever its class is called. Articles with a telling name of their own, such
+    as single comments, don't count.
+    """
+    last = len(tags) - 1
+    ends, opened = [last] * len(tags), defaultdict(list)
+    for i, (_, name, closing, _) in enumerate(tags):
+        if not closing and name and name not in VOID:
+            opened[name].append(i)
+        elif closing and opened[name]:
+            for k in opened.pop(name) if name in SELF_CLOSING else [opened[name].pop()]:
+                ends[k] = i
+    total = found = articles = links = 0
+    apart_until, before = -1, []
+    for i, (text, name, closing, attributes) in enumerate(tags):
+        if i > apart_until and not links:
+            total += len("".join(text.split()))
+        before.append((total, found))
+        if i <= apart_until:
+            continue
+        if not closing and name not in VOID and name != "head" and set_apart(name, attributes, articles > 0):
+            apart_until = ends[i]
+        elif name in ("article", "main"):
+            articles = max(0, articles + (-1 if closing else 1))
+            found += not closing and not named_apart(name, attributes, True)
+        elif name == "h1":
+            found += not closing
+        elif name == "a":
+            links = 0 if closing else 1
+    return [2 * (before[end][0] - held) > total or before[end][1] > heads for (held, heads), end in zip(before, ends)]
+
+
 def page_lines(page: str) -> list[tuple[str, int]]:
     """The lines of a page in order, each with its weight. Lines that are set apart are left out."""
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    linked = articles = links = at = 0
+    linked = articles = links = 0
     skipped, depth = "", 0
+    tags, holders = read_tags(page), None
 
     def end_line() -> None:
         nonlocal linked
@@ -77,19 +140,11 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         parts.clear()
         linked = 0
 
-    for tag in TAG.finditer(page):
-        if tag.start() < at:
-            continue
+    for i, (text, name, closing, attributes) in enumerate(tags[:-1]):
         if not skipped:
-            parts.append(text := page[at:tag.start()])
+            parts.append(text)
             linked += len(text) if links else 0
-        at = tag.end()
-        if not tag[2]:
-            continue
-        name, closing = tag[2].lower(), bool(tag[1])
-        if name in RAW and not closing:
-            end = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+        if not name:
             continue
         if skipped:
             if name == skipped:
@@ -104,7 +159,11 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             end_line()
         elif name == "br":
             parts.append(" ")
-        if not closing and name not in VOID and set_apart(name, tag[3], articles > 0):
+        apart = not closing and name not in VOID and set_apart(name, attributes, articles > 0)
+        if not apart and not closing and name not in VOID and named_apart(name, attributes, articles > 0):
+            holders = holders or main_holders(tags)
+            apart = not holders[i]
+        if apart:
             end_line()
             skipped, depth = name, 1
         elif name in ("article", "main"):
@@ -112,7 +171,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         elif name == "a":
             links = 0 if closing else 1
     if not skipped:
-        parts.append(page[at:])
+        parts.append(tags[-1][0])
     end_line()
     return lines
 

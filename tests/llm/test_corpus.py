@@ -217,6 +217,17 @@ def test_main_text_goes_on_after_short_blocks(middle):
     assert extraction.main_text(f"<body><p>{blocks[0]}</p>{middle}<p>{blocks[-1]}</p></body>") == "\n".join(blocks)
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content sidebar-right'>{}</div>", "<main><div class=elementor-widget>{}</div></main>", "<div id=banner-content>{}</div>",
+    "<div class=elementor-widget>{}</div><div class=elementor-widget><p>More text, in a block of its own that is kept as well.</p></div>",
+    "<div class=social><article>{}</article></div><p>" + "Other text that is longer than the article. " * 9 + "</p>"])
+def test_main_text_stays_whatever_its_container_is_called(page):
+    text = "The text of an article that takes up most of its page, or that the page marks as an article."
+    menu = "<div class=menu><p>Choose a page</p></div><div class=comments><article class=comment-body>I like it</article></div>"
+    got = extraction.main_text(f"<body>{page.format(f'<p>{text}</p>')}{menu}</body>")
+    assert text in got and "Choose" not in got and "like it" not in got
+
+
 def test_licence_phrases_and_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only") == ({"mit", "gpl"}, 0.25)
     assert licenses.evaluate("(MIT AND GPL-3.0+) OR Apache-2.0") == ({"mit", "gpl", "apache"}, 0.25)

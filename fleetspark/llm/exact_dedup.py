@@ -152,9 +152,15 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """A documents table with one row per text. Repeated rows, which share their id, count as copies too."""
-    owners = text_owners(docs).select(F.col("keep_id").alias("doc_id"))
-    return docs.join(owners, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """A documents table with one row per text, that with the largest doc_id.
+
+    Repeated rows count as copies too. Different texts all stay, also if they share their doc_id or have none.
+    """
+    # The id is left out where it is NULL. With it in the key, the copies of a common text are spread over all tasks.
+    owners = text_owners(docs).select(F.concat_ws(" ", "digest", "keep_id").alias("_owner"))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    marked = docs.withColumn("_owner", F.concat_ws(" ", digest, F.col("doc_id").cast("long")))
+    return marked.join(owners, "_owner", "left_semi").dropDuplicates(["_owner"]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.llm.components import connected_components
-from fleetspark.llm.tables import materialize, read_table
+from fleetspark.llm.tables import materialize, read_table, with_given_ids, with_own_ids
 
 SHINGLE_WORDS = 5
 SIMILAR = 75  # per cent of the union
@@ -218,9 +218,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """A documents table with one document of each group of similar ones."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """A documents table with one document of each group of similar ones.
+
+    Texts are compared whether or not they have a doc_id of their own.
+    """
+    own = with_own_ids(docs)
+    kept = near_duplicates(own).where("kept").select("doc_id")
+    return with_given_ids(own.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.llm.exact_dedup import common_prefix
-from fleetspark.llm.tables import materialize, read_table
+from fleetspark.llm.tables import materialize, read_table, with_given_ids, with_own_ids
 
 PASSAGE = 400
 ANCHOR = 64  # a power of two
@@ -218,6 +218,6 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """A documents table whose texts lack all repeated passages; a character that was cut in two becomes U+FFFD."""
-    cut = remove_repeats(docs)
+    cut = remove_repeats(with_own_ids(docs))
     rest = F.when(F.col("_cut.n_removed") > 0, F.make_valid_utf8(F.col("_cut.rest").cast("string"))).otherwise(F.col("text"))
-    return cut.withColumn("text", rest).withColumn("n_chars", F.char_length("text").cast("long")).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return with_given_ids(cut.withColumn("text", rest).withColumn("n_chars", F.char_length("text").cast("long")), docs.columns)

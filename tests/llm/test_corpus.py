@@ -173,6 +173,22 @@ def test_exact_copies(spark, odd, texts):
         assert tuple(r) == (r.doc_id, max(group), len(group), r.doc_id == max(group), sha(texts[r.doc_id].encode()))
 
 
+def test_stages_keep_every_text_without_an_id_of_its_own(spark):
+    near = LONG.replace("w25 ", "x ", 1)
+    data = [(None, "no id"), (None, "no id either"), (None, "copied"), (4, "copied"), (3, "copied"), (None, "twice"), (None, "twice"),
+            (9, "nine"), (9, "nine"), (9, "another nine"), (5, LONG), (7, near), (7, "seven"), (None, near + " y"), (8, None), (2, "")]
+    docs = spark.createDataFrame([(*r, None, None, None) for r in data], DOCS)
+    once = exact_dedup.drop_copies(docs).select("doc_id", "text").collect()
+    assert Counter(r.text or "" for r in once) == Counter({t or "" for _, t in data})
+    assert {(4, "copied"), (9, "nine"), (9, "another nine"), (None, "no id"), (None, "twice"), (8, None)} <= set(map(tuple, once))
+    docs = spark.createDataFrame([(*r, None, None, None) for r in once], DOCS)
+    apart = set(map(tuple, near_dedup.drop_near_duplicates(docs).select("doc_id", "text").collect()))
+    assert apart == set(map(tuple, once)) - {(7, near), (None, near + " y")}
+    docs = spark.createDataFrame([(1, PASSAGE + "seven"), (9, "eight " + PASSAGE), (9, LONG[:900]), (None, PASSAGE)], "doc_id long, text string")
+    cut = repeats.drop_repeats(docs.withColumn("n_chars", F.lit(0))).collect()
+    assert sorted((r.doc_id or 0, r.text[:9]) for r in cut) == [(0, ""), (1, "seven"), (9, "eight "), (9, LONG[:9])]
+
+
 def test_radix_trie_keeps_texts_apart():
     trie, want = exact_dedup.RadixTrie(), defaultdict(list)
     for i, text in enumerate([b"", b"ab", b"abc", b"a", b"ab", b"b", b"abd", b"", b"abcde"]):

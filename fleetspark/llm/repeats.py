@@ -6,6 +6,9 @@ other place of the passage has the same anchor at the same distance, so only anc
 suffix array; a stack scan over the common prefixes of neighbours builds the tree of intervals that share a prefix,
 and where intervals join, members with different text to the left show how far a repeat extends. Every place of a
 repeat is found this way, not just neighbours in the array.
+
+An anchor with very many surroundings is not gathered. The passages around it are counted by their hashes instead,
+first in ranges: if the text that all passages of a range share occurs once, so does each of them.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,8 @@ from fleetspark.llm.tables import materialize, read_table, with_given_ids, with_
 PASSAGE = 400
 ANCHOR = 64  # a power of two
 BEFORE = PASSAGE - ANCHOR  # how far before its anchor a passage can start
+GATHERED = 1000  # surroundings of an anchor that one task compares
+RANGES = (64, 8, 1)  # how many neighbouring passages around an anchor are counted together, step by step
 
 BYTE_CODES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -114,16 +120,70 @@ def reaches(places: list[tuple[bytes, bytes, int]]) -> list[tuple[int, int]]:
     return [tuple(r) for r in reach]
 
 
+def split_ranges(found: DataFrame, size: int, width: int) -> DataFrame:
+    """Cut ranges of ``size`` passages around an anchor into ranges of ``width``; ``first`` is the least distance from
+    a passage's start to the anchor.
+
+    One row per range that has passages: core is a digest of the text that they all share, span one of all their text.
+    Both are compared together with the anchor, which is a hash as well.
+    """
+    names = ["anchor", "around", "first", "n", "core", "span", "reach_before", "reach_after"]
+
+    def digest(text: bytes, salt: int) -> int:
+        return int.from_bytes(hashlib.blake2b(text, digest_size=8, salt=salt.to_bytes(2)).digest(), signed=True)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for anchor, around, before, after, ranges in zip(*(c.to_pylist() for c in batch.columns)):
+                text, at = before[::-1] + after, len(before)
+                for begin, n in ((r["first"], r["n"]) for r in ranges):
+                    for first in range(begin, min(begin + size, BEFORE + 1), width):
+                        last = min(first + width - 1, BEFORE)
+                        if first > at or last < PASSAGE - len(after):
+                            continue  # they would reach over an end of the document
+                        left, right = min(last, at), min(PASSAGE - first, len(after))
+                        rows.append((anchor, around, first, n, digest(text[at - first:at - last + PASSAGE], first),
+                                     digest(text[at - left:at + right], left), left, right))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+
+    return found.select("anchor", "around", "before", "after", "ranges").mapInArrow(
+        split, ", ".join(f"{name} long" for name in names))
+
+
+def count_passages(found: DataFrame) -> DataFrame:
+    """anchor, around, reach_before and reach_after as in ``repeated_surroundings``, however many surroundings an anchor has.
+
+    Equal spans repeat all passages of a range. Different spans with an equal core may share some of them, so one of each
+    goes on to the next step with smaller ranges. A range whose core occurs once has no repeated passage.
+    """
+    waiting, size, repeated = found.withColumn("ranges", F.array(F.struct(F.lit(0).cast("long").alias("first"), "n"))), BEFORE + 1, []
+    core, span = ["anchor", "first", "core"], ["anchor", "first", "core", "span"]
+    for width in RANGES:
+        parts = materialize(split_ranges(waiting, size, width), "ranges")
+        spans = materialize(parts.groupBy(span).agg(F.sum("n").alias("n"), F.min("around").alias("around")), "spans")
+        repeated.append(parts.drop("n").join(spans.where("n > 1").select(span), span, "left_semi").select(
+            "anchor", "around", "reach_before", "reach_after"))
+        if width > 1:
+            mixed = materialize(spans.groupBy(core).count().where("count > 1").select(core), "mixed-cores")
+            ranges = spans.join(mixed, core, "left_semi").groupBy("anchor", "around").agg(
+                F.collect_list(F.struct("first", "n")).alias("ranges"))
+            waiting, size = found.join(ranges, ["anchor", "around"]), width
+    return reduce(DataFrame.unionAll, repeated).groupBy("anchor", "around").agg(
+        F.max("reach_before").alias("reach_before"), F.max("reach_after").alias("reach_after"))
+
+
 def repeated_surroundings(anchors: DataFrame, docs: DataFrame) -> DataFrame:
     """anchor, around, reach_before and reach_after for all surroundings of an anchor that hold a repeated passage."""
     kinds = materialize(anchors.groupBy("anchor", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "position")).alias("place")), "surroundings")
-    several = materialize(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), "varied-anchors")
+    several = materialize(kinds.groupBy("anchor").count().where("count > 1"), "varied-anchors")
     # An anchor that always has the same surroundings needs no text: if it occurs twice, all of them repeat.
     alike = kinds.where("n > 1").join(several, "anchor", "left_anti").select(
         "anchor", "around", F.lit(BEFORE).alias("reach_before"), F.lit(PASSAGE).alias("reach_after"))
-    wanted = materialize(kinds.join(several, "anchor", "left_semi").groupBy("place.doc_id").agg(
-        F.collect_list(F.struct("place.position", "anchor", "around", "n")).alias("places")), "wanted-places")
+    wanted = materialize(kinds.join(several, "anchor").groupBy("place.doc_id").agg(F.collect_list(F.struct(
+        "place.position", "anchor", "around", "n", (F.col("count") > GATHERED).alias("crowded"))).alias("places")), "wanted-places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +193,8 @@ def repeated_surroundings(anchors: DataFrame, docs: DataFrame) -> DataFrame:
                     p = place.pop("position")
                     rows.append(place | {"before": body[max(0, p - BEFORE):p][::-1], "after": body[p:p + PASSAGE]})
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                    ("anchor", pa.int64()), ("around", pa.int64()), ("n", pa.int64()), ("before", pa.binary()), ("after", pa.binary())]))
+                    ("anchor", pa.int64()), ("around", pa.int64()), ("n", pa.int64()), ("crowded", pa.bool_()),
+                    ("before", pa.binary()), ("after", pa.binary())]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by anchor and the text after it."""
@@ -160,10 +221,15 @@ def repeated_surroundings(anchors: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
     found = docs.join(wanted, "doc_id").select("text", "places").mapInArrow(
-        cut, "anchor long, around long, n long, before binary, after binary")
-    varied = found.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(
+        cut, "anchor long, around long, n long, crowded boolean, before binary, after binary")
+    crowded = not several.where(F.col("count") > GATHERED).isEmpty()
+    if crowded:
+        found = materialize(found, "surroundings-text")
+    gathered = found.where("NOT crowded").select("anchor", "around", "n", "before", "after")
+    varied = gathered.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(
         compare, "anchor long, around long, reach_before long, reach_after long")
-    return alike.unionAll(varied)
+    repeated = alike.unionAll(varied)
+    return repeated.unionAll(count_passages(found.where("crowded").drop("crowded"))) if crowded else repeated
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

@@ -149,7 +149,9 @@ def brute_cuts(texts: list[bytes]) -> list[tuple[int, str]]:
     return out
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("gathered", [repeats.GATHERED, 3, 0])
+def test_repeats_equal_brute_force(spark, monkeypatch, gathered):
+    monkeypatch.setattr(repeats, "GATHERED", gathered)
     rng = np.random.default_rng(2)
     base = "".join(rng.choice(list("abcdefgh \n"), 2500))
     texts = []

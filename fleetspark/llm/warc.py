@@ -207,7 +207,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 if archive_name != name:
                     name, archive = archive_name, store.open_input_file(f"{path}/{archive_name}")
                 headers, payload = parse_record(archive.read_at(length, position))
-                page_id = int(headers["WARC-Record-ID"][10:-1])
+                number = headers["WARC-Record-ID"][10:-1]
+                page_id = None if number == "None" else int(number)
                 if headers["WARC-Type"] == "revisit":
                     rows.append((page_id, "revisit", int(headers["WARC-Refers-To"][10:-1]), None,
                                  int(headers["X-Payload-Length"]), headers["WARC-Payload-Digest"][7:]))
@@ -238,11 +239,12 @@ def archive_pages(pages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the whole pages table, look every page up by its URL and read it back.
+    """Archive the whole pages table, look every page with a page_id up by its URL and read all pages back.
 
     One row per page: page_id, payload_bytes, payload_digest, record_type, refers_to.
     """
     pages, archives = read_table(spark, folder, "pages"), fresh_folder(spark, "archives")
-    _, index = archive_pages(pages, archives)
-    found = find_captures(index, archives, pages)
+    captures, index = archive_pages(pages, archives)
+    # Pages without a page_id can't be looked up.
+    found = find_captures(index, archives, pages).unionAll(captures.where("page_id IS NULL"))
     return read_records(found, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -215,6 +215,16 @@ def test_archives_give_pages_back(spark):
         assert (got[page_id].payload_bytes, got[page_id].payload_digest) == (len(body), sha(body))
 
 
+def test_archived_pages_include_those_without_an_id(spark):
+    from fleetspark.runtime import fresh_folder
+
+    page, folder = "<p>" + "x" * 200, fresh_folder(spark, "pages-table")
+    data = [(1, "http://a.example/x", page), (None, "http://a.example/x", "short"), (None, None, None), (None, "http://b.example/y", page)]
+    spark.createDataFrame(data, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    got = Counter((r.page_id, r.payload_digest) for r in warc.archived_pages(spark, folder).collect())
+    assert got == Counter((page_id, sha((html or "").encode())) for page_id, _, html in data)
+
+
 def test_main_text_leaves_the_rest_of_a_page():
     page = """<html><head><title>T</title></head><body class="has-sidebar"><header><h1>Site</h1></header><div id=menu><a href=x>Home</a></div>
       <div class=content><h1>Head line</h1><p>First paragraph of some length, with more words to make it long &amp; rich.</p><p>Short.</p>

@@ -7,8 +7,7 @@ suffix array; a stack scan over the common prefixes of neighbours builds the tre
 and where intervals join, members with different text to the left show how far a repeat extends. Every place of a
 repeat is found this way, not just neighbours in the array.
 
-An anchor with very many surroundings is not gathered. The passages around it are counted by their hashes instead,
-first in ranges: if the text that all passages of a range share occurs once, so does each of them.
+An anchor with very many surroundings is first split into parts that share more text, until a task can hold each part.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -26,16 +26,34 @@ from pyspark.sql import functions as F
 from fleetspark.llm.exact_dedup import common_prefix
 from fleetspark.llm.tables import materialize, read_table, with_given_ids, with_own_ids
 
-PASSAGE = 400
-ANCHOR = 64  # a power of two
-BEFORE = PASSAGE - ANCHOR  # how far before its anchor a passage can start
 GATHERED = 1000  # surroundings of an anchor that one task compares
-RANGES = (64, 8, 1)  # how many neighbouring passages around an anchor are counted together, step by step
+RANGES = (64, 8, 1)  # how many neighbouring passages around an anchor stay together when it is split, step by step
 
 BYTE_CODES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Lengths:
+    """The length of a passage in bytes, and what follows from it."""
+
+    passage: int
+
+    @property
+    def anchor(self) -> int:
+        """A power of two, between a fourth and an eighth of the passage."""
+        return 1 << max(self.passage // 4, 1).bit_length() - 1
+
+    @property
+    def before(self) -> int:
+        """How far before its anchor a passage can start."""
+        return self.passage - self.anchor
+
+
+PASSAGE = Lengths(400)
+SHORT_PASSAGE = Lengths(150)  # some 25 words
+
+
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """The least or greatest of each ``width`` neighbouring values, by doubling."""
     size = 1
@@ -46,24 +64,24 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def find_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def find_anchors(text: bytes, size: Lengths) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of all passages of a text; ties all count."""
-    if len(text) < PASSAGE:
+    if len(text) < size.passage:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    codes, size = BYTE_CODES[np.frombuffer(text, np.uint8)], 1
-    while size < ANCHOR:
-        left = codes[:-size] * MIX
-        codes = (left ^ (left >> np.uint64(31))) * MIX + codes[size:]
-        size *= 2
+    codes, width = BYTE_CODES[np.frombuffer(text, np.uint8)], 1
+    while width < size.anchor:
+        left = codes[:-width] * MIX
+        codes = (left ^ (left >> np.uint64(31))) * MIX + codes[width:]
+        width *= 2
     codes ^= codes >> np.uint64(32)
-    least = sliding(codes, BEFORE + 1, np.minimum)
+    least = sliding(codes, size.before + 1, np.minimum)
     # A string is an anchor if it is the least of some passage around it: the greatest of those passages' least.
-    edge = np.zeros(BEFORE, np.uint64)
-    at = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), BEFORE + 1, np.maximum) == codes)
+    edge = np.zeros(size.before, np.uint64)
+    at = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), size.before + 1, np.maximum) == codes)
     return at, codes[at].view(np.int64)
 
 
-def anchor_table(docs: DataFrame) -> DataFrame:
+def anchor_table(docs: DataFrame, size: Lengths) -> DataFrame:
     """doc_id, position, anchor and around (a digest of the text that its passages reach) for documents (doc_id, text)."""
     names = ["doc_id", "position", "anchor", "around"]
 
@@ -71,9 +89,10 @@ def anchor_table(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = (value.as_py() or "").encode()
-                at, codes = find_anchors(text)
+                at, codes = find_anchors(text, size)
                 if len(at):
-                    around = [hashlib.blake2b(text[max(0, p - BEFORE):p + PASSAGE], digest_size=8, salt=min(p, BEFORE).to_bytes(2)).digest()
+                    around = [hashlib.blake2b(text[max(0, p - size.before):p + size.passage], digest_size=8,
+                                              salt=min(p, size.before).to_bytes(2)).digest()
                               for p in at.tolist()]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([doc_id] * len(at), pa.int64()), pa.array(at), pa.array(codes),
@@ -82,7 +101,7 @@ def anchor_table(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, position long, anchor long, around long")
 
 
-def reaches(places: list[tuple[bytes, bytes, int]]) -> list[tuple[int, int]]:
+def reaches(places: list[tuple[bytes, bytes, int]], passage: int) -> list[tuple[int, int]]:
     """How far before and after a common anchor each place's text is part of a repeated passage; (0, 0) if it is not.
 
     ``places`` are different surroundings (reversed text before the anchor, text from the anchor on, occurrences),
@@ -99,7 +118,7 @@ def reaches(places: list[tuple[bytes, bytes, int]]) -> list[tuple[int, int]]:
             for _, other in large[max(0, at - 1):at + 1]:
                 i = member[1]
                 before = common_prefix(places[i][0], places[other][0])
-                if before + shared >= PASSAGE:
+                if before + shared >= passage:
                     for k in (i, other):
                         reach[k] = [max(reach[k][0], before), max(reach[k][1], shared)]
             insort(large, member)
@@ -120,14 +139,66 @@ def reaches(places: list[tuple[bytes, bytes, int]]) -> list[tuple[int, int]]:
     return [tuple(r) for r in reach]
 
 
-def split_ranges(found: DataFrame, size: int, width: int) -> DataFrame:
-    """Cut ranges of ``size`` passages around an anchor into ranges of ``width``; ``first`` is the least distance from
+def texts_around(docs: DataFrame, places: DataFrame, size: Lengths) -> DataFrame:
+    """anchor, around, n, before (reversed) and after for places (doc_id, position, anchor, around, n)."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("position", "anchor", "around", "n")).alias("places"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, found in zip(batch.column(0), batch.column(1)):
+                body, rows = text.as_py().encode(), []
+                for place in found.as_py():
+                    p = place.pop("position")
+                    rows.append(place | {"before": body[max(0, p - size.before):p][::-1], "after": body[p:p + size.passage]})
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                    ("anchor", pa.int64()), ("around", pa.int64()), ("n", pa.int64()), ("before", pa.binary()), ("after", pa.binary())]))
+
+    return docs.join(wanted, "doc_id").select("text", "places").mapInArrow(
+        cut, "anchor long, around long, n long, before binary, after binary")
+
+
+REACHES = "anchor long, around long, reach_before long, reach_after long"
+
+
+def compare_parts(surroundings: DataFrame, size: Lengths) -> DataFrame:
+    """Compare all surroundings (anchor, part, around, n, before, after) of each part of an anchor; columns as in REACHES."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by anchor, part and the text from the anchor on."""
+        names = [field.split()[0] for field in REACHES.split(", ")]
+        now, keys, places, rows = None, [], [], []
+
+        def close() -> None:
+            rows.extend((now[0], around, *reach) for around, reach in zip(keys, reaches(places, size.passage)) if reach[1])
+            keys.clear()
+            places.clear()
+
+        for batch in batches:
+            for anchor, part, around, n, before, after in zip(*(c.to_pylist() for c in batch.columns)):
+                if (anchor, part) != now:
+                    close()
+                    now = anchor, part
+                keys.append(around)
+                places.append((before, after, n))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+                rows.clear()
+        close()
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+
+    return surroundings.select("anchor", "part", "around", "n", "before", "after").repartition("anchor", "part").sortWithinPartitions(
+        "anchor", "part", "after").mapInArrow(compare, REACHES)
+
+
+def split_ranges(found: DataFrame, size: Lengths, held: int, width: int) -> DataFrame:
+    """Cut ranges of ``held`` passages around an anchor into ranges of ``width``; ``first`` is the least distance from
     a passage's start to the anchor.
 
-    One row per range that has passages: core is a digest of the text that they all share, span one of all their text.
+    One row per range that has passages: part is a digest of the text that they all share, span one of all their text.
     Both are compared together with the anchor, which is a hash as well.
     """
-    names = ["anchor", "around", "first", "n", "core", "span", "reach_before", "reach_after"]
+    names = ["anchor", "around", "first", "n", "part", "span", "reach_before", "reach_after"]
 
     def digest(text: bytes, salt: int) -> int:
         return int.from_bytes(hashlib.blake2b(text, digest_size=8, salt=salt.to_bytes(2)).digest(), signed=True)
@@ -138,12 +209,12 @@ def split_ranges(found: DataFrame, size: int, width: int) -> DataFrame:
             for anchor, around, before, after, ranges in zip(*(c.to_pylist() for c in batch.columns)):
                 text, at = before[::-1] + after, len(before)
                 for begin, n in ((r["first"], r["n"]) for r in ranges):
-                    for first in range(begin, min(begin + size, BEFORE + 1), width):
-                        last = min(first + width - 1, BEFORE)
-                        if first > at or last < PASSAGE - len(after):
+                    for first in range(begin, min(begin + held, size.before + 1), width):
+                        last = min(first + width - 1, size.before)
+                        if first > at or last < size.passage - len(after):
                             continue  # they would reach over an end of the document
-                        left, right = min(last, at), min(PASSAGE - first, len(after))
-                        rows.append((anchor, around, first, n, digest(text[at - first:at - last + PASSAGE], first),
+                        left, right = min(last, at), min(size.passage - first, len(after))
+                        rows.append((anchor, around, first, n, digest(text[at - first:at - last + size.passage], first),
                                      digest(text[at - left:at + right], left), left, right))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
@@ -152,96 +223,60 @@ def split_ranges(found: DataFrame, size: int, width: int) -> DataFrame:
         split, ", ".join(f"{name} long" for name in names))
 
 
-def count_passages(found: DataFrame) -> DataFrame:
-    """anchor, around, reach_before and reach_after as in ``repeated_surroundings``, however many surroundings an anchor has.
+def compare_crowded(found: DataFrame, size: Lengths, gathered: int) -> DataFrame:
+    """Like ``compare_parts`` for surroundings (anchor, around, n, before, after) of anchors with too many for one task.
 
-    Equal spans repeat all passages of a range. Different spans with an equal core may share some of them, so one of each
-    goes on to the next step with smaller ranges. A range whose core occurs once has no repeated passage.
+    They are split by the text that the passages of a range share. In a part, those that are equal over the whole range
+    repeat each other, and one of them goes on. Parts that a task can hold are compared, others split into smaller ranges.
     """
-    waiting, size, repeated = found.withColumn("ranges", F.array(F.struct(F.lit(0).cast("long").alias("first"), "n"))), BEFORE + 1, []
-    core, span = ["anchor", "first", "core"], ["anchor", "first", "core", "span"]
+    waiting, held, repeated = found.withColumn("ranges", F.array(F.struct(F.lit(0).cast("long").alias("first"), "n"))), size.before + 1, []
+    part, span = ["anchor", "first", "part"], ["anchor", "first", "part", "span"]
     for width in RANGES:
-        parts = materialize(split_ranges(waiting, size, width), "ranges")
-        spans = materialize(parts.groupBy(span).agg(F.sum("n").alias("n"), F.min("around").alias("around")), "spans")
-        repeated.append(parts.drop("n").join(spans.where("n > 1").select(span), span, "left_semi").select(
+        ranges = materialize(split_ranges(waiting, size, held, width), "ranges")
+        spans = materialize(ranges.groupBy(span).agg(F.sum("n").alias("n"), F.min("around").alias("around")), "spans")
+        repeated.append(ranges.drop("n").join(spans.where("n > 1").select(span), span, "left_semi").select(
             "anchor", "around", "reach_before", "reach_after"))
-        if width > 1:
-            mixed = materialize(spans.groupBy(core).count().where("count > 1").select(core), "mixed-cores")
-            ranges = spans.join(mixed, core, "left_semi").groupBy("anchor", "around").agg(
-                F.collect_list(F.struct("first", "n")).alias("ranges"))
-            waiting, size = found.join(ranges, ["anchor", "around"]), width
+        if width == 1:
+            break  # the passages of a part are equal now
+        mixed = spans.join(materialize(spans.groupBy(part).count().where("count > 1"), "mixed-parts"), part)
+        # Here n says nothing about the text beyond the range, so each counts once.
+        repeated.append(compare_parts(found.withColumn("n", F.lit(1).cast("long")).join(mixed.where(
+            F.col("count") <= gathered).select("anchor", "part", "around"), ["anchor", "around"]), size))
+        larger = materialize(mixed.where(F.col("count") > gathered).groupBy("anchor", "around").agg(
+            F.collect_list(F.struct("first", "n")).alias("ranges")), "larger-parts")
+        if larger.isEmpty():
+            break
+        waiting, held = found.join(larger, ["anchor", "around"]), width
     return reduce(DataFrame.unionAll, repeated).groupBy("anchor", "around").agg(
         F.max("reach_before").alias("reach_before"), F.max("reach_after").alias("reach_after"))
 
 
-def repeated_surroundings(anchors: DataFrame, docs: DataFrame) -> DataFrame:
+def repeated_surroundings(anchors: DataFrame, docs: DataFrame, size: Lengths, gathered: int) -> DataFrame:
     """anchor, around, reach_before and reach_after for all surroundings of an anchor that hold a repeated passage."""
     kinds = materialize(anchors.groupBy("anchor", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "position")).alias("place")), "surroundings")
     several = materialize(kinds.groupBy("anchor").count().where("count > 1"), "varied-anchors")
     # An anchor that always has the same surroundings needs no text: if it occurs twice, all of them repeat.
     alike = kinds.where("n > 1").join(several, "anchor", "left_anti").select(
-        "anchor", "around", F.lit(BEFORE).alias("reach_before"), F.lit(PASSAGE).alias("reach_after"))
-    wanted = materialize(kinds.join(several, "anchor").groupBy("place.doc_id").agg(F.collect_list(F.struct(
-        "place.position", "anchor", "around", "n", (F.col("count") > GATHERED).alias("crowded"))).alias("places")), "wanted-places")
+        "anchor", "around", F.lit(size.before).alias("reach_before"), F.lit(size.passage).alias("reach_after"))
+    places = kinds.join(several, "anchor").select("place.doc_id", "place.position", "anchor", "around", "n", "count")
+    repeated = alike.unionAll(compare_parts(
+        texts_around(docs, places.where(F.col("count") <= gathered), size).withColumn("part", F.lit(0).cast("long")), size))
+    if several.where(F.col("count") > gathered).isEmpty():
+        return repeated
+    crowded = materialize(texts_around(docs, places.where(F.col("count") > gathered), size), "crowded-anchors")
+    return repeated.unionAll(compare_crowded(crowded, size, gathered))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, places in zip(batch.column(0), batch.column(1)):
-                body, rows = text.as_py().encode(), []
-                for place in places.as_py():
-                    p = place.pop("position")
-                    rows.append(place | {"before": body[max(0, p - BEFORE):p][::-1], "after": body[p:p + PASSAGE]})
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                    ("anchor", pa.int64()), ("around", pa.int64()), ("n", pa.int64()), ("crowded", pa.bool_()),
-                    ("before", pa.binary()), ("after", pa.binary())]))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by anchor and the text after it."""
-        names = ["anchor", "around", "reach_before", "reach_after"]
-        now, keys, places, rows = None, [], [], []
 
-        def close() -> None:
-            rows.extend((now, around, *reach) for around, reach in zip(keys, reaches(places)) if reach[1])
-            keys.clear()
-            places.clear()
-
-        for batch in batches:
-            for anchor, around, n, before, after in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != now:
-                    close()
-                    now = anchor
-                keys.append(around)
-                places.append((before, after, n))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
-                rows.clear()
-        close()
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
-
-    found = docs.join(wanted, "doc_id").select("text", "places").mapInArrow(
-        cut, "anchor long, around long, n long, crowded boolean, before binary, after binary")
-    crowded = not several.where(F.col("count") > GATHERED).isEmpty()
-    if crowded:
-        found = materialize(found, "surroundings-text")
-    gathered = found.where("NOT crowded").select("anchor", "around", "n", "before", "after")
-    varied = gathered.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(
-        compare, "anchor long, around long, reach_before long, reach_after long")
-    repeated = alike.unionAll(varied)
-    return repeated.unionAll(count_passages(found.where("crowded").drop("crowded"))) if crowded else repeated
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, size: Lengths, gathered: int) -> DataFrame:
     """doc_id and spans, its byte ranges that are covered by repeated passages; they may overlap."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    anchors = materialize(anchor_table(docs), "anchors")
-    repeated = materialize(repeated_surroundings(anchors, docs), "repeated")
+    anchors = materialize(anchor_table(docs, size), "anchors")
+    repeated = materialize(repeated_surroundings(anchors, docs, size, gathered), "repeated")
     start, end = F.greatest(F.col("position") - F.col("reach_before"), F.lit(0)), F.col("position") + F.col("reach_after")
     return materialize(anchors.join(repeated, ["anchor", "around"]).groupBy("doc_id").agg(
         F.collect_list(F.struct(start.alias("start"), end.alias("end"))).alias("spans")), "spans")
 
-
 CUT = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("rest", pa.binary())])
 
 
@@ -260,10 +295,10 @@ def cut_spans(text: str | None, spans: list[dict] | None) -> dict:
     return {"n_bytes": len(body), "n_removed": removed, "n_spans": runs, "rest": b"".join(kept)}
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: Lengths = PASSAGE, gathered: int = GATHERED) -> DataFrame:
     """Add a struct column ``_cut`` to documents (doc_id, text, ...): n_bytes, n_removed, n_spans and rest.
 
-    Each byte goes that a passage of 400 bytes covers which also starts elsewhere in the corpus, the same document
+    Each byte goes that a passage of the given length covers which also starts elsewhere in the corpus, the same document
     included. A NULL text counts as empty. Repeated rows repeat each other's passages. Rows without a doc_id are left
     as they are. Other columns stay.
     """
@@ -272,7 +307,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([cut_spans(t.as_py(), s.as_py()) for t, s in zip(texts, spans)], CUT)
 
-    spans = repeated_spans(docs).withColumnRenamed("doc_id", "_doc_id").withColumnRenamed("spans", "_spans")
+    spans = repeated_spans(docs, size, gathered).withColumnRenamed("doc_id", "_doc_id").withColumnRenamed("spans", "_spans")
     return docs.join(spans, docs["doc_id"] == spans["_doc_id"], "left").withColumn("_cut", cut("text", "_spans")).drop("_doc_id", "_spans")
 
 
@@ -282,8 +317,8 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "_cut.n_bytes", "_cut.n_removed", "_cut.n_spans", F.sha2("_cut.rest", 256).alias("kept_sha256"))
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
+def drop_repeats(docs: DataFrame, size: Lengths = SHORT_PASSAGE) -> DataFrame:
     """A documents table whose texts lack all repeated passages; a character that was cut in two becomes U+FFFD."""
-    cut = remove_repeats(with_own_ids(docs))
+    cut = remove_repeats(with_own_ids(docs), size)
     rest = F.when(F.col("_cut.n_removed") > 0, F.make_valid_utf8(F.col("_cut.rest").cast("string"))).otherwise(F.col("text"))
     return with_given_ids(cut.withColumn("text", rest).withColumn("n_chars", F.char_length("text").cast("long")), docs.columns)

@@ -137,21 +137,22 @@ def test_near_duplicates_equal_brute_force(spark, odd, texts):
         assert tuple(r) == (r.doc_id, len(sets[r.doc_id]), root(r.doc_id), root(r.doc_id) == r.doc_id)
 
 
-def brute_cuts(texts: list[bytes]) -> list[tuple[int, str]]:
-    seen = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
+def brute_cuts(texts: list[bytes], size: int) -> list[tuple[int, int, str]]:
+    seen = Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
     out = []
     for t in texts:
         gone = bytearray(len(t))
-        for i in range(len(t) - 399):
-            if seen[t[i:i + 400]] > 1:
-                gone[i:i + 400] = b"\1" * 400
-        out.append((sum(gone), sha(bytes(c for c, g in zip(t, gone) if not g))))
+        for i in range(len(t) - size + 1):
+            if seen[t[i:i + size]] > 1:
+                gone[i:i + size] = b"\1" * size
+        runs = len(re.findall(b"\1+", gone))
+        out.append((sum(gone), runs, sha(bytes(c for c, g in zip(t, gone) if not g))))
     return out
 
 
+@pytest.mark.parametrize("size", [repeats.PASSAGE, repeats.SHORT_PASSAGE])
 @pytest.mark.parametrize("gathered", [repeats.GATHERED, 3, 0])
-def test_repeats_equal_brute_force(spark, monkeypatch, gathered):
-    monkeypatch.setattr(repeats, "GATHERED", gathered)
+def test_repeats_equal_brute_force(spark, gathered, size):
     rng = np.random.default_rng(2)
     base = "".join(rng.choice(list("abcdefgh \n"), 2500))
     texts = []
@@ -162,8 +163,8 @@ def test_repeats_equal_brute_force(spark, monkeypatch, gathered):
             parts += [base[at:at + rng.integers(300, 700)], str(rng.random()), "ab" * rng.integers(0, 260)]
         texts.append("".join(parts))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = repeats.remove_repeats(docs).select("doc_id", "_cut.n_removed", F.sha2("_cut.rest", 256)).collect()
-    assert [tuple(r)[1:] for r in sorted(got)] == brute_cuts([t.encode() for t in texts])
+    got = repeats.remove_repeats(docs, size, gathered).select("doc_id", "_cut.n_removed", "_cut.n_spans", F.sha2("_cut.rest", 256)).collect()
+    assert [tuple(r)[1:] for r in sorted(got)] == brute_cuts([t.encode() for t in texts], size.passage)
 
 
 def test_exact_copies(spark, odd, texts):

@@ -7,7 +7,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.dataset import load_dataset
-from fleetspark.operators import conflicts, edits, history, lookups, orders, pricing, quality, reports, text, views
+from fleetspark.operators import (
+    conflicts,
+    consistency,
+    edits,
+    history,
+    ledger,
+    lookups,
+    orders,
+    pricing,
+    quality,
+    reports,
+    text,
+    utilization,
+    views,
+)
 from fleetspark.plans import dashboards
 from fleetspark.plans.outputs import materialize, write_table
 from fleetspark.plans.snapshots import write_snapshot
@@ -303,6 +317,32 @@ def check_constraints(spark: SparkSession, path: str) -> DataFrame:
     return materialize(quality.check_constraints(_ds(spark, path)), "constraint-report")
 
 
+def consistent_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Take out every row that breaks a rule of the schema and all rows that depend on it; removed rows go to a
+    quarantine in full, the others to a new snapshot. Returns the keys of the removed rows."""
+    kept, removed = consistency.consistent_snapshot(_ds(spark, path))
+    report = materialize(consistency.removed_keys(removed), "removed-rows")
+    write_snapshot(kept, fresh_folder(spark, "consistent-snapshot"))
+    return report
+
+
+def snapshot_changes(spark: SparkSession, path: str) -> DataFrame:
+    """What replaying the order log and then deleting the accounts asked for changes in a snapshot."""
+    before = _ds(spark, path)
+    parsed = materialize(commands.read_commands(before.command_log), "changes-commands")
+    after, _ = orders.replay_order_log(before, parsed)
+    after, _ = orders.delete_users(after, parsed)
+    return consistency.changed_keys(spark, consistency.snapshot_changes(before, after))
+
+
+def vehicle_utilization(spark: SparkSession, path: str) -> DataFrame:
+    return utilization.vehicle_utilization(_ds(spark, path))
+
+
+def reconcile_payments(spark: SparkSession, path: str) -> DataFrame:
+    return ledger.reconcile_payments(_ds(spark, path))
+
+
 def overlapping_rentals(spark: SparkSession, path: str) -> DataFrame:
     return conflicts.overlapping_rentals(_ds(spark, path))
 

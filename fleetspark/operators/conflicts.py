@@ -29,6 +29,15 @@ def _bucket_w(t: Column, width: Column) -> Column:
     return F.floor(epoch_seconds(t) / width).cast("bigint")
 
 
+def holding_rentals(ds: Dataset) -> DataFrame:
+    """vehicle_id, rental_id, start s and end e of rentals that hold a vehicle for some time and aren't cancelled."""
+    return ds.rentals.where(
+        F.col("vehicle_id").isNotNull() & F.col("rentalStartTime").isNotNull() & F.col("rentalEndTime").isNotNull()
+        & (F.col("rentalEndTime") > F.col("rentalStartTime"))
+        & F.coalesce(F.lower(F.col("orderStatus")) != "cancelled", F.lit(True))
+    ).select("vehicle_id", "rental_id", F.col("rentalStartTime").alias("s"), F.col("rentalEndTime").alias("e"))
+
+
 def overlapping_rentals(ds: Dataset, max_bucket_seconds: int = WEEK_SECONDS,
                         min_bucket_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Pairs (a < b by rental id) of non-cancelled rentals of the same vehicle whose time ranges overlap
@@ -39,11 +48,7 @@ def overlapping_rentals(ds: Dataset, max_bucket_seconds: int = WEEK_SECONDS,
     Rentals sharing a bucket of about one rental's length mostly do overlap, so a vehicle packed with
     short rentals compares few non-overlapping pairs, while a rental still lands in only one or two
     buckets."""
-    r = ds.rentals.where(
-        F.col("vehicle_id").isNotNull() & F.col("rentalStartTime").isNotNull() & F.col("rentalEndTime").isNotNull()
-        & (F.col("rentalEndTime") > F.col("rentalStartTime"))
-        & F.coalesce(F.lower(F.col("orderStatus")) != "cancelled", F.lit(True))
-    ).select("vehicle_id", "rental_id", F.col("rentalStartTime").alias("s"), F.col("rentalEndTime").alias("e"))
+    r = holding_rentals(ds)
     widths = r.groupBy("vehicle_id").agg(F.avg(F.timestamp_diff("SECOND", F.col("s"), F.col("e"))).alias("_avg")) \
         .select("vehicle_id", F.least(F.lit(max_bucket_seconds), F.greatest(
             F.lit(min_bucket_seconds), F.ceil("_avg"))).cast("bigint").alias("_w"))

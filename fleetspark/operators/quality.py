@@ -68,7 +68,8 @@ def validate_vehicles(commands: DataFrame) -> DataFrame:
     ).withColumn("valid", F.size("errors") == 0)
 
 
-def _key_text(table: str) -> Column:
+def key_text(table: str) -> Column:
+    """A row's key as text, the parts of a longer one joined by a colon."""
     keys = schema.KEYS[table]
     if len(keys) == 1:
         return F.col(keys[0]).cast("string")
@@ -80,10 +81,34 @@ def _references(ds: Dataset, table: str) -> DataFrame:
     keys = F.explode(F.array(*(
         F.struct(F.lit("orphan_" + column).alias("rule"), F.lit(parent).alias("parent"), F.col(column).alias("value"))
         for child, column, parent, _ in schema.FOREIGN_KEYS if child == table)))
-    return ds.table(table).select(F.lit(table).alias("table_name"), _key_text(table).alias("key_value"), keys.alias("k")).select(
+    return ds.table(table).select(F.lit(table).alias("table_name"), key_text(table).alias("key_value"), keys.alias("k")).select(
         "table_name", "key_value", "k.*").where("value IS NOT NULL")
 
 
+def references(ds: Dataset) -> DataFrame:
+    """All non-NULL foreign keys: table_name, key_value, rule, parent, value."""
+    return reduce(DataFrame.unionAll, [_references(ds, table) for table in dict.fromkeys(k[0] for k in schema.FOREIGN_KEYS)])
+
+
+def missing_parents(ds: Dataset) -> DataFrame:
+    """parent and value of foreign keys that match no row, written out so that Spark knows how few they are."""
+    held = reduce(DataFrame.unionAll, [ds.table(parent).select(F.lit(parent).alias("parent"), F.col(key).alias("value"))
+                                       for parent, key in dict.fromkeys(k[2:] for k in schema.FOREIGN_KEYS)])
+    return materialize(references(ds).select("parent", "value").distinct().join(held, ["parent", "value"], "left_anti"), "orphans")
+
+
+def _has_key(table: str) -> Column:
+    return reduce(Column.__and__, [F.col(k).isNotNull() for k in schema.KEYS[table]])
+
+
+def row_rules(table: str) -> list[tuple[Column, str]]:
+    """The rules that a row of a table breaks or keeps by itself, each true where it is broken."""
+    rules = [(~_has_key(table), "null_key")]
+    rules += [(F.col(c).isNull(), "null_" + c) for t, c in schema.NOT_NULL if t == table]
+    return rules + [(F.coalesce(F.length(c) > n, F.lit(False)), f"too_long_{c}")
+                    for c, n in schema.VARCHAR_LENGTHS.get(table, {}).items()]
+
+
 def check_constraints(ds: Dataset) -> DataFrame:
     """One row (table_name, key_value, rule) per violated constraint of the relational schema: duplicate or
     NULL keys, orphaned non-NULL foreign keys, NULL in a NOT NULL column, and text longer than its declared
@@ -96,29 +121,19 @@ def check_constraints(ds: Dataset) -> DataFrame:
     parts: list[DataFrame] = []
 
     def violations(table: str, df: DataFrame, rule: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), _key_text(table).alias("key_value"),
+        return df.select(F.lit(table).alias("table_name"), key_text(table).alias("key_value"),
                          F.lit(rule).alias("rule"))
 
     for table, keys in schema.KEYS.items():
         df = ds.table(table)
-        all_set = F.lit(True)
-        for k in keys:
-            all_set = all_set & F.col(k).isNotNull()
-        dup = df.where(all_set).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        dup = df.where(_has_key(table)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         parts.append(violations(table, dup, "duplicate_key"))
         # Row-level rules of one table in a single scan: an array of the rules each row breaks.
-        rules = [(~all_set, "null_key")]
-        rules += [(F.col(c).isNull(), "null_" + c) for t, c in schema.NOT_NULL if t == table]
-        rules += [(F.coalesce(F.length(c) > n, F.lit(False)), f"too_long_{c}")
-                  for c, n in schema.VARCHAR_LENGTHS.get(table, {}).items()]
-        broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for cond, rule in rules]))
-        row_rules = df.where(F.size(broken) > 0).select(
-            F.lit(table).alias("table_name"), _key_text(table).alias("key_value"), F.explode(broken).alias("rule"))
-        parts.append(row_rules)
-    used = reduce(DataFrame.unionAll, [_references(ds, table) for table in dict.fromkeys(k[0] for k in schema.FOREIGN_KEYS)])
-    held = reduce(DataFrame.unionAll, [ds.table(parent).select(F.lit(parent).alias("parent"), F.col(key).alias("value"))
-                                       for parent, key in dict.fromkeys(k[2:] for k in schema.FOREIGN_KEYS)])
-    orphans = materialize(used.select("parent", "value").distinct().join(held, ["parent", "value"], "left_anti"), "orphans")
+        broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for cond, rule in row_rules(table)]))
+        by_row = df.where(F.size(broken) > 0).select(
+            F.lit(table).alias("table_name"), key_text(table).alias("key_value"), F.explode(broken).alias("rule"))
+        parts.append(by_row)
+    used, orphans = references(ds), missing_parents(ds)
     parts.append(used.join(orphans, ["parent", "value"], "left_semi").select("table_name", "key_value", "rule"))
     out = parts[0]
     for p in parts[1:]:

@@ -5,13 +5,30 @@ from __future__ import annotations
 import pytest
 
 from fleetspark import jobs
-from fleetspark.operators import conflicts, edits, history, lookups, orders, pricing, quality, reports, text, views
+from fleetspark.operators import (
+    conflicts,
+    consistency,
+    edits,
+    history,
+    ledger,
+    lookups,
+    orders,
+    pricing,
+    quality,
+    reports,
+    text,
+    utilization,
+    views,
+)
 from fleetspark.plans import dashboards
 from fleetspark.sources import commands, exports, tables
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
 CASES = {
+    "consistent_snapshot": (jobs.consistent_snapshot, consistency.CONSISTENT_SNAPSHOT_SQL),
+    "vehicle_utilization": (jobs.vehicle_utilization, utilization.VEHICLE_UTILIZATION_SQL),
+    "reconcile_payments": (jobs.reconcile_payments, ledger.RECONCILE_PAYMENTS_SQL),
     "set_vehicle_status": (jobs.set_vehicle_status, edits.SET_VEHICLE_STATUS_SQL),
     "set_vehicle_verification": (jobs.set_vehicle_verification, edits.SET_VEHICLE_VERIFICATION_SQL),
     "set_owner_verification": (jobs.set_owner_verification, edits.SET_OWNER_VERIFICATION_SQL),

@@ -246,7 +246,7 @@ def book_rentals(ds: Dataset, commands: DataFrame):
         F.col("_e").alias("rentalEndTime"), "pickupLocation", "dropoffLocation", F.col("_total").alias("totalAmount"),
         F.lit("pending").alias("orderStatus"), F.lit("unpaid").alias("paymentStatus"),
         _null("timestamp_ntz").alias("returnTime"), F.col("_price").alias("dailyPrice"),
-        F.col("ts").cast("timestamp_ntz").alias("createTime"),
+        to_whole_seconds(F.col("ts")).alias("createTime"),
         F.when(wants_plan, F.col("_plan")).alias("insurance_id"))
     rented = acc.select("vehicle_id")
     out = c.join(acc.select("seq", "rental_id"), "seq", "left").select(

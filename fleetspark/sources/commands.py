@@ -40,10 +40,18 @@ REQUIRED_FIELDS = {
     "return": ["rental_id"],
 }
 
-# A JSON number right after a key, quoted so that the map keeps its text exactly as sent. Other strings are matched
-# whole, so that nothing inside a text looks like a key.
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _nested(depth: int) -> str:
+    """The pattern of a JSON array or object that holds others up to ``depth`` levels deep."""
+    return rf'[\[{{](?:[^"\[\]{{}}]++|{_TEXT}{"|" + _nested(depth - 1) if depth else ""})*+[\]}}]'
+
+
+# A JSON number right after a key, quoted so that the map keeps its text exactly as sent. Other strings and nested
+# values are matched whole, so that nothing inside them looks like a key.
 _BARE_NUMBER = (r'(")((?:[^"\\]++|\\.)*+"\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
-                r'|("(?:[^"\\]++|\\.)*+")')
+                rf'|({_TEXT}|(?<=:\s{{0,9}}){_nested(6)})')
 
 COMMAND_COLUMNS = ["seq", "ts", "kind", "path_id", "path_user_id", "fields", "reason"]
 

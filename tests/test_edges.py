@@ -218,6 +218,8 @@ def test_request_bodies_must_be_one_json_object(spark):
         '{"rental_id": 5}}': None,
         '{"a": 1}, {"b": 2}': None,
         '{"a": "say \\"x\\": 5, ok", "b": 2.50}': {"a": 'say "x": 5, ok', "b": "2.50"},
+        '{"a": {"b": 1, "c": [{"d": -2}, "]"]}, "e": 3, "f": [4, {"g": 5}]}':
+            {"a": '{"b":1,"c":[{"d":-2},"]"]}', "e": "3", "f": '[4,{"g":5}]'},
         "{}": {},
         "": None,
     }

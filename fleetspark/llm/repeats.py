@@ -51,7 +51,7 @@ class Lengths:
 
 
 PASSAGE = Lengths(400)
-SHORT_PASSAGE = Lengths(150)  # some 25 words
+SHORT_PASSAGE = Lengths(200)  # fewer bytes than 50 words have in running text
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:

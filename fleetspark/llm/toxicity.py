@@ -28,6 +28,7 @@ BEGINNINGS = range(3, 9)  # letters of a word's beginning that can be a term
 DENSE = 150  # a beginning that one in so many different words has is a term of its own
 NEWS = 1.1  # how many times the toxic examples of a related, clearer term another one must have
 ROUNDS = 5
+GROUPS_PER_TASK = 200_000  # sets of votes that a task sums up into one table of pairs
 LINKED = 0.5  # correlation within a class from which voters count as repeating each other
 WORD = re.compile(r"[^\W\d_]+")
 PATTERNS = {
@@ -123,6 +124,7 @@ def believe(table: DataFrame, names: list[str]) -> DataFrame:
     """
     at = {name: i for i, name in enumerate(names)}
     k = len(names)
+    tasks = table.count() // GROUPS_PER_TASK + 1
 
     def beliefs(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
         sets = [np.array([at[v] for v in row.as_py()], int) for row in batch.column("votes")]
@@ -147,7 +149,7 @@ def believe(table: DataFrame, names: list[str]) -> DataFrame:
 
         rows = table.where("toxic IS NOT NULL") if labelled else table
         sums = np.zeros(2 + 2 * k * k)
-        for r in rows.select("votes", "n", "toxic").mapInArrow(count, "at long, value double").groupBy("at").sum("value").collect():
+        for r in rows.select("votes", "n", "toxic").coalesce(tasks).mapInArrow(count, "at long, value double").groupBy("at").sum("value").collect():
             sums[r[0]] = r[1]
         return sums[:2], sums[2:].reshape(2, k, k)
 

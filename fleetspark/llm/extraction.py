@@ -23,7 +23,9 @@ WINDOW = 3
 # Characters in a window: a stretch of text has a window with SURGE, and reaches as far as each has DIVE.
 SURGE, DIVE = 80, 20
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[!?][^>]*>""", re.DOTALL)
+# Each part of a tag can be read in one way only, so a page that ends inside a tag costs no more than others. As in
+# browsers, such a tag reaches to the end. A quote without a partner is an ordinary character.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.DOTALL)
 MARKS = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 
 # Elements whose content is no text of the page.

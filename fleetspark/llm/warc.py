@@ -153,6 +153,11 @@ class IndexFile:
         return found
 
 
+def tasks(table: DataFrame) -> int:
+    """How many tasks read records. Given as a number, as Spark would merge tasks by the size of the places, not of the records."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_captures(index: DataFrame, folder: str, requests: DataFrame) -> DataFrame:
     """Where the captures of the requested pages (url, page_id) lie: url_key, page_id, archive, position, length."""
     spark = index.sparkSession
@@ -187,7 +192,7 @@ def find_captures(index: DataFrame, folder: str, requests: DataFrame) -> DataFra
                 yield pa.RecordBatch.from_pylist(rows, CAPTURES)
 
     routed = requests.where("page_id IS NOT NULL").select("url", "page_id").mapInArrow(route, "file string, url_key string, page_id long")
-    return routed.repartition("file").sortWithinPartitions("file", "url_key", "page_id").mapInArrow(search, CAPTURE)
+    return routed.repartition(tasks(requests), "file").sortWithinPartitions("file", "url_key", "page_id").mapInArrow(search, CAPTURE)
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
@@ -217,7 +222,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    places = captures.select("archive", "position", "length").repartition("archive").sortWithinPartitions("archive", "position")
+    places = captures.select("archive", "position", "length").repartition(tasks(captures), "archive").sortWithinPartitions("archive", "position")
     return places.mapInArrow(read, "page_id long, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
 
 

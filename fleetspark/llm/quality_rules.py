@@ -120,4 +120,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of a documents table that pass, with their columns as they were."""
-    return judge(materialize(measure(docs), "measures")).where("kept").select(*(F.col(f"`{c}`") for c in docs.columns))
+    given = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_given")
+    measured = materialize(measure(docs).select(given, "source", MEASURES), "measures")
+    return judge(measured).where("kept").select("_given.*")

@@ -141,7 +141,8 @@ def reaches(places: list[tuple[bytes, bytes, int]], passage: int) -> list[tuple[
 
 def texts_around(docs: DataFrame, places: DataFrame, size: Lengths) -> DataFrame:
     """anchor, around, n, before (reversed) and after for places (doc_id, position, anchor, around, n)."""
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("position", "anchor", "around", "n")).alias("places"))
+    # Written out first: if only few documents have such places, Spark need not shuffle all texts to find them.
+    wanted = materialize(places.groupBy("doc_id").agg(F.collect_list(F.struct("position", "anchor", "around", "n")).alias("places")), "wanted-places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

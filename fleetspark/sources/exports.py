@@ -5,13 +5,20 @@ empty text both written as an empty field, text byte for byte (no trimming, line
 kept), decimals with their two places, and zone-less times as ``yyyy-MM-dd HH:mm:ss`` whatever the
 session time zone.
 
-A single output file is the point of these exports, so the final write runs in one task after a
-distributed sort; everything before it (scan, projection, sort) is parallel.
+A single output file is the point of these exports. On a mounted disk many tasks write it, each its own range of
+the file. Other stores (HDFS, object stores) can't write into the middle of a file, so one task writes it there.
+Reading back is parallel everywhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+import shutil
+from collections.abc import Iterator
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,26 +41,99 @@ def csv_field(c: Column, data_type: T.DataType) -> Column:
     return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text), F.lit(""))
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """A path as the operating system knows it, or None if it is in a store that only Hadoop's file systems read."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = where.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(where).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def join_files(spark: SparkSession, head: bytes, files: list[str], target: str) -> None:
+    """Write ``head`` and then all files into the new file ``target``; each file is copied by a task of its own."""
+    starts = list(accumulate(map(os.path.getsize, files), initial=len(head)))
+    with open(target, "xb") as out:
+        out.write(head)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in batch.column(0).to_pylist():
+                with open(files[i], "rb") as source, open(target, "r+b") as out:
+                    out.seek(starts[i])
+                    shutil.copyfileobj(source, out, 1 << 20)
+            yield batch
+
+    if files:
+        spark.range(0, len(files), 1, len(files)).mapInArrow(copy, "id long").count()
+
+
 def write_single_csv(df: DataFrame, key: str, path: str) -> str:
-    """Write ``df`` ordered by ``key`` as one CSV file with a header under ``path``.
+    """Write ``df`` ordered by ``key`` as one CSV file with a header under ``path``, a new folder.
 
     Each line is built as text and written by the text writer with CRLF line ends, so field text,
     line breaks inside quoted fields included, is kept byte for byte."""
+    spark, names = df.sparkSession, ",".join(df.columns)
     line = F.concat_ws(",", *[csv_field(F.col(f.name), f.dataType) for f in df.schema.fields])
     rows = df.select(F.lit(1).alias("_h"), F.col(key).cast("bigint").alias("_k"), line.alias("value"))
-    header = df.sparkSession.createDataFrame([(0, None, ",".join(df.columns))], "_h int, _k bigint, value string")
-    out = header.unionByName(rows).repartition(1).sortWithinPartitions("_h", "_k").select("value")
-    out.write.mode("errorifexists").option("lineSep", "\r\n").text(path)
+    options = {"lineSep": "\r\n", "compression": "none"}
+    folder = mounted_path(spark, path)
+    if folder is None:
+        header = spark.createDataFrame([(0, None, names)], "_h int, _k bigint, value string")
+        out = header.unionByName(rows).repartition(1).sortWithinPartitions("_h", "_k").select("value")
+        out.write.mode("errorifexists").options(**options).text(path)
+        return path
+    os.makedirs(folder)
+    sorted_lines = f"{folder}/_lines"  # readers skip names with an underscore
+    rows.orderBy("_k").select("value").write.options(**options).text(f"file://{sorted_lines}")
+    files = sorted((f for f in os.listdir(sorted_lines) if f.startswith("part-")), key=lambda f: int(f.split("-")[1]))
+    join_files(spark, f"{names}\r\n".encode(), [f"{sorted_lines}/{f}" for f in files], f"{sorted_lines}/joined")
+    os.rename(f"{sorted_lines}/joined", f"{folder}/part-00000.csv")
+    shutil.rmtree(sorted_lines)
     return path
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one CSV file with CRLF line ends, as text without the header.
+
+    Tasks read ranges of the file. A line with an odd number of quotes opens or closes a field that goes on over line
+    ends, so the number of such lines before a range tells whether it starts within a field.
+    """
+    text = F.col("value")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\r\n").text(path).select(
+        "value", F.col("_metadata.file_block_start").alias("range"), (quotes % 2).cast("long").alias("turns"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = lines.groupBy("range").agg(F.sum("turns").alias("turns")).select(
+        "range", F.coalesce(F.sum("turns").over(earlier), F.lit(0)).alias("before"))  # one row per range
+    before = ranges.agg(F.map_from_entries(F.collect_list(F.struct("range", "before")))).scalar()
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the place of each line, and the number of its record if that has several lines."""
+        now = at = seen = None
+        for batch in batches:
+            places, records = [], []
+            for start, turns, count in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                if start != now:
+                    now, at, seen = start, start, count
+                places.append(at)
+                records.append(seen // 2 if turns or seen % 2 else None)
+                at, seen = at + 1, seen + turns
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places, pa.int64()), pa.array(records, pa.int64())],
+                                             ["value", "place", "record"])
+
+    numbered = lines.select("value", "range", "turns", before[F.col("range")].alias("before")).mapInArrow(
+        number, "value string, place long, record long").where("place > 0")
+    parts = F.sort_array(F.collect_list(F.struct("place", "value")))
+    return numbered.where("record IS NULL").select("value").unionAll(
+        numbered.where("record IS NOT NULL").groupBy("record").agg(parts.alias("parts")).select(
+            F.array_join("parts.value", "\r\n").alias("value")))
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """An exported CSV read back as text, empty fields as empty strings."""
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = (spark.read.schema(text_schema).option("header", True).option("escape", '"').option("multiLine", True)
-          .option("lineSep", "\r\n").option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False).csv(path))
-    return df.select([F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+    fields = F.from_csv("value", ", ".join(f"`{c}` string" for c in columns), {
+        "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    df = csv_records(spark, path).select(fields.alias("fields"))
+    return df.select([F.coalesce(F.col(f"fields.`{c}`"), F.lit("")).alias(c) for c in columns])
 
 
 def export_users_csv(ds: Dataset, path: str) -> str:

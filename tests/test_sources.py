@@ -205,3 +205,31 @@ def test_csv_export_keeps_text_byte_for_byte(spark):
     back = sorted(tuple(r) for r in exports.read_csv_text(spark, out, exports.USER_EXPORT_COLUMNS).collect())
     assert back == [("1", "", "active", "", "", "中文", "x\ry"),
                     ("2", "renter", "active", "  padded ", "a,b@x.io", 'q"x', "line\nbreak")]
+
+
+def test_csv_export_is_written_and_read_in_ranges(spark, monkeypatch):
+    # Made-up users whose texts hold quotes and line breaks, so that ranges of the file begin within fields.
+    texts = ["plain", "a\r\nb", '"\r\n"', '\r\n,"",\r\n\r\n', "x\ny", "z\r", None, '""', "c\r\n" * 40, " pad "]
+    rows = [(i, texts[i % 10], "active", texts[i // 10 % 10], "g", None, texts[i * 7 % 10]) for i in range(400)]
+    users = spark.createDataFrame(rows[::-1], "user_id long, userType string, userStatus string, name string, gmail string, "
+                                              "identityNo string, address string").repartition(5)
+    copied = []
+    join_files = exports.join_files
+    monkeypatch.setattr(exports, "join_files", lambda s, head, files, to: (copied.extend(files), join_files(s, head, files, to)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = exports.write_single_csv(users, "user_id", _scratch() + "/users")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(copied) > 1 and [f for f in os.listdir(out) if not f.startswith(".")] == ["part-00000.csv"]
+    want = [tuple("" if v is None else str(v) for v in row) for row in rows]
+    with open(f"{out}/part-00000.csv", encoding="utf-8", newline="") as f:
+        assert [tuple(r) for r in csv.reader(f)] == [tuple(exports.USER_EXPORT_COLUMNS), *want]
+    for size in ("997", "4096", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            back = exports.read_csv_text(spark, out, exports.USER_EXPORT_COLUMNS)
+            assert sorted(map(tuple, back.collect())) == sorted(want)
+            assert size == "128m" or spark.read.text(out).rdd.getNumPartitions() > 4
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")

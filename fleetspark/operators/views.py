@@ -349,11 +349,12 @@ def rental_details(ds: Dataset, rental_ids: Ids = None) -> DataFrame:
     plan = ds.insurances.select("insurance_id", F.col("types").alias("insurance_type"),
                                 F.col("fee").alias("insurance_fee"), F.col("company").alias("insurance_company"))
     pay = ds.payments.where(F.col("rental_id").isNotNull()).groupBy("rental_id").agg(
-        F.min_by(F.struct("payment_id", "paymentAmount", "paymentMethod", "paymentTime", "TransactionNumber",
-                          F.col("paymentStatus").alias("payment_record_status")), F.col("payment_id")).alias("p"))
+        F.min_by(F.struct("payment_id", "paymentAmount", "paymentMethod", "paymentTime", "TransactionNumber"),
+                 F.col("payment_id")).alias("p"))
+    # Rentals are the many rows: vehicles meet their owners first, and what adds most text to a rental comes last.
     out = (
-        r.join(v, "vehicle_id").join(renter, "renter_id").join(owner, "v_owner_id")
-        .join(plan, "insurance_id", "left").join(pay, "rental_id", "left")
+        r.join(renter, "renter_id").join(pay, "rental_id", "left").join(v.join(owner, "v_owner_id"), "vehicle_id")
+        .join(plan, "insurance_id", "left")
     )
     return out.select(
         "rental_id", "rentalStartTime", "rentalEndTime", "pickupLocation", "dropoffLocation", "totalAmount",

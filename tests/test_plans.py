@@ -66,3 +66,22 @@ def test_overlaps_join_on_vehicle_and_bucket(spark, sf01):
 
 def test_top_n_history_is_limited_before_the_shuffle(spark, sf01):
     assert "WindowGroupLimit" in plan_text(jobs.recent_history(spark, sf01))
+
+
+def test_rental_details_moves_rentals_once_per_large_table(spark, sf01):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            jobs.rental_details(spark, sf01).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = out.getvalue().splitlines()
+    at = next(i for i, line in enumerate(lines) if "/rentals.parquet" in line)
+    depth, moved_by = len(lines[at]), []
+    for line in reversed(lines[:at + 1]):  # from the scan up to the root
+        start = len(line) - len(line.lstrip(" :+-"))
+        if start < depth:
+            depth = start
+            moved_by += [line.split("hashpartitioning(")[1].split("#")[0]] if "Exchange hashpartitioning(" in line else []
+    assert sorted(moved_by) == ["insurance_id", "rental_id", "renter_id", "vehicle_id"]

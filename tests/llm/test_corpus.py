@@ -150,6 +150,13 @@ def brute_cuts(texts: list[bytes], size: int) -> list[tuple[int, int, str]]:
     return out
 
 
+def test_each_passage_is_looked_up_at_one_anchor(spark):
+    text = "".join(np.random.default_rng(3).choice(list("abcdefgh \n"), 5000))
+    found = repeats.anchor_table(spark.createDataFrame([(1, text)], "doc_id long, text string"), repeats.PASSAGE).collect()
+    starts = [s for r in found for s in range(r.position - r.reach_before, r.position + r.reach_after - 399)]
+    assert sorted(starts) == list(range(5000 - 399))
+
+
 @pytest.mark.parametrize("size", [repeats.PASSAGE, repeats.SHORT_PASSAGE])
 @pytest.mark.parametrize("gathered", [repeats.GATHERED, 3, 0])
 def test_repeats_equal_brute_force(spark, gathered, size):
